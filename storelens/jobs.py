@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storelens.operators import attribution as att
 from storelens.operators import events as ev
+from storelens.operators import reports as rep
 from storelens.operators import segmentation as seg
 from storelens.session import new_location
 from storelens.sources import sinks
@@ -113,3 +115,152 @@ def segment_preferences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Products ranked by purchases within each stored segment."""
     t = ShopTables(spark, base_dir)
     return seg.segment_preferences(_events(t), t.customer_segments, t.product_catalog)
+
+
+# ------------------------------------------------------------------ reports
+
+
+
+def overall_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Headline figures: customers, purchasers, purchases, views, mean view time."""
+    t = ShopTables(spark, base_dir)
+    return rep.overall_stats(t.customer_sessions, _events(t))
+
+
+def top_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten catalog products with most purchases, then views."""
+    t = ShopTables(spark, base_dir)
+    return rep.top_products(t.product_catalog, _events(t))
+
+
+def product_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-product view, click, cart and purchase counts."""
+    t = ShopTables(spark, base_dir)
+    return rep.product_funnel(t.product_catalog, _events(t))
+
+
+def location_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten locations with most customers."""
+    t = ShopTables(spark, base_dir)
+    return rep.location_summary(t.customer_sessions, _events(t))
+
+
+def engagement_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Event counts by segment and product category."""
+    t = ShopTables(spark, base_dir)
+    return rep.engagement_matrix(t.customer_segments, _events(t), t.product_catalog)
+
+
+def segment_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Active and purchasing customers and mean purchase value per segment."""
+    t = ShopTables(spark, base_dir)
+    return rep.segment_activity(t.customer_segments, _events(t), t.product_catalog)
+
+
+def average_order_value(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean total spend per purchasing customer."""
+    t = ShopTables(spark, base_dir)
+    return rep.average_order_value(seg.rfm_metrics(_events(t), t.product_catalog))
+
+
+def catalog_duplicate_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Product names held under more than one id."""
+    return rep.catalog_duplicate_names(ShopTables(spark, base_dir).product_catalog)
+
+
+def interest_term_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often each stated interest term occurs, and whether the taxonomy knows it."""
+    t = ShopTables(spark, base_dir)
+    return rep.interest_term_counts(t.customer_sessions, t.taxonomy_keywords)
+
+
+def approx_daily_active_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct active customers per day."""
+    return rep.approx_daily_active_customers(ShopTables(spark, base_dir).event_logs)
+
+
+def approx_dwell_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of view dwell per category."""
+    t = ShopTables(spark, base_dir)
+    return rep.approx_dwell_quantiles(_events(t), t.product_catalog)
+
+
+# -------------------------------------------------------------- attribution
+
+DEFAULT_RUN_ID = "run-2024-07-01"
+
+
+def attribute_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recommended products paired with the customer's later events on them."""
+    t = ShopTables(spark, base_dir)
+    return att.attribute_events(t.recommendation_results, _events(t))
+
+
+def recommendation_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Click, cart and purchase rates among recommended customers."""
+    t = ShopTables(spark, base_dir)
+    return att.recommendation_funnel(att.attribute_events(t.recommendation_results, _events(t)))
+
+
+def segment_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The recommendation funnel per stored segment."""
+    t = ShopTables(spark, base_dir)
+    return att.segment_funnel(att.attribute_events(t.recommendation_results, _events(t)), t.customer_segments)
+
+
+def best_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten recommended products with the highest purchaser revenue."""
+    t = ShopTables(spark, base_dir)
+    return att.best_products(t.product_catalog, t.recommendation_results, _events(t))
+
+
+def segment_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each segment's recommended customers who purchased."""
+    t = ShopTables(spark, base_dir)
+    return att.segment_conversion(t.customer_segments, t.recommendation_results, _events(t))
+
+
+def _metrics_snapshot(t: ShopTables, run_id: str, as_of) -> DataFrame:
+    events = _events(t)
+    funnel = att.recommendation_funnel(att.attribute_events(t.recommendation_results, events))
+    aov = rep.average_order_value(seg.rfm_metrics(events, t.product_catalog, as_of))
+    activity = rep.segment_activity(t.customer_segments, events, t.product_catalog)
+    return att.metrics_snapshot(funnel, aov, activity, run_id, as_of)
+
+
+def metrics_snapshot(spark: SparkSession, base_dir: str, run_id: str = DEFAULT_RUN_ID,
+                     as_of=seg.DEFAULT_AS_OF) -> DataFrame:
+    """One metrics row per run, also appended as a JSON document to the metrics store."""
+    t = ShopTables(spark, base_dir)
+    snapshot = sinks.materialize(_metrics_snapshot(t, run_id, as_of), new_location(spark, "metrics_row"))
+    sinks.append_partition(att.metrics_document(snapshot), f"{new_location(spark, 'metric_snapshots')}",
+                           "run_id")
+    return snapshot
+
+
+def _insights_report(t: ShopTables, run_id: str, as_of) -> DataFrame:
+    events = _events(t)
+    best = att.best_products(t.product_catalog, t.recommendation_results, events)
+    conversion = att.segment_conversion(t.customer_segments, t.recommendation_results, events)
+    engagement = rep.engagement_matrix(t.customer_segments, events, t.product_catalog)
+    return att.insights_report(best, conversion, engagement, run_id, as_of)
+
+
+def insights_report(spark: SparkSession, base_dir: str, run_id: str = DEFAULT_RUN_ID,
+                    as_of=seg.DEFAULT_AS_OF) -> DataFrame:
+    """One performance-insights report per run, appended as JSON to the report store."""
+    t = ShopTables(spark, base_dir)
+    report = sinks.materialize(_insights_report(t, run_id, as_of), new_location(spark, "insights_row"))
+    sinks.append_partition(att.report_document(report), new_location(spark, "reports"), "run_id")
+    return report
+
+
+def latest_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Newest stored report with a JSON validity check and the report count."""
+    return att.latest_report(ShopTables(spark, base_dir).report_documents)
+
+
+def customer_recommendations_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First five items of each segmented customer's newest list, with details."""
+    t = ShopTables(spark, base_dir)
+    return att.customer_recommendations_lookup(t.customer_segments, t.recommendation_results, t.product_catalog)

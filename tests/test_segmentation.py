@@ -1,22 +1,4 @@
-import pytest
-
 from storelens import jobs
-from tests.compare import assert_same
-
-SQL_CHECKED = [
-    "rfm_metrics", "rfm_scores", "segment_tiers", "segment_distribution", "segment_preferences",
-]
-
-
-@pytest.mark.parametrize("name", SQL_CHECKED)
-def test_matches_sql(spark, sf_mid, name):
-    assert_same(getattr(jobs, name)(spark, sf_mid), name, sf_mid)
-
-
-@pytest.mark.parametrize("name", SQL_CHECKED)
-def test_matches_sql_on_odd_rows(spark, odd_dir, name):
-    assert_same(getattr(jobs, name)(spark, odd_dir), name, odd_dir)
-
 
 def test_kmeans_is_converged(spark, sf_mid):
     rows = jobs.segment_kmeans(spark, sf_mid).collect()

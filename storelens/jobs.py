@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from storelens.operators import attribution as att
 from storelens.operators import events as ev
+from storelens.operators import interests as ints
 from storelens.operators import reports as rep
 from storelens.operators import segmentation as seg
 from storelens.session import new_location
@@ -264,3 +265,30 @@ def customer_recommendations_lookup(spark: SparkSession, base_dir: str) -> DataF
     """First five items of each segmented customer's newest list, with details."""
     t = ShopTables(spark, base_dir)
     return att.customer_recommendations_lookup(t.customer_segments, t.recommendation_results, t.product_catalog)
+
+
+# -------------------------------------------------------- interest matching
+
+def interest_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Interest score of every catalog product for each distinct interest list."""
+    t = ShopTables(spark, base_dir)
+    lists = ints.customer_interests(t.customer_sessions).select("interests")
+    return ints.interest_scores(lists, t.product_catalog, t.taxonomy_keywords)
+
+
+def match_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Simple category and description match per distinct interest list and product."""
+    t = ShopTables(spark, base_dir)
+    lists = ints.customer_interests(t.customer_sessions).select("interests")
+    return ints.match_scores(lists, t.product_catalog)
+
+
+def primary_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each customer's primary category from the interest-term rules."""
+    return ints.primary_category(ShopTables(spark, base_dir).customer_sessions)
+
+
+def recommend_from_interests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Five products per customer from stated interests."""
+    t = ShopTables(spark, base_dir)
+    return ints.recommend_from_interests(t.customer_sessions, t.product_catalog, t.taxonomy_keywords)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from storelens.operators import attribution as att
 from storelens.operators import events as ev
+from storelens.operators import history as hist
 from storelens.operators import interests as ints
 from storelens.operators import reports as rep
 from storelens.operators import segmentation as seg
@@ -292,3 +293,54 @@ def recommend_from_interests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Five products per customer from stated interests."""
     t = ShopTables(spark, base_dir)
     return ints.recommend_from_interests(t.customer_sessions, t.product_catalog, t.taxonomy_keywords)
+
+
+# ------------------------------------------------------ history recommender
+
+def interaction_weights(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weight of each customer-product pair from its event types."""
+    return hist.interaction_weights(_events(ShopTables(spark, base_dir)))
+
+
+def recommend_cold_start(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fallback recommendations for customers without events."""
+    t = ShopTables(spark, base_dir)
+    return hist.recommend_cold_start(t.customer_sessions, _events(t), t.customer_segments, t.product_catalog)
+
+
+def _history_recs(t: ShopTables) -> DataFrame:
+    return hist.recommend_from_history(t.customer_sessions, _events(t), t.product_catalog,
+                                       t.product_embeddings, t.customer_segments)
+
+
+def recommend_from_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top five unseen products per customer by similarity to their history."""
+    return _history_recs(ShopTables(spark, base_dir))
+
+
+def recommend_history_ann(spark: SparkSession, base_dir: str) -> DataFrame:
+    """History recommendations with approximate nearest-cell search."""
+    t = ShopTables(spark, base_dir)
+    return hist.recommend_history_ann(t.customer_sessions, _events(t), t.product_catalog,
+                                      t.product_embeddings, t.customer_segments)
+
+
+def similar_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten most similar catalog products per product by stored vectors."""
+    t = ShopTables(spark, base_dir)
+    return hist.similar_products(t.product_catalog, t.product_embeddings)
+
+
+def history_recommendation_run(spark: SparkSession, base_dir: str, run_id: str = DEFAULT_RUN_ID,
+                               as_of=seg.DEFAULT_AS_OF, store: str | None = None) -> DataFrame:
+    """Nightly step: recommend from history for every customer and store one history row each.
+
+    Rows go to the history store partitioned by ``run_id``; re-running a run id
+    replaces its partition.
+    """
+    t = ShopTables(spark, base_dir)
+    rows = hist.history_rows(t.customer_sessions, _history_recs(t), run_id, seg.as_timestamp(as_of))
+    store = store or new_location(spark, "recommendation_history")
+    stored = sinks.append_partition(rows, store, "run_id")
+    return stored.where(F.col("run_id") == run_id).select(
+        "run_id", "customer_id", "recommendations", "confidence_scores", "created_at")

@@ -46,3 +46,16 @@ def replace_snapshot(fresh: DataFrame, current: DataFrame, path: str) -> DataFra
     if fresh.isEmpty():
         return current
     return write_table(fresh, path)
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint into the session's checkpoint folder.
+
+    Used where one intermediate feeds several branches of a plan: it is
+    computed once, and a lost executor re-reads it instead of recomputing
+    its lineage.
+    """
+    from storelens.session import storage_root
+
+    storage_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.operators import attribution as att
+from storelens.operators import bot
 from storelens.operators import events as ev
 from storelens.operators import history as hist
 from storelens.operators import interests as ints
+from storelens.operators import lookups as look
 from storelens.operators import reports as rep
 from storelens.operators import segmentation as seg
 from storelens.session import new_location
+from storelens.sources import requests as req
 from storelens.sources import sinks
 from storelens.tables import ShopTables
 
@@ -344,3 +347,124 @@ def history_recommendation_run(spark: SparkSession, base_dir: str, run_id: str =
     stored = sinks.append_partition(rows, store, "run_id")
     return stored.where(F.col("run_id") == run_id).select(
         "run_id", "customer_id", "recommendations", "confidence_scores", "created_at")
+
+
+# --------------------------------------------------------------------- bot
+
+def normalize_list_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shoppers' list-like history texts as clean string arrays."""
+    shoppers = ShopTables(spark, base_dir).shopper_records
+    return bot.normalize_list_columns(shoppers, ["browsing_history", "purchase_history"],
+                                      ["customer_id", "loaded_at"])
+
+
+def upsert_shoppers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current shopper table: the newest load's row per customer, written to a new location."""
+    current = bot.upsert_latest(ShopTables(spark, base_dir).shopper_records, "customer_id")
+    return sinks.write_table(current, new_location(spark, "shoppers"))
+
+
+def upsert_offers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current offer table: the newest load's row per product, written to a new location."""
+    current = bot.upsert_latest(ShopTables(spark, base_dir).offer_records, "product_id")
+    return sinks.write_table(current, new_location(spark, "offers"))
+
+
+def customer_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current shopper profiles: preferences, budget, season, holiday flag."""
+    return bot.customer_profiles(ShopTables(spark, base_dir).shopper_records)
+
+
+def budget_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Offers in a shopper's preferred categories within 1.5 x budget, first 100 each."""
+    t = ShopTables(spark, base_dir)
+    return bot.budget_candidates(bot.customer_profiles(t.shopper_records),
+                                 bot.upsert_latest(t.offer_records, "product_id"))
+
+
+def recommend_within_budget(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top three budget offers per shopper."""
+    t = ShopTables(spark, base_dir)
+    return bot.recommend_within_budget(bot.customer_profiles(t.shopper_records),
+                                       bot.upsert_latest(t.offer_records, "product_id"))
+
+
+def embed_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vectors for the distinct product, offer and preference texts."""
+    t = ShopTables(spark, base_dir)
+    texts = bot.catalog_texts(t.product_catalog, bot.upsert_latest(t.offer_records, "product_id"),
+                              bot.customer_profiles(t.shopper_records))
+    vectors = bot.embed_texts(texts.select("text"))
+    return texts.select("kind", "text").distinct().join(vectors, "text", "inner").select("kind", "text", "embedding")
+
+
+def product_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalog and offer details of every product id in the recommendation history."""
+    t = ShopTables(spark, base_dir)
+    return bot.product_lookup(t.recommendation_results, t.product_catalog, t.offer_records)
+
+
+def bot_database_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean list fields and upsert shoppers and offers into current tables at new locations."""
+    t = ShopTables(spark, base_dir)
+    shoppers = bot.upsert_latest(t.shopper_records, "customer_id")
+    shoppers = shoppers.select(*[bot.list_items(c).alias(c) if c in ("browsing_history", "purchase_history")
+                                 else F.col(c) for c in shoppers.columns])
+    offers = bot.upsert_latest(t.offer_records, "product_id")
+    offers = offers.select(*[bot.list_items(c).alias(c) if c == "similar_products" else F.col(c)
+                             for c in offers.columns])
+    sinks.write_table(offers, new_location(spark, "bot_offers"))
+    return sinks.write_table(shoppers, new_location(spark, "bot_shoppers"))
+
+
+def bot_budget_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The bot's job for every shopper: load, profile, pick candidates, score, keep three."""
+    t = ShopTables(spark, base_dir)
+    offers = sinks.write_table(bot.upsert_latest(t.offer_records, "product_id"), new_location(spark, "bot_offers"))
+    shoppers = sinks.write_table(bot.upsert_latest(t.shopper_records, "customer_id"),
+                                 new_location(spark, "bot_shoppers"))
+    recs = bot.recommend_within_budget(bot.customer_profiles(shoppers), offers)
+    return sinks.write_table(recs, new_location(spark, "bot_recommendations"))
+
+
+# ------------------------------------------------------ requests and lookups
+
+def customer_360(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One wide profile row per customer."""
+    t = ShopTables(spark, base_dir)
+    return look.customer_360(t.customer_sessions, t.customer_segments, _events(t), t.product_catalog,
+                             t.recommendation_results)
+
+
+def track_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tracked-event requests as interaction rows or rejects."""
+    return req.track_events(ShopTables(spark, base_dir).web_requests)
+
+
+def resolve_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each customer id named by tracked events exists."""
+    t = ShopTables(spark, base_dir)
+    return req.resolve_customers(t.web_requests, t.customer_sessions)
+
+
+def register_visitors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Visitor sign-ups as new customers or rejects; accepted ones are appended to a customer table."""
+    visitors = req.register_visitors(ShopTables(spark, base_dir).web_requests)
+    root = new_location(spark, "register_visitors")
+    stored = sinks.write_table(visitors, f"{root}/requests")
+    sinks.write_table(stored.where(F.col("status") == "accepted").drop("status", "reject_reason", "request_id"),
+                      f"{root}/customers")
+    sinks.write_table(stored.where(F.col("status") == "rejected").select("request_id", "reject_reason"),
+                      f"{root}/rejects")
+    return stored
+
+
+def log_impressions(spark: SparkSession, base_dir: str, run_id: str = DEFAULT_RUN_ID,
+                    as_of=seg.DEFAULT_AS_OF, store: str | None = None) -> DataFrame:
+    """Every product shown by the interest recommender as a ``recommendation`` event."""
+    t = ShopTables(spark, base_dir)
+    recs = ints.recommend_from_interests(t.customer_sessions, t.product_catalog, t.taxonomy_keywords)
+    events = ints.impression_events(recs, run_id, as_of).withColumn("run_id", F.lit(run_id))
+    store = store or new_location(spark, "impressions")
+    stored = sinks.append_partition(events, store, "run_id")
+    return stored.where(F.col("run_id") == run_id).drop("run_id")

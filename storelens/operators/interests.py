@@ -273,3 +273,20 @@ def recommend_from_interests(customers: DataFrame, products: DataFrame, taxonomy
     return joined.join(details, "product_id", "inner").select(
         "customer_id", "rank", "product_id", "interest_score", "score",
         "name", "description", "price", "category")
+
+
+def impression_events(recs: DataFrame, run_id: str, as_of) -> DataFrame:
+    """One ``recommendation`` event per product shown.
+
+    The id is SHA-256 over run, customer and product, so it is unique and the
+    same when a run is repeated.
+    """
+    from storelens.operators.segmentation import as_timestamp
+
+    return recs.select(
+        F.sha2(F.concat_ws("\u0001", F.lit(run_id), "customer_id", "product_id"), 256).alias("interaction_id"),
+        "customer_id", "product_id",
+        F.lit("recommendation").alias("event_type"),
+        as_timestamp(as_of).alias("event_ts"),
+        F.lit(None).cast("double").alias("dwell_time"),
+    )

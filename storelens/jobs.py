@@ -21,6 +21,7 @@ from storelens.operators import lookups as look
 from storelens.operators import reports as rep
 from storelens.operators import segmentation as seg
 from storelens.session import new_location
+from storelens.sources import csv_uploads as csv
 from storelens.sources import requests as req
 from storelens.sources import sinks
 from storelens.tables import ShopTables
@@ -468,3 +469,62 @@ def log_impressions(spark: SparkSession, base_dir: str, run_id: str = DEFAULT_RU
     store = store or new_location(spark, "impressions")
     stored = sinks.append_partition(events, store, "run_id")
     return stored.where(F.col("run_id") == run_id).drop("run_id")
+
+
+# -------------------------------------------------------------- csv uploads
+
+def load_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed customer rows from uploaded customer files; malformed lines are set aside."""
+    parsed = sinks.materialize(csv.load_customers(ShopTables(spark, base_dir).csv_uploads),
+                               new_location(spark, "customer_upload_lines"))
+    root = new_location(spark, "load_customers")
+    sinks.write_table(parsed.where(F.col("status") == "rejected").select("upload_id", "line_no", "line",
+                                                                         "reject_reason"), f"{root}/rejects")
+    accepted = parsed.where(F.col("status") == "accepted").select(
+        "upload_id", "line_no", "customer_id", "age", "gender", "location", "registration_date")
+    return sinks.write_table(accepted, f"{root}/customers")
+
+
+def load_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Interaction rows from uploaded event files; lines with a wrong field count are set aside."""
+    parsed = sinks.materialize(csv.load_interactions(ShopTables(spark, base_dir).csv_uploads),
+                               new_location(spark, "event_upload_lines"))
+    root = new_location(spark, "load_interactions")
+    sinks.write_table(parsed.where(F.col("status") == "rejected").select("upload_id", "line_no", "line",
+                                                                         "reject_reason"), f"{root}/rejects")
+    accepted = parsed.where(F.col("status") == "accepted").select(
+        "upload_id", "line_no", "interaction_id", "session_id", "customer_id", "product_id", "category",
+        "dwell_time", "event_type", "event_ts")
+    return sinks.write_table(accepted, f"{root}/interactions")
+
+
+def load_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validated catalog rows and rejects; the newest upload's accepted rows replace the catalog."""
+    parsed = sinks.materialize(csv.load_products(ShopTables(spark, base_dir).csv_uploads),
+                               new_location(spark, "product_upload_lines"))
+    root = new_location(spark, "load_products")
+    sinks.write_table(parsed.where(F.col("status") == "rejected").select("upload_id", "line_no", "line",
+                                                                         "reject_reason"), f"{root}/rejects")
+    newest = csv.newest_upload(parsed.where(F.col("status") == "accepted"))
+    sinks.write_table(newest.select("product_id", "name", "description", "price", "category", "popularity",
+                                    "stock"), f"{root}/product_catalog")
+    return parsed.select("upload_id", "line_no", "product_id", "name", "description", "price", "category",
+                         "popularity", "stock", "status", "reject_reason")
+
+
+def csv_upload_import(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replace customer, product and (when uploaded) event tables from the newest uploads.
+
+    Types are inferred and every column is kept.  Returns one row per
+    imported table: its name, where it was written, row count and columns.
+    """
+    uploads = ShopTables(spark, base_dir).csv_uploads
+    root = new_location(spark, "csv_upload_import")
+    summary = []
+    for kind in ("customers", "products", "events"):
+        table = csv.import_dataset(uploads, kind, f"{root}/staging_{kind}")
+        if not table.columns or table.columns == ["upload_id"]:
+            continue
+        stored = sinks.write_table(table, f"{root}/{kind}")
+        summary.append((kind, f"{root}/{kind}", stored.count(), stored.columns))
+    return spark.createDataFrame(summary, "table string, location string, rows bigint, columns array<string>")

@@ -24,6 +24,8 @@ from storelens.session import new_location
 from storelens.sources import csv_uploads as csv
 from storelens.sources import requests as req
 from storelens.sources import sinks
+from storelens.streaming import events as st_ev
+from storelens.streaming import requests as st_req
 from storelens.tables import ShopTables
 
 
@@ -528,3 +530,42 @@ def csv_upload_import(spark: SparkSession, base_dir: str) -> DataFrame:
         stored = sinks.write_table(table, f"{root}/{kind}")
         summary.append((kind, f"{root}/{kind}", stored.count(), stored.columns))
     return spark.createDataFrame(summary, "table string, location string, rows bigint, columns array<string>")
+
+
+# ---------------------------------------------------------------- streaming
+
+def event_tracking_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream tracked-event requests into the interaction table, restartably."""
+    t = ShopTables(spark, base_dir)
+    return st_req.event_tracking_ingest(spark, t.path("web_requests"), new_location(spark, "event_tracking"))
+
+
+def incremental_event_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the log into a de-duplicated event table, restartably."""
+    t = ShopTables(spark, base_dir)
+    return st_ev.incremental_event_merge(spark, t.path("event_logs"), new_location(spark, "event_merge"))
+
+
+def hourly_event_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly event counts by type from the streamed log, with a one-hour lateness allowance."""
+    t = ShopTables(spark, base_dir)
+    return st_ev.hourly_event_counts(spark, t.path("event_logs"), new_location(spark, "hourly_counts"))
+
+
+def daily_funnel_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily distinct customers per funnel stage from the streamed log."""
+    t = ShopTables(spark, base_dir)
+    return st_ev.daily_funnel(spark, t.path("event_logs"), new_location(spark, "daily_funnel"))
+
+
+def session_summary_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Event-time sessions with a 30-minute gap from the streamed log."""
+    t = ShopTables(spark, base_dir)
+    return st_ev.session_summary(spark, t.path("event_logs"), new_location(spark, "sessions"))
+
+
+def visitor_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Interest-based top five for each accepted visitor sign-up, batch by batch."""
+    t = ShopTables(spark, base_dir)
+    return st_req.visitor_recommendations(spark, t.path("web_requests"), t.product_catalog, t.taxonomy_keywords,
+                                          new_location(spark, "visitor_recommendations"))

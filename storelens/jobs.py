@@ -20,6 +20,7 @@ from storelens.operators import interests as ints
 from storelens.operators import lookups as look
 from storelens.operators import reports as rep
 from storelens.operators import segmentation as seg
+from storelens.plans import runs
 from storelens.session import new_location
 from storelens.sources import csv_uploads as csv
 from storelens.sources import requests as req
@@ -569,3 +570,22 @@ def visitor_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
     t = ShopTables(spark, base_dir)
     return st_req.visitor_recommendations(spark, t.path("web_requests"), t.product_catalog, t.taxonomy_keywords,
                                           new_location(spark, "visitor_recommendations"))
+
+
+# --------------------------------------------------------------------- runs
+
+def nightly_batch_run(spark: SparkSession, base_dir: str, run_id: str = DEFAULT_RUN_ID,
+                      as_of=seg.DEFAULT_AS_OF) -> DataFrame:
+    """The shop's full batch run, in data order; returns the step summary."""
+    return runs.nightly_batch_run(spark, base_dir, run_id, as_of)
+
+
+def visitor_recommendation_run(spark: SparkSession, base_dir: str, run_id: str = DEFAULT_RUN_ID,
+                               as_of=seg.DEFAULT_AS_OF) -> DataFrame:
+    """Register visitors from the request log, recommend by interests, log impressions."""
+    return runs.visitor_recommendation_run(spark, base_dir, run_id, as_of)
+
+
+def reports_dashboard_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The reports page: headline figures, top products and locations together."""
+    return runs.reports_dashboard_run(spark, base_dir)

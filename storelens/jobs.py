@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from storelens.operators import attribution as att
 from storelens.operators import bot
 from storelens.operators import events as ev
+from storelens.operators import features as feat
 from storelens.operators import history as hist
 from storelens.operators import interests as ints
 from storelens.operators import lookups as look
@@ -589,3 +590,8 @@ def visitor_recommendation_run(spark: SparkSession, base_dir: str, run_id: str =
 def reports_dashboard_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """The reports page: headline figures, top products and locations together."""
     return runs.reports_dashboard_run(spark, base_dir)
+
+
+def product_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Standardised numeric product features and one-hot category flags."""
+    return feat.product_features(ShopTables(spark, base_dir).product_catalog)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions import dot, list_items, norm
+from storelens.sources.sinks import checkpoint
 
 BUDGET_FACTOR = 1.5
 CANDIDATE_CAP = 100
@@ -141,9 +142,9 @@ def recommend_within_budget(profiles: DataFrame, offers: DataFrame, n: int = 3,
         profiles.select("customer_id", "budget", F.array_join("preferences", " ").alias("pref_text")),
         "customer_id", "inner",
     ).withColumn("offer_text", F.concat_ws(" ", "category", "subcategory"))
-    usable = scored.where(
+    usable = checkpoint(scored.where(
         F.col("subcategory").isNotNull() & F.col("probability").isNotNull() & F.col("sentiment").isNotNull()
-        & F.col("budget").isNotNull() & (F.col("budget") != 0))
+        & F.col("budget").isNotNull() & (F.col("budget") != 0)))
     texts = usable.select(F.col("pref_text").alias("text")).unionByName(usable.select(F.col("offer_text").alias("text")))
     vectors = embed_texts(texts, encoder)
     pref_vec = vectors.select(F.col("text").alias("pref_text"), F.col("embedding").alias("pv"))

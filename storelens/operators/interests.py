@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from storelens.functions import list_items
 from storelens.operators.matching import substring_matches
 from storelens.operators.segmentation import _with_global
+from storelens.sources.sinks import checkpoint
 
 # Primary-category rules, checked in this order; the first category with a term
 # occurring in the space-joined interests wins.
@@ -109,8 +110,9 @@ def _list_scores(lists: DataFrame, products: DataFrame, taxonomy: DataFrame) ->
         F.filter(F.split("t", r"\s+"), lambda u: F.length(u) > 3)).alias("u"))
     patterns = terms.select(F.col("t").alias("pattern")).unionByName(
         word_occ.select(F.col("u").alias("pattern")))
-    text_hits = substring_matches(_product_texts(products), ["name", "description"], patterns).select(
-        F.col("text_id").alias("product_id"), "field", "pattern")
+    # Matches feed both the phrase and the word score: computed once.
+    text_hits = checkpoint(substring_matches(_product_texts(products), ["name", "description"], patterns).select(
+        F.col("text_id").alias("product_id"), "field", "pattern"))
 
     categories = products.select("category").distinct().select(
         F.col("category").alias("text_id"), F.lower("category").alias("lc"))
@@ -240,8 +242,9 @@ def _pick(lists: DataFrame, scored: DataFrame, products: DataFrame, n: int) -> D
 
 def recommend_for_lists(lists: DataFrame, products: DataFrame, taxonomy: DataFrame, n: int = 5) -> DataFrame:
     """Top ``n`` per distinct interest list: ``list_key, rank, product_id, interest_score, score``."""
-    keyed = _keyed(lists).distinct()
-    scored = _list_scores(keyed.where(F.size("interests") > 0), products, taxonomy)
+    keyed = checkpoint(_keyed(lists).distinct())
+    # The picker reads the scores several times; they are computed once.
+    scored = checkpoint(_list_scores(keyed.where(F.size("interests") > 0), products, taxonomy))
     picks = _pick(keyed, scored, products, n)
     popularity = products.select("product_id", F.coalesce("popularity", F.lit(0.0)).alias("_pop"))
     return picks.join(popularity, "product_id", "inner").select(

@@ -124,38 +124,88 @@ def _assign(score: F.Column, centroids: list[float]) -> F.Column:
     return expr
 
 
-def kmeans_1d(scores: DataFrame, k: int = 5, max_rounds: int = 500) -> list[float]:
+def _lloyd_weighted(points, weights, k: int, rounds: int = 1000) -> list[float]:
+    """Lloyd's algorithm on a small weighted point set (the histogram), in NumPy.
+
+    Starts from weighted quantiles; an emptied cluster is re-seeded at the
+    point farthest from its centroid.
+    """
+    import numpy as np
+
+    order = np.argsort(np.asarray(points, dtype=float))
+    x = np.asarray(points, dtype=float)[order]
+    w = np.asarray(weights, dtype=float)[order]
+    cum = np.cumsum(w) / w.sum()
+    c = np.unique(x[np.searchsorted(cum, (np.arange(k) + 0.5) / k)])
+    while len(c) < k:
+        free = np.setdiff1d(x, c)
+        if len(free) == 0:
+            break
+        c = np.sort(np.append(c, free[-1]))
+    for _ in range(rounds):
+        mids = (c[1:] + c[:-1]) / 2.0
+        idx = np.searchsorted(mids, x, side="left")
+        sums = np.bincount(idx, weights=x * w, minlength=len(c))
+        counts = np.bincount(idx, weights=w, minlength=len(c))
+        new = np.where(counts > 0, sums / np.where(counts > 0, counts, 1.0), c)
+        for i in np.flatnonzero(counts == 0):
+            far = np.argmax(np.abs(x - new[idx]))
+            new[i] = x[far]
+        new = np.sort(new)
+        if np.array_equal(new, c):
+            break
+        c = new
+    return [float(v) for v in c]
+
+
+def kmeans_1d(scores: DataFrame, k: int = 5, max_rounds: int = 500, histogram_buckets: int = 4096) -> list[float]:
     """Lloyd's algorithm on one column, run as Spark aggregates.
 
-    Only the k centroids travel to the driver.  The scores are first reduced
-    to distinct values with their counts, so each round aggregates at most one
-    row per distinct score.  Starts from evenly spaced quantiles of the
-    distinct scores; an emptied cluster is re-seeded at the score farthest from
-    its centroid.  Stops when the centroids repeat exactly.
+    Only bounded summaries reach the driver: a histogram of at most
+    ``histogram_buckets`` rows and the k centroids.  The histogram gives
+    near-converged starting centroids; exact rounds over the distinct scores
+    (with their counts) then run until the centroids repeat exactly.  An
+    emptied cluster is re-seeded at the score farthest from its centroid.
     """
-    values = scores.groupBy(F.col("total_score").alias("x")).agg(F.count(F.lit(1)).alias("n")).cache()
+    values = scores.groupBy(F.col("total_score").alias("x")).agg(F.count(F.lit(1)).alias("n"))
+    values = values.coalesce(max(1, values.rdd.getNumPartitions() // 4)).cache()
     try:
-        distinct = values.count()
+        bounds = values.agg(F.count(F.lit(1)).alias("d"), F.min("x").alias("lo"), F.max("x").alias("hi")).first()
+        distinct = bounds["d"]
         if distinct == 0:
             return []
         k = min(k, distinct)
-        probs = [(i + 0.5) / k for i in range(k)]
-        start = values.agg(F.percentile_approx("x", probs, 100000).alias("q")).first()["q"]
-        centroids = sorted(set(float(c) for c in start))
-        if len(centroids) < k:
-            smallest = [r["x"] for r in values.orderBy("x").limit(k).collect()]
-            centroids = sorted(float(c) for c in smallest)
+        lo, hi = float(bounds["lo"]), float(bounds["hi"])
+        if k == 1 or hi == lo:
+            centroids = [float(values.agg((F.sum(F.col("x") * F.col("n")) / F.sum("n")).alias("m")).first()["m"])]
+        else:
+            width = (hi - lo) / histogram_buckets
+            bucket = F.least(F.floor((F.col("x") - F.lit(lo)) / F.lit(width)), F.lit(histogram_buckets - 1))
+            hist = values.groupBy(bucket.alias("b")).agg(
+                (F.sum(F.col("x") * F.col("n")) / F.sum("n")).alias("m"), F.sum("n").alias("w")).collect()
+            centroids = _lloyd_weighted([r["m"] for r in hist], [r["w"] for r in hist], k)
+            if len(set(centroids)) < k:
+                smallest = [r["x"] for r in values.orderBy("x").limit(k).collect()]
+                centroids = sorted(float(c) for c in smallest)
         for _ in range(max_rounds):
             assigned = values.withColumn("c", _assign(F.col("x"), centroids))
-            rows = assigned.groupBy("c").agg(
-                (F.sum(F.col("x") * F.col("n")) / F.sum("n")).alias("mean")).collect()
-            means = {r["c"]: float(r["mean"]) for r in rows}
-            if len(means) < k:
+            # One global aggregate of k conditional sums: a single pass with
+            # map-side partial sums and no grouped shuffle.
+            row = assigned.agg(*[F.sum(F.when(F.col("c") == i, F.col("x") * F.col("n"))).alias(f"s{i}")
+                                 for i in range(k)],
+                               *[F.sum(F.when(F.col("c") == i, F.col("n"))).alias(f"n{i}") for i in range(k)]
+                               ).first()
+            means = {i: float(row[f"s{i}"]) / float(row[f"n{i}"]) for i in range(k) if row[f"n{i}"]}
+            empty = [i for i in range(k) if i not in means]
+            if empty:
+                # Re-seed each empty cluster at one of the scores farthest from
+                # their centroids (distinct, so no two clusters coincide).
                 far = (assigned.withColumn("d", F.abs(F.col("x") - F.element_at(
                     F.array(*[F.lit(c) for c in centroids]), F.col("c") + 1)))
-                    .orderBy(F.desc("d"), "x").first())
-                empty = [i for i in range(k) if i not in means]
-                means[empty[0]] = float(far["x"])
+                    .where(~F.col("x").isin(list(means.values())))
+                    .orderBy(F.desc("d"), "x").limit(len(empty)).collect())
+                for i, row in zip(empty, far):
+                    means[i] = float(row["x"])
             new = sorted(means[i] for i in range(k))
             if new == centroids:
                 break

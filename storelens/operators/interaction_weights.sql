@@ -13,5 +13,5 @@ typ AS (
   FROM e WHERE customer_id IS NOT NULL AND product_id IS NOT NULL GROUP BY 1, 2, 3
 )
 SELECT customer_id, product_id, CAST(arg_max(c, event_type) AS DOUBLE) AS weight_last_type,
-       CAST(sum(c) AS DOUBLE) AS weight_sum, sum(n) AS event_count
+       CAST(sum(c) AS DOUBLE) AS weight_sum, CAST(sum(n) AS BIGINT) AS event_count
 FROM typ GROUP BY customer_id, product_id

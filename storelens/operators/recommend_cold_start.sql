@@ -27,10 +27,10 @@ cold AS (
   SELECT product_id, row_number() OVER (ORDER BY popularity DESC NULLS LAST, product_id) AS rank
   FROM product_catalog QUALIFY rank <= 5
 ), cold_recs AS (
-  SELECT c.customer_id, CAST(p.rank AS INTEGER) AS rank, p.product_id, 0.5 AS score
+  SELECT c.customer_id, CAST(p.rank AS INTEGER) AS rank, p.product_id, CAST(0.5 AS DOUBLE) AS score
   FROM cold c JOIN prefs p ON p.segment_tag = c.segment_tag WHERE p.rank <= 5
   UNION ALL
-  SELECT c.customer_id, CAST(p.rank AS INTEGER) AS rank, p.product_id, 0.5 AS score
+  SELECT c.customer_id, CAST(p.rank AS INTEGER) AS rank, p.product_id, CAST(0.5 AS DOUBLE) AS score
   FROM cold c CROSS JOIN pop p
   WHERE c.segment_tag IS NULL OR c.segment_tag NOT IN (SELECT segment_tag FROM prefs WHERE rank <= 5)
 )

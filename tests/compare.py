@@ -39,15 +39,34 @@ def _key(row):
     return tuple((x is None, str(type(x)), str(x)) for x in row)
 
 
-def duck_rows(sql: str, base_dir: str):
+_TYPES = {"string": "VARCHAR", "bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE", "boolean": "BOOLEAN",
+          "date": "DATE", "timestamp": "TIMESTAMP WITH TIME ZONE"}
+
+
+def duck_type(t) -> str:
+    """The DuckDB name of a Spark type, as DuckDB prints it."""
+    s = t.simpleString()
+    if s in _TYPES:
+        return _TYPES[s]
+    if s.startswith("decimal"):
+        return s.upper().replace(" ", "")
+    if s.startswith("array<"):
+        return duck_type(t.elementType) + "[]"
+    if s.startswith("map<"):
+        return f"MAP({duck_type(t.keyType)}, {duck_type(t.valueType)})"
+    return s
+
+
+def duck_rows(sql: str, base_dir: str, with_types: bool = False):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for path in glob.glob(os.path.join(base_dir, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
-    return cols, cur.fetchall()
+    rel = con.sql(sql)
+    if with_types:
+        return rel.columns, rel.fetchall(), [str(t) for t in rel.types]
+    return rel.columns, rel.fetchall()
 
 
 def normalized(rows, digits=6):
@@ -56,8 +75,9 @@ def normalized(rows, digits=6):
 
 
 def assert_same(df, name: str, base_dir: str, digits: int = 6):
-    cols, expected = duck_rows(spec_sql(name), base_dir)
+    cols, expected, types = duck_rows(spec_sql(name), base_dir, with_types=True)
     assert df.columns == cols, (df.columns, cols)
+    assert [duck_type(f.dataType) for f in df.schema.fields] == types, (df.schema.simpleString(), types)
     got = normalized(df.collect(), digits)
     want = normalized(expected, digits)
     assert len(got) == len(want), (len(got), len(want))

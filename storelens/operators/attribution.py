@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions import json_id_list, json_score_list, round_half_up
-from storelens.operators.segmentation import _with_global, as_timestamp, customer_segment
+from storelens.operators.segmentation import as_timestamp, customer_segment, one_row
 
 
 def history_items(history: DataFrame) -> DataFrame:
@@ -138,19 +138,26 @@ def segment_conversion(segments: DataFrame, history: DataFrame, events: DataFram
     )
 
 
+SEGMENT_ACTIVITY_TYPE = ("array<struct<segment_tag:string,active_customers:bigint,purchasing_customers:bigint,"
+                         "avg_purchase_value:double>>")
+
+
 def metrics_snapshot(funnel: DataFrame, aov: DataFrame, activity: DataFrame, run_id: str, as_of) -> DataFrame:
-    """One metrics row per run: funnel rates, average order value and per-segment activity."""
-    seg_struct = F.struct("segment_tag", "active_customers", "purchasing_customers", "avg_purchase_value")
-    segments = activity.agg(F.array_sort(F.collect_list(seg_struct)).alias("segments"))
-    row = _with_global(_with_global(funnel.select("ctr", "cart_rate", "conversion_rate"), aov.select("aov")),
-                       segments)
-    return row.select(
-        F.lit(run_id).alias("run_id"), "ctr", "cart_rate", "conversion_rate", "aov",
-        F.coalesce("segments", F.array().cast(
-            "array<struct<segment_tag:string,active_customers:bigint,purchasing_customers:bigint,"
-            "avg_purchase_value:double>>")).alias("segments"),
-        as_timestamp(as_of).alias("created_at"),
-    )
+    """One metrics row per run: funnel rates, average order value and per-segment activity.
+
+    Its parts are one-row aggregates and one row per segment, so the document
+    is assembled from their collected values.
+    """
+    spark = funnel.sparkSession
+    rates = one_row(funnel.select("ctr", "cart_rate", "conversion_rate"))
+    mean_order = one_row(aov.select("aov"))["aov"]
+    segments = one_row(activity.agg(F.array_sort(F.collect_list(
+        F.struct("segment_tag", "active_customers", "purchasing_customers", "avg_purchase_value"))).alias("s")))["s"]
+    row = spark.createDataFrame(
+        [(run_id, rates["ctr"], rates["cart_rate"], rates["conversion_rate"], mean_order, segments or [])],
+        f"run_id string, ctr double, cart_rate double, conversion_rate double, aov double, "
+        f"segments {SEGMENT_ACTIVITY_TYPE}")
+    return row.withColumn("created_at", as_timestamp(as_of))
 
 
 def metrics_document(snapshot: DataFrame) -> DataFrame:
@@ -165,41 +172,37 @@ _BEST_STRUCT = ("product_id", "name", "recommendation_count", "purchase_count",
 _SEG_STRUCT = ("segment_tag", "total_recommendations", "purchases", "conversion_rate")
 
 
+BEST_TYPE = ("array<struct<product_id:string,name:string,recommendation_count:bigint,purchase_count:bigint,"
+             "conversion_rate:double,total_revenue:double>>")
+SEGMENT_METRICS_TYPE = ("array<struct<segment_tag:string,total_recommendations:bigint,purchases:bigint,"
+                        "conversion_rate:double>>")
+
+
 def insights_report(best: DataFrame, conversion: DataFrame, engagement: DataFrame,
                     run_id: str, as_of) -> DataFrame:
     """One performance-insights row from best products, segment conversion and engagement.
 
     All three parts are small, bounded tables (ten products, one row per
-    segment, segments x categories), so each is gathered into one array or map.
+    segment, segments x categories); each is gathered into one array or map
+    and the row is assembled from them.  No row when all three are empty.
     """
-    best_part = best.agg(F.transform(
+    spark = best.sparkSession
+    best_part = one_row(best.agg(F.transform(
         F.array_sort(F.collect_list(F.struct("rank", F.struct(*_BEST_STRUCT).alias("v")))),
-        lambda x: x["v"]).alias("best_performing_products"))
-    seg_part = conversion.agg(F.transform(
+        lambda x: x["v"]).alias("p")))["p"] or []
+    seg_part = one_row(conversion.agg(F.transform(
         F.array_sort(F.collect_list(F.struct(
             (-F.col("conversion_rate")).alias("k1"), F.col("segment_tag").alias("k2"),
             F.struct(*_SEG_STRUCT).alias("v")))),
-        lambda x: x["v"]).alias("segment_metrics"))
-    inner = engagement.groupBy("category").agg(
-        F.map_from_entries(F.collect_list(F.struct("segment_tag", "event_count"))).alias("by_segment"))
-    heat_part = inner.agg(F.map_from_entries(F.collect_list(F.struct("category", "by_segment")))
-                          .alias("engagement_heatmap"))
-    empty_best = F.array().cast("array<struct<product_id:string,name:string,recommendation_count:bigint,"
-                                "purchase_count:bigint,conversion_rate:double,total_revenue:double>>")
-    empty_seg = F.array().cast("array<struct<segment_tag:string,total_recommendations:bigint,"
-                               "purchases:bigint,conversion_rate:double>>")
-    row = _with_global(_with_global(best_part, seg_part), heat_part).select(
-        F.lit(run_id).alias("run_id"),
-        F.lit("performance_insights").alias("report_type"),
-        F.coalesce("best_performing_products", empty_best).alias("best_performing_products"),
-        F.coalesce("segment_metrics", empty_seg).alias("segment_metrics"),
-        F.coalesce("engagement_heatmap", F.create_map().cast("map<string,map<string,bigint>>"))
-        .alias("engagement_heatmap"),
-        as_timestamp(as_of).alias("created_at"),
-    )
-    return row.where(
-        (F.size("best_performing_products") > 0) | (F.size("segment_metrics") > 0)
-        | (F.size("engagement_heatmap") > 0))
+        lambda x: x["v"]).alias("p")))["p"] or []
+    heat = {}
+    for r in engagement.select("category", "segment_tag", "event_count").collect():
+        heat.setdefault(r["category"], {})[r["segment_tag"]] = r["event_count"]
+    rows = [] if not (best_part or seg_part or heat) else [(run_id, "performance_insights", best_part, seg_part, heat)]
+    report = spark.createDataFrame(
+        rows, f"run_id string, report_type string, best_performing_products {BEST_TYPE}, "
+              f"segment_metrics {SEGMENT_METRICS_TYPE}, engagement_heatmap map<string,map<string,bigint>>")
+    return report.withColumn("created_at", as_timestamp(as_of))
 
 
 def report_document(report: DataFrame) -> DataFrame:
@@ -212,12 +215,18 @@ def report_document(report: DataFrame) -> DataFrame:
 
 
 def latest_report(reports: DataFrame) -> DataFrame:
-    """The newest report (ties to the greatest id), whether its body is JSON, and the report count."""
-    newest = reports.orderBy(F.desc("created_at"), F.desc("report_id")).limit(1)
-    count = reports.agg(F.count(F.lit(1)).alias("report_count"))
-    return _with_global(newest, count).select(
-        "report_id", "report_type", "created_at", "data_blob",
-        F.coalesce(F.try_parse_json("data_blob").isNotNull(), F.lit(False)).alias("is_valid_json"),
+    """The newest report (ties to the greatest id), whether its body is JSON, and the report count.
+
+    One global aggregate: ``max`` over a struct led by (created_at, report_id)
+    picks the newest row while counting all of them.
+    """
+    newest = reports.agg(
+        F.max(F.struct("created_at", "report_id", "report_type", "data_blob")).alias("r"),
+        F.count(F.lit(1)).alias("report_count"),
+    ).where(F.col("report_count") > 0)
+    return newest.select(
+        "r.report_id", "r.report_type", "r.created_at", "r.data_blob",
+        F.coalesce(F.try_parse_json("r.data_blob").isNotNull(), F.lit(False)).alias("is_valid_json"),
         "report_count",
     )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storelens.operators.segmentation import _with_global
+from storelens.operators.segmentation import bounded_values, one_row
 
 NUMERIC = ("price", "popularity", "stock")
 
@@ -15,25 +15,26 @@ def product_features(products: DataFrame) -> DataFrame:
 
     The population deviation of a mean-filled column equals
     ``sqrt(var_pop(values) * n_values / n_rows)``, so one global aggregate
-    (a single row, joined back by broadcast) gives every statistic.  A
+    (a single row of statistics, used as literals) gives every figure.  A
     constant column gives 0.  ``category_flags`` maps every distinct stored
     category to 1 for the product's own and 0 otherwise.
     """
-    stats = products.agg(
-        *[F.avg(c).alias(f"_mean_{c}") for c in NUMERIC],
-        *[F.var_pop(c).alias(f"_var_{c}") for c in NUMERIC],
-        *[F.count(c).alias(f"_n_{c}") for c in NUMERIC],
-        F.count(F.lit(1)).alias("_rows"),
-        F.array_sort(F.collect_set("category")).alias("_cats"),
-    )
-    joined = _with_global(products, stats)
+    stats = one_row(products.agg(
+        *[F.avg(c).alias(f"mean_{c}") for c in NUMERIC],
+        *[F.var_pop(c).alias(f"var_{c}") for c in NUMERIC],
+        *[F.count(c).alias(f"n_{c}") for c in NUMERIC],
+        F.count(F.lit(1)).alias("rows"),
+    ))
+    categories = sorted(c for c in bounded_values(products, "category") if c is not None)
 
     def z(c: str) -> F.Column:
-        mean = F.col(f"_mean_{c}")
-        filled = F.coalesce(F.col(c).cast("double"), mean)
-        std = F.sqrt(F.col(f"_var_{c}") * F.col(f"_n_{c}") / F.col("_rows"))
-        return F.when(std == 0, F.lit(0.0)).otherwise((filled - mean) / std)
-
-    flags = F.map_from_arrays(
-        F.col("_cats"), F.transform("_cats", lambda k: F.when(k == F.col("category"), 1).otherwise(0)))
-    return joined.select("product_id", *[z(c).alias(f"{c}_z") for c in NUMERIC], flags.alias("category_flags"))
+        mean, n = stats[f"mean_{c}"], stats[f"n_{c}"]
+        if mean is None:
+            return F.lit(None).cast("double")
+        std = (stats[f"var_{c}"] * n / stats["rows"]) ** 0.5
+        filled = F.coalesce(F.col(c).cast("double"), F.lit(mean))
+        return F.lit(0.0) if std == 0 else (filled - F.lit(mean)) / F.lit(std)
+
+    keys = F.array(*[F.lit(k) for k in categories]).cast("array<string>")
+    flags = F.map_from_arrays(keys, F.transform(keys, lambda k: F.when(k == F.col("category"), 1).otherwise(0)))
+    return products.select("product_id", *[z(c).alias(f"{c}_z") for c in NUMERIC], flags.alias("category_flags"))

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions import list_items
-from storelens.operators.matching import substring_matches
-from storelens.operators.segmentation import _with_global
+from storelens.operators.matching import matches_against_small, substring_matches
+from storelens.operators.segmentation import bounded_values
 from storelens.sources.sinks import checkpoint
 
 # Primary-category rules, checked in this order; the first category with a term
@@ -78,13 +78,19 @@ def _product_texts(products: DataFrame) -> DataFrame:
 def _taxonomy_hits(terms: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Per term: category-level and subcategory-level taxonomy hits (k in t or t in k)."""
     keywords = taxonomy.select(F.lower("keyword").alias("keyword"), "category", "subcategory")
-    distinct_keywords = keywords.select(F.col("keyword").alias("text_id"), F.col("keyword").alias("k")).distinct()
-    term_texts = terms.select(F.col("t").alias("text_id"), F.col("t").alias("t"))
-    k_in_t = substring_matches(term_texts, ["t"], keywords.select(F.col("keyword").alias("pattern"))).select(
-        F.col("text_id").alias("t"), F.col("pattern").alias("keyword"))
-    t_in_k = substring_matches(distinct_keywords, ["k"], terms.select(F.col("t").alias("pattern"))).select(
-        F.col("pattern").alias("t"), F.col("text_id").alias("keyword"))
-    pairs = k_in_t.unionByName(t_in_k).distinct().join(keywords, "keyword", "inner")
+    k_in_t = matches_against_small(terms, "t", keywords, "keyword", "small_in_text")
+    t_in_k = matches_against_small(terms, "t", keywords, "keyword", "text_in_small")
+    if k_in_t is not None and t_in_k is not None:
+        pairs = k_in_t.unionByName(t_in_k).select(F.col("text").alias("t"), F.col("value").alias("keyword"))
+    else:
+        distinct_keywords = keywords.select(F.col("keyword").alias("text_id"), F.col("keyword").alias("k")).distinct()
+        term_texts = terms.select(F.col("t").alias("text_id"), F.col("t").alias("t"))
+        k_in_t = substring_matches(term_texts, ["t"], keywords.select(F.col("keyword").alias("pattern"))).select(
+            F.col("text_id").alias("t"), F.col("pattern").alias("keyword"))
+        t_in_k = substring_matches(distinct_keywords, ["k"], terms.select(F.col("t").alias("pattern"))).select(
+            F.col("pattern").alias("t"), F.col("text_id").alias("keyword"))
+        pairs = k_in_t.unionByName(t_in_k)
+    pairs = pairs.distinct().join(keywords, "keyword", "inner")
     return pairs.groupBy("t").agg(
         F.count_distinct(F.when(F.col("subcategory").isNull(), F.col("category"))).alias("h6"),
         F.count_distinct(F.when(F.col("subcategory").isNotNull(),
@@ -92,6 +98,18 @@ def _taxonomy_hits(terms: DataFrame, taxonomy: DataFrame) -> DataFrame:
     )
 
 
+def _category_hits(terms: DataFrame, products: DataFrame) -> DataFrame:
+    """``t, category``: terms occurring in a (lower-cased) catalog category name."""
+    categories = products.select("category").distinct().select("category", F.lower("category").alias("lc"))
+    small = matches_against_small(terms, "t", categories, "lc", "text_in_small")
+    if small is not None:
+        lowered = small.select(F.col("text").alias("t"), F.col("value").alias("lc"))
+        return lowered.join(categories, "lc", "inner").select("t", "category")
+    hits = substring_matches(categories.select(F.col("category").alias("text_id"), "lc"), ["lc"],
+                             terms.select(F.col("t").alias("pattern")))
+    return hits.select(F.col("pattern").alias("t"), F.col("text_id").alias("category"))
+
+
 def _taxo_score(h6: F.Column, h4: F.Column) -> F.Column:
     """Mean of the three largest hits (0.6 before 0.4) over 1.8; 0 without hits."""
     top6 = F.least(h6, F.lit(3))
@@ -114,10 +132,7 @@ def _list_scores(lists: DataFrame, products: DataFrame, taxonomy: DataFrame) ->
     text_hits = checkpoint(substring_matches(_product_texts(products), ["name", "description"], patterns).select(
         F.col("text_id").alias("product_id"), "field", "pattern"))
 
-    categories = products.select("category").distinct().select(
-        F.col("category").alias("text_id"), F.lower("category").alias("lc"))
-    category_hits = substring_matches(categories, ["lc"], terms.select(F.col("t").alias("pattern")))
-    category_hits = category_hits.select(F.col("text_id").alias("category"), F.col("pattern").alias("t")).join(
+    category_hits = _category_hits(terms, products).join(
         products.select("product_id", "category"), "category", "inner").select("t", "product_id")
 
     term_weights = text_hits.select(
@@ -169,10 +184,7 @@ def match_scores(lists: DataFrame, products: DataFrame) -> DataFrame:
                             F.lower(F.coalesce("description", F.lit(""))).alias("description"))
     desc_hits = substring_matches(texts, ["description"], terms).select(
         F.col("text_id").alias("product_id"), F.col("pattern").alias("t"), F.lit(0.4).alias("w"))
-    categories = products.select("category").distinct().select(
-        F.col("category").alias("text_id"), F.lower("category").alias("lc"))
-    cat_hits = substring_matches(categories, ["lc"], terms).select(
-        F.col("text_id").alias("category"), F.col("pattern").alias("t")).join(
+    cat_hits = _category_hits(terms.select(F.col("pattern").alias("t")), products).join(
         products.select("product_id", "category"), "category", "inner").select(
         "product_id", "t", F.lit(0.6).alias("w"))
     hits = items.join(desc_hits.unionByName(cat_hits), "t", "inner").select("list_key", "product_id", "w").distinct()
@@ -200,8 +212,8 @@ def _pick(lists: DataFrame, scored: DataFrame, products: DataFrame, n: int) -> D
         F.sum(F.when(F.col("category") == F.col("primary"), 0).otherwise(F.col("s_c"))).alias("s_other"),
     )
     other_quota = n - PRIMARY_QUOTA if n > PRIMARY_QUOTA else 0
-    grid = _with_global(lists, catalog.agg(F.collect_set("category").alias("_cats"))).select(
-        "list_key", "primary", "base", F.explode("_cats").alias("category"))
+    categories = F.array(*[F.lit(c) for c in bounded_values(catalog, "category")]).cast("array<string>")
+    grid = lists.select("list_key", "primary", "base", F.explode(categories).alias("category"))
     grid = grid.join(per_category, ["list_key", "category"], "left").join(side_counts, "list_key", "left")
     s_c = F.coalesce("s_c", F.lit(0))
     s_primary = F.coalesce("s_primary", F.lit(0))
@@ -230,8 +242,11 @@ def _pick(lists: DataFrame, scored: DataFrame, products: DataFrame, n: int) -> D
     on_primary = F.col("primary").isNotNull() & (F.col("category") == F.col("primary"))
     side = F.when(on_primary, 0).otherwise(1)
     order = [F.desc(F.round("interest_score", 9)), F.asc("product_id")]
+    # The literal bound lets Spark cut each (list, side) to n rows before the
+    # shuffle (window group limit); the per-side quota is applied after.
     ranked = candidates.withColumn("side", side).withColumn(
-        "side_rank", F.row_number().over(Window.partitionBy("list_key", "side").orderBy(*order)))
+        "side_rank", F.row_number().over(Window.partitionBy("list_key", "side").orderBy(*order))
+    ).where(F.col("side_rank") <= n)
     quota = F.when(F.col("primary").isNull(), F.lit(n)).when(F.col("side") == 0, F.lit(primary_quota)) \
         .otherwise(F.lit(other_quota))
     picked = ranked.where(F.col("side_rank") <= quota)

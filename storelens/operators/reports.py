@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions import list_items, strip_ws
-from storelens.operators.segmentation import _with_global, customer_segment, purchases
+from storelens.operators.segmentation import bounded_values, customer_segment, purchases
 
 
 def _is(t: str) -> F.Column:
@@ -34,16 +34,13 @@ def overall_stats(customers: DataFrame, events: DataFrame) -> DataFrame:
         F.sum(F.when(_is("view"), F.col("dwell_time"))).alias("dwell_sum"),
         F.count(F.when(_is("view"), F.col("dwell_time"))).alias("dwell_n"),
     )
-    known = customers.select("customer_id").distinct()
-    totals = known.join(per_customer, "customer_id", "inner").agg(
+    return customers.select("customer_id").join(per_customer, "customer_id", "left").agg(
+        F.count(F.lit(1)).alias("total_customers"),
         F.count_if(F.col("purchases") > 0).alias("purchasing_customers"),
         F.coalesce(F.sum("purchases"), F.lit(0)).cast("bigint").alias("total_purchases"),
         F.coalesce(F.sum("views"), F.lit(0)).cast("bigint").alias("total_views"),
         F.round(F.try_divide(F.sum("dwell_sum"), F.sum("dwell_n")), 2).alias("avg_view_time"),
     )
-    n_customers = customers.agg(F.count(F.lit(1)).alias("total_customers"))
-    return _with_global(n_customers, totals).select(
-        "total_customers", "purchasing_customers", "total_purchases", "total_views", "avg_view_time")
 
 
 def _product_counts(events: DataFrame) -> DataFrame:
@@ -125,11 +122,11 @@ def engagement_matrix(segments: DataFrame, events: DataFrame, products: DataFram
         .groupBy("segment_tag", "category")
         .agg(F.sum("n").alias("event_count"))
     )
-    # Both axes are small dimension lists; the grid is built by exploding the
-    # collected category list next to each segment.
-    categories = products.agg(F.collect_set("category").alias("_categories"))
-    grid = _with_global(seg.select("segment_tag").distinct(), categories).select(
-        "segment_tag", F.explode("_categories").alias("category"))
+    # The category axis is a small dimension (size-checked); every segment
+    # row explodes the category list into the full grid.
+    categories = bounded_values(products, "category")
+    grid = seg.select("segment_tag").distinct().select(
+        "segment_tag", F.explode(F.array(*[F.lit(c) for c in categories]).cast("array<string>")).alias("category"))
     return grid.join(counts, ["segment_tag", "category"], "left").select(
         "segment_tag", "category", F.coalesce("event_count", F.lit(0)).cast("bigint").alias("event_count"))
 

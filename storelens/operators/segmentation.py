@@ -66,32 +66,42 @@ def rfm_metrics(events: DataFrame, products: DataFrame, as_of=DEFAULT_AS_OF) ->
     )
 
 
-def _with_global(df: DataFrame, stats: DataFrame) -> DataFrame:
-    """Attach a one-row aggregate to every row through a broadcast key join."""
-    return df.withColumn("_one", F.lit(1)).join(F.broadcast(stats.withColumn("_one", F.lit(1))), "_one").drop("_one")
+def one_row(df: DataFrame):
+    """The single row of a global aggregate, fetched to the driver (a bounded handful of values)."""
+    return df.first()
 
 
-def _norm(x: str) -> F.Column:
-    spread = F.col(f"_max_{x}") - F.col(f"_min_{x}")
-    return F.when(spread == 0, F.lit(0.0)).otherwise(
-        (F.col(x) - F.col(f"_min_{x}")).cast("double") / spread.cast("double"))
+def bounded_values(df: DataFrame, col: str, limit: int = 100_000) -> list:
+    """Distinct values of a small dimension column, after checking there are at most ``limit``."""
+    rows = df.select(col).distinct().limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"{col} has more than {limit} distinct values; it is not a dimension")
+    return [r[0] for r in rows]
+
+
+def _norm(x: str, lo, hi) -> F.Column:
+    if lo is None or hi is None or hi == lo:
+        return F.lit(0.0)
+    return (F.col(x) - F.lit(lo)).cast("double") / F.lit(float(hi - lo))
 
 
 def rfm_scores(metrics: DataFrame, weights: dict | None = None) -> DataFrame:
     """Min-max normalise recency, frequency and spend and blend them into ``total_score``.
 
-    A measure that is the same for everybody normalises to 0.  The min and max
-    come from one global aggregate (a single row) joined back by broadcast.
+    A measure that is the same for everybody normalises to 0.  The six
+    extremes come from one global aggregate and enter the plan as literals;
+    the metrics are checkpointed first so they are computed once.
     """
+    from storelens.sources.sinks import checkpoint
+
     w = dict(RFM_WEIGHTS, **(weights or {}))
-    m = metrics.select("customer_id", "recency", "frequency", F.col("total_spent").cast("double").alias("monetary"))
-    stats = m.agg(*[f(c).alias(f"_{f.__name__}_{c}") for c in ("recency", "frequency", "monetary")
-                    for f in (F.min, F.max)])
-    scored = _with_global(m, stats).select(
+    m = checkpoint(metrics.select("customer_id", "recency", "frequency",
+                                  F.col("total_spent").cast("double").alias("monetary")))
+    names = ("recency", "frequency", "monetary")
+    stats = one_row(m.agg(*[f(c).alias(f"{f.__name__}_{c}") for c in names for f in (F.min, F.max)]))
+    scored = m.select(
         "customer_id",
-        _norm("recency").alias("recency_norm"),
-        _norm("frequency").alias("frequency_norm"),
-        _norm("monetary").alias("monetary_norm"),
+        *[_norm(c, stats[f"min_{c}"], stats[f"max_{c}"]).alias(f"{c}_norm") for c in names],
     )
     return scored.withColumn(
         "total_score",
@@ -239,10 +249,10 @@ def segment_kmeans(scores: DataFrame, k: int = 5, tags=KMEANS_TAGS) -> DataFrame
 def segment_distribution(segments: DataFrame) -> DataFrame:
     """Customers per normalised segment and their share of all segmented rows, to 1 place."""
     counts = customer_segment(segments).groupBy("segment_tag").agg(F.count(F.lit(1)).alias("customer_count"))
-    total = counts.agg(F.sum("customer_count").alias("_total"))
-    return _with_global(counts, total).select(
+    total = one_row(customer_segment(segments).agg(F.count(F.lit(1)).alias("n")))["n"]
+    return counts.select(
         "segment_tag", "customer_count",
-        F.round(F.lit(100.0) * F.col("customer_count") / F.col("_total"), 1).alias("percentage"),
+        F.round(F.lit(100.0) * F.col("customer_count") / F.lit(max(total, 1)), 1).alias("percentage"),
     )
 
 

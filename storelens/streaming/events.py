@@ -117,8 +117,8 @@ def sessionize(events: DataFrame, gap_micros: int = SESSION_GAP_MICROS) -> DataF
     ).withColumn("_session", F.sum("_new").over(per_customer.rowsBetween(Window.unboundedPreceding, 0)))
     tagged = local.join(stitched.select("customer_id", "_bucket", "_local", "_session"),
                         ["customer_id", "_bucket", "_local"], "inner")
-    products = tagged.where(F.col("product_id").isNotNull()).groupBy("customer_id", "_session", "product_id") \
-        .agg(F.lit(1).alias("_one")).groupBy("customer_id", "_session").agg(F.count(F.lit(1)).alias("distinct_products"))
+    products = tagged.where(F.col("product_id").isNotNull()).select("customer_id", "_session", "product_id") \
+        .distinct().groupBy("customer_id", "_session").agg(F.count(F.lit(1)).alias("distinct_products"))
     sessions = tagged.groupBy("customer_id", "_session").agg(
         F.min("event_ts").alias("session_start"), F.max("event_ts").alias("session_end"),
         F.count(F.lit(1)).alias("events"),

@@ -595,3 +595,15 @@ def reports_dashboard_run(spark: SparkSession, base_dir: str) -> DataFrame:
 def product_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Standardised numeric product features and one-hot category flags."""
     return feat.product_features(ShopTables(spark, base_dir).product_catalog)
+
+
+def recommendation_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each catalog category that appears on customers' newest recommendation lists."""
+    t = ShopTables(spark, base_dir)
+    return att.recommendation_coverage(t.recommendation_results, t.product_catalog)
+
+
+def category_affinity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each customer's events per catalog category and their share."""
+    t = ShopTables(spark, base_dir)
+    return rep.category_affinity(_events(t), t.product_catalog)

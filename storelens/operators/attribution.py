@@ -263,3 +263,16 @@ def customer_recommendations_lookup(segments: DataFrame, history: DataFrame, pro
         .select("customer_id", "rank", "product_id", "confidence", "name", "price", "category",
                 "segment_tag", "segment_score")
     )
+
+
+def recommendation_coverage(history: DataFrame, products: DataFrame) -> DataFrame:
+    """Per catalog category: products, those on any customer's newest list, and the covered share.
+
+    Shows which parts of the catalog the recommenders never surface.
+    """
+    shown = newest_history(history).select(F.explode(json_id_list("recommendations")).alias("product_id")) \
+        .where(F.col("product_id").isNotNull()).distinct().withColumn("_shown", F.lit(True))
+    per_category = products.select("product_id", "category").join(shown, "product_id", "left") \
+        .groupBy("category").agg(F.count(F.lit(1)).alias("products"),
+                                 F.count("_shown").alias("recommended_products"))
+    return per_category.withColumn("coverage", F.col("recommended_products") / F.col("products"))

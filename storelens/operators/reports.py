@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions import list_items, strip_ws
-from storelens.operators.segmentation import bounded_values, customer_segment, purchases
+from storelens.operators.segmentation import bounded_values, customer_segment
 
 
 def _is(t: str) -> F.Column:
@@ -204,3 +204,16 @@ def approx_dwell_quantiles(events: DataFrame, products: DataFrame, accuracy: int
         F.count(F.lit(1)).alias("views"),
         F.percentile_approx("dwell_time", [0.5, 0.9], accuracy).alias("_q"),
     ).select("category", "views", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
+
+
+def category_affinity(events: DataFrame, products: DataFrame) -> DataFrame:
+    """Per customer and catalog category: their events there and the share of their catalog events.
+
+    Counts are aggregated per (customer, category) before the per-customer
+    total, so the window only sees one row per category a customer touched.
+    """
+    counts = events.where(F.col("customer_id").isNotNull()).select("customer_id", "product_id") \
+        .join(products.select("product_id", "category"), "product_id", "inner") \
+        .groupBy("customer_id", "category").agg(F.count(F.lit(1)).alias("events"))
+    total = F.sum("events").over(Window.partitionBy("customer_id"))
+    return counts.withColumn("share", F.col("events") / total)

@@ -56,28 +56,34 @@ def customer_profiles(shoppers: DataFrame) -> DataFrame:
 
 
 def budget_candidates(profiles: DataFrame, offers: DataFrame, factor: float = BUDGET_FACTOR,
-                      cap: int | None = CANDIDATE_CAP) -> DataFrame:
+                      cap: int | None = CANDIDATE_CAP, fanout: int = 32) -> DataFrame:
     """Offers in a preferred category (exact match) priced at most ``factor`` x budget; first ``cap`` by id.
 
-    Customers sharing a (category, budget) share one candidate list: the cap
-    is applied per distinct pair first, then per customer, which gives the
-    same rows with far fewer join pairs.
+    Customers sharing a (category, price cap) share one lookup.  Each lookup
+    walks a per-category tree of offers in id order
+    (:func:`storelens.operators.capped_search.first_k_under_cap`), so its cost
+    is bounded by the cap, not by the size of the category.  The per-customer
+    cut then merges at most ``cap`` offers per preferred category.
     """
+    from storelens.operators.capped_search import first_k_under_cap
+    from storelens.operators.interests import salted_lookup
+
     wanted = profiles.where(F.col("budget").isNotNull()).select(
-        "customer_id", "budget", F.explode("preferences").alias("category"))
-    pairs = wanted.select("category", "budget").distinct()
-    priced = offers.where(F.col("price").isNotNull()).select("product_id", "category", "price")
-    matched = pairs.join(priced, "category", "inner").where(F.col("price") <= F.lit(factor) * F.col("budget"))
-    if cap is not None:
-        matched = matched.withColumn(
-            "_r", F.row_number().over(Window.partitionBy("category", "budget").orderBy("product_id"))
-        ).where(F.col("_r") <= cap).drop("_r")
-    per_customer = wanted.join(matched, ["category", "budget"], "inner")
-    if cap is not None:
-        per_customer = per_customer.withColumn(
-            "_r", F.row_number().over(Window.partitionBy("customer_id").orderBy("product_id"))
-        ).where(F.col("_r") <= cap).drop("_r")
-    return per_customer.select("customer_id", "product_id", "category", "price")
+        "customer_id", F.explode("preferences").alias("group"),
+        (F.lit(factor) * F.col("budget")).alias("cap"))
+    priced = offers.where(F.col("price").isNotNull() & F.col("category").isNotNull()).select(
+        F.col("category").alias("group"), F.col("product_id").alias("item_id"), "price")
+    if cap is None:
+        matched = wanted.join(priced, "group", "inner").where(F.col("price") <= F.col("cap"))
+        return matched.select("customer_id", F.col("item_id").alias("product_id"),
+                              F.col("group").alias("category"), "price")
+    firsts = first_k_under_cap(priced, wanted.select("group", "cap").distinct(), cap, fanout)
+    per_customer = salted_lookup(wanted, firsts, ["group", "cap"], "customer_id")
+    per_customer = per_customer.withColumn(
+        "_r", F.row_number().over(Window.partitionBy("customer_id").orderBy("item_id"))
+    ).where(F.col("_r") <= cap)
+    return per_customer.select("customer_id", F.col("item_id").alias("product_id"),
+                               F.col("group").alias("category"), "price")
 
 
 def hash_embedding(text) -> F.Column:

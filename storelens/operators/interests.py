@@ -268,16 +268,17 @@ def recommend_for_lists(lists: DataFrame, products: DataFrame, taxonomy: DataFra
     )
 
 
-def salted_lookup(big: DataFrame, small: DataFrame, key: str, salt_from: str, salts: int = 16) -> DataFrame:
+def salted_lookup(big: DataFrame, small: DataFrame, key, salt_from: str, salts: int = 16) -> DataFrame:
     """Inner-join a big table to a small per-key table when one key may be hot.
 
     The small side is copied ``salts`` times and each big row picks one copy
     by a hash of ``salt_from``, so a key held by a third of the big rows is
     spread over ``salts`` tasks instead of one.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(salt_from), F.lit(salts)).cast("int"))
-    return salted_big.join(salted_small, [key, "_salt"], "inner").drop("_salt")
+    return salted_big.join(salted_small, [*keys, "_salt"], "inner").drop("_salt")
 
 
 def recommend_from_interests(customers: DataFrame, products: DataFrame, taxonomy: DataFrame,

@@ -145,3 +145,22 @@ def test_embed_texts_cover_every_kind(spark, sf_small):
     row = vectors.first()
     assert len(row["embedding"]) == 64 and sum(row["embedding"]) >= 1
     assert vectors.select("kind").distinct().count() == 3
+
+
+def test_capped_search_matches_brute_force(spark):
+    import random
+
+    from storelens.operators.capped_search import first_k_under_cap
+
+    rng = random.Random(5)
+    items = [(g, f"i{g}{j:04d}", float(rng.randint(1, 50))) for g in ("a", "b") for j in range(300)]
+    items += [("c", "i_c1", 5.0)]
+    caps = [("a", 1.0), ("a", 3.0), ("a", 17.5), ("a", 60.0), ("b", 2.0), ("b", 25.0), ("c", 4.0), ("c", 5.0),
+            ("d", 10.0)]
+    got = first_k_under_cap(spark.createDataFrame(items, "group string, item_id string, price double"),
+                            spark.createDataFrame(caps, "group string, cap double"), k=7, fanout=3)
+    want = []
+    for g, cap in caps:
+        fit = sorted(i for i in items if i[0] == g and i[2] <= cap)[:7]
+        want += [(g, cap, i[1], i[2]) for i in fit]
+    assert sorted(map(tuple, got.collect())) == sorted(want)

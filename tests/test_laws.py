@@ -164,3 +164,37 @@ def test_capped_search_matches_brute_force(spark):
         fit = sorted(i for i in items if i[0] == g and i[2] <= cap)[:7]
         want += [(g, cap, i[1], i[2]) for i in fit]
     assert sorted(map(tuple, got.collect())) == sorted(want)
+
+
+def test_nightly_batch_run_steps(spark, sf_mid):
+    summary = {r["step"]: r["rows"] for r in jobs.nightly_batch_run(spark, sf_mid, run_id="n1").collect()}
+    assert list(summary) == ["load_customers", "clean_events", "segments", "vectors", "recommend", "measure",
+                             "report"]
+    customers = ShopTables(spark, sf_mid).customer_sessions.count()
+    assert summary["recommend"] == customers
+    assert summary["measure"] == 1 and summary["report"] == 1
+    assert summary["segments"] > 0 and summary["clean_events"] > 0
+
+
+def test_csv_import_keeps_every_column(spark, sf_mid):
+    imported = {r["table"]: r for r in jobs.csv_upload_import(spark, sf_mid).collect()}
+    uploads = ShopTables(spark, sf_mid).csv_uploads
+    for kind, row in imported.items():
+        newest = uploads.where(F.col("file_kind") == kind).orderBy(F.desc("uploaded_at"), F.desc("upload_id")) \
+            .first()["upload_id"]
+        lines = uploads.where((F.col("upload_id") == newest) & (F.col("line_no") > 1)).count()
+        header = uploads.where((F.col("upload_id") == newest) & (F.col("line_no") == 1)).first()["line"]
+        assert row["rows"] == lines
+        assert row["columns"] == [h.strip() for h in header.split(",")]
+
+
+def test_bot_budget_run_top_three(spark, sf_mid):
+    recs = jobs.bot_budget_run(spark, sf_mid).collect()
+    by_customer = {}
+    for r in recs:
+        by_customer.setdefault(r["customer_id"], []).append((r["rank"], r["score"]))
+    assert by_customer
+    for rows in by_customer.values():
+        rows.sort()
+        assert [rank for rank, _ in rows] == list(range(1, len(rows) + 1)) and len(rows) <= 3
+        assert all(round(a, 9) >= round(b, 9) for (_, a), (_, b) in zip(rows, rows[1:]))

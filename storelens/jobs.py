@@ -239,11 +239,14 @@ def _metrics_snapshot(t: ShopTables, run_id: str, as_of) -> DataFrame:
 
 
 def metrics_snapshot(spark: SparkSession, base_dir: str, run_id: str = DEFAULT_RUN_ID,
-                     as_of=seg.DEFAULT_AS_OF) -> DataFrame:
-    """One metrics row per run, also appended as a JSON document to the metrics store."""
+                     as_of=seg.DEFAULT_AS_OF, store: str | None = None) -> DataFrame:
+    """One metrics row per run, also appended as a JSON document to the metrics store.
+
+    The store is partitioned by run id; re-running a run replaces its document.
+    """
     t = ShopTables(spark, base_dir)
     snapshot = sinks.materialize(_metrics_snapshot(t, run_id, as_of), new_location(spark, "metrics_row"))
-    sinks.append_partition(att.metrics_document(snapshot), f"{new_location(spark, 'metric_snapshots')}",
+    sinks.append_partition(att.metrics_document(snapshot), store or new_location(spark, "metric_snapshots"),
                            "run_id")
     return snapshot
 
@@ -257,11 +260,14 @@ def _insights_report(t: ShopTables, run_id: str, as_of) -> DataFrame:
 
 
 def insights_report(spark: SparkSession, base_dir: str, run_id: str = DEFAULT_RUN_ID,
-                    as_of=seg.DEFAULT_AS_OF) -> DataFrame:
-    """One performance-insights report per run, appended as JSON to the report store."""
+                    as_of=seg.DEFAULT_AS_OF, store: str | None = None) -> DataFrame:
+    """One performance-insights report per run, appended as JSON to the report store.
+
+    The store is partitioned by run id; re-running a run replaces its report.
+    """
     t = ShopTables(spark, base_dir)
     report = sinks.materialize(_insights_report(t, run_id, as_of), new_location(spark, "insights_row"))
-    sinks.append_partition(att.report_document(report), new_location(spark, "reports"), "run_id")
+    sinks.append_partition(att.report_document(report), store or new_location(spark, "reports"), "run_id")
     return report
 
 

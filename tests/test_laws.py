@@ -198,3 +198,22 @@ def test_bot_budget_run_top_three(spark, sf_mid):
         rows.sort()
         assert [rank for rank, _ in rows] == list(range(1, len(rows) + 1)) and len(rows) <= 3
         assert all(round(a, 9) >= round(b, 9) for (_, a), (_, b) in zip(rows, rows[1:]))
+
+
+def test_metric_and_report_documents(spark, sf_small):
+    import json
+
+    metrics_store = os.path.join(scratch(), "metrics")
+    reports_store = os.path.join(scratch(), "reports")
+    for run in ("a", "a", "b"):
+        jobs.metrics_snapshot(spark, sf_small, run_id=run, store=metrics_store)
+        jobs.insights_report(spark, sf_small, run_id=run, store=reports_store)
+    docs = spark.read.parquet(metrics_store).collect()
+    assert sorted(r["run_id"] for r in docs) == ["a", "b"]
+    body = json.loads(docs[0]["metrics_json"])
+    assert set(body) == {"overall", "segments"} and set(body["overall"]) == {"ctr", "cart_rate",
+                                                                           "conversion_rate", "aov"}
+    reports = spark.read.parquet(reports_store).collect()
+    assert sorted(r["run_id"] for r in reports) == ["a", "b"]
+    assert set(json.loads(reports[0]["data_blob"])) == {"timestamp", "best_performing_products",
+                                                       "segment_metrics", "engagement_heatmap"}

@@ -35,38 +35,53 @@ def _frontier(rows: DataFrame, k: int) -> DataFrame:
     ).where(F.col("_before") < k).drop("_before")
 
 
-def first_k_under_cap(items: DataFrame, queries: DataFrame, k: int, fanout: int = 32) -> DataFrame:
+ITEMS_PER_PART = 1_000_000
+
+
+def first_k_under_cap(items: DataFrame, queries: DataFrame, k: int, fanout: int = 32,
+                      items_per_part: int = ITEMS_PER_PART) -> DataFrame:
     """``group, cap, item_id, price``: per query the first ``k`` items by id with ``price <= cap``.
 
     items:   ``group, item_id, price`` (price not null)
     queries: ``group, cap`` (distinct pairs)
+
+    Items are range-partitioned by (group, id) and numbered inside each
+    partition, so no task sorts a whole group; leaf nodes are runs of
+    ``fanout`` consecutive items of one partition, and only the leaves —
+    ``fanout`` times fewer than the items — are ordered per group.
     """
-    ranked = checkpoint(items.withColumn(
-        "pos", F.row_number().over(Window.partitionBy("group").orderBy("item_id")) - 1))
-    largest = ranked.agg(F.max("pos")).first()[0]
+    parts = max(1, math.ceil(items.count() / items_per_part))
+    placed = checkpoint(items.repartitionByRange(parts, "group", "item_id")
+                        .withColumn("part", F.spark_partition_id()))
+    local = placed.withColumn(
+        "leaf", F.floor((F.row_number().over(Window.partitionBy("group", "part").orderBy("item_id")) - 1) / fanout))
+    leaves = checkpoint(local.groupBy("group", "part", "leaf").agg(
+        F.slice(F.array_sort(F.collect_list("price")), 1, k).alias("prices")
+    ).withColumn("node", F.row_number().over(Window.partitionBy("group").orderBy("part", "leaf")) - 1))
+    largest = leaves.agg(F.max("node")).first()[0]
     if largest is None:
-        return ranked.sparkSession.createDataFrame([], "group string, cap double, item_id string, price double")
-    levels = max(1, math.ceil(math.log(largest + 1, fanout)))
-
-    # Level 1 nodes hold their own prices; each level above merges its children's.
-    # Each level is about `fanout` times smaller than the one below; they are
-    # recomputed from the checkpointed offers rather than stored.
-    tree = {1: ranked.groupBy("group", F.floor(F.col("pos") / fanout).alias("node")).agg(
-        F.slice(F.array_sort(F.collect_list("price")), 1, k).alias("prices"))}
+        return items.sparkSession.createDataFrame([], "group string, cap double, item_id string, price double")
+    levels = 1 + max(0, math.ceil(math.log(largest + 1, fanout)))
+
+    # Level 1 is the leaves; each level above merges `fanout` consecutive nodes
+    # and keeps their k smallest prices.  Upper levels are small and recomputed
+    # from the checkpointed leaves rather than stored.
+    tree = {1: leaves.select("group", "node", "prices")}
     for level in range(2, levels + 1):
         tree[level] = tree[level - 1].groupBy("group", F.floor(F.col("node") / fanout).alias("node")).agg(
             F.slice(F.array_sort(F.flatten(F.collect_list("prices"))), 1, k).alias("prices"))
 
-    # The top level has at most `fanout` nodes per group.
+    # The top level has at most one node per group.
     top = salted_lookup(queries, tree[levels], "group", "cap")
     frontier = _frontier(top.withColumn("n_fit", _fits("prices", "cap")), k).select("group", "cap", "node")
     for level in range(levels - 1, 0, -1):
         children = tree[level].withColumn("parent", F.floor(F.col("node") / fanout))
         step = salted_lookup(frontier.withColumnRenamed("node", "parent"), children, ["group", "parent"], "cap")
         frontier = _frontier(step.withColumn("n_fit", _fits("prices", "cap")), k).select("group", "cap", "node")
-    leaves = ranked.withColumn("parent", F.floor(F.col("pos") / fanout)).select("group", "parent", "item_id", "price")
-    fitting = salted_lookup(frontier.withColumnRenamed("node", "parent"), leaves, ["group", "parent"], "cap") \
-        .where(F.col("price") <= F.col("cap"))
+    leaf_of = leaves.select("group", "node", "part", "leaf")
+    members = local.select("group", "part", "leaf", "item_id", "price")
+    chosen = frontier.join(leaf_of, ["group", "node"], "inner").select("group", "cap", "part", "leaf")
+    fitting = salted_lookup(chosen, members, ["group", "part", "leaf"], "cap").where(F.col("price") <= F.col("cap"))
     w = Window.partitionBy("group", "cap").orderBy("item_id")
     return fitting.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k) \
         .select("group", "cap", "item_id", "price")

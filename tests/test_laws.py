@@ -158,7 +158,8 @@ def test_capped_search_matches_brute_force(spark):
     caps = [("a", 1.0), ("a", 3.0), ("a", 17.5), ("a", 60.0), ("b", 2.0), ("b", 25.0), ("c", 4.0), ("c", 5.0),
             ("d", 10.0)]
     got = first_k_under_cap(spark.createDataFrame(items, "group string, item_id string, price double"),
-                            spark.createDataFrame(caps, "group string, cap double"), k=7, fanout=3)
+                            spark.createDataFrame(caps, "group string, cap double"), k=7, fanout=3,
+                            items_per_part=50)
     want = []
     for g, cap in caps:
         fit = sorted(i for i in items if i[0] == g and i[2] <= cap)[:7]

@@ -613,3 +613,9 @@ def category_affinity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each customer's events per catalog category and their share."""
     t = ShopTables(spark, base_dir)
     return rep.category_affinity(_events(t), t.product_catalog)
+
+
+def cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Registration-month cohorts and the share of each active in every later month."""
+    t = ShopTables(spark, base_dir)
+    return rep.cohort_retention(t.customer_sessions, t.event_logs)

@@ -217,3 +217,27 @@ def category_affinity(events: DataFrame, products: DataFrame) -> DataFrame:
         .groupBy("customer_id", "category").agg(F.count(F.lit(1)).alias("events"))
     total = F.sum("events").over(Window.partitionBy("customer_id"))
     return counts.withColumn("share", F.col("events") / total)
+
+
+def cohort_retention(customers: DataFrame, events: DataFrame) -> DataFrame:
+    """Customers by registration month and the share active in each later month.
+
+    Activity is reduced to distinct (customer, month) pairs before the join,
+    so a very active customer adds at most one row per month.
+    """
+    def month_index(d):
+        return F.year(d) * 12 + F.month(d) - 1
+
+    cohorts = customers.where(F.col("registration_date").isNotNull()).select(
+        "customer_id", F.trunc("registration_date", "month").alias("cohort_month"))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    active = events.where(F.col("customer_id").isNotNull() & F.col("event_ts").isNotNull()).select(
+        "customer_id", F.trunc(F.to_date("event_ts"), "month").alias("activity_month")).distinct()
+    counts = cohorts.join(active, "customer_id", "inner") \
+        .withColumn("months_since", (month_index(F.col("activity_month")) - month_index(F.col("cohort_month")))
+                    .cast("int")) \
+        .where(F.col("months_since") >= 0) \
+        .groupBy("cohort_month", "activity_month", "months_since").agg(F.count(F.lit(1)).alias("active_customers"))
+    return counts.join(sizes, "cohort_month", "inner").select(
+        "cohort_month", "activity_month", "months_since", "cohort_size", "active_customers",
+        (F.col("active_customers") / F.col("cohort_size")).alias("retention"))

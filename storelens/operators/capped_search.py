@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.operators.interests import salted_lookup
+from storelens.operators.ranking import row_number_within
 from storelens.sources.sinks import checkpoint
 
 
@@ -47,17 +48,18 @@ def first_k_under_cap(items: DataFrame, queries: DataFrame, k: int, fanout: int
 
     Items are range-partitioned by (group, id) and numbered inside each
     partition, so no task sorts a whole group; leaf nodes are runs of
-    ``fanout`` consecutive items of one partition, and only the leaves —
-    ``fanout`` times fewer than the items — are ordered per group.
+    ``fanout`` consecutive items of one partition, numbered per group the
+    same way (:func:`storelens.operators.ranking.row_number_within`).
     """
     parts = max(1, math.ceil(items.count() / items_per_part))
     placed = checkpoint(items.repartitionByRange(parts, "group", "item_id")
                         .withColumn("part", F.spark_partition_id()))
     local = placed.withColumn(
         "leaf", F.floor((F.row_number().over(Window.partitionBy("group", "part").orderBy("item_id")) - 1) / fanout))
-    leaves = checkpoint(local.groupBy("group", "part", "leaf").agg(
-        F.slice(F.array_sort(F.collect_list("price")), 1, k).alias("prices")
-    ).withColumn("node", F.row_number().over(Window.partitionBy("group").orderBy("part", "leaf")) - 1))
+    leaves = local.groupBy("group", "part", "leaf").agg(
+        F.slice(F.array_sort(F.collect_list("price")), 1, k).alias("prices"))
+    leaves = checkpoint(row_number_within(leaves, "group", [F.asc("part"), F.asc("leaf")], "node")
+                        .withColumn("node", F.col("node") - 1))
     largest = leaves.agg(F.max("node")).first()[0]
     if largest is None:
         return items.sparkSession.createDataFrame([], "group string, cap double, item_id string, price double")

@@ -269,6 +269,6 @@ def segment_preferences(events: DataFrame, segments: DataFrame, products: DataFr
         .groupBy("segment_tag", "product_id")
         .agg(F.sum("n").alias("purchase_count"))
     )
-    from pyspark.sql import Window
-    w = Window.partitionBy("segment_tag").orderBy(F.desc("purchase_count"), "product_id")
-    return counts.withColumn("rank", F.row_number().over(w))
+    from storelens.operators.ranking import row_number_within
+
+    return row_number_within(counts, "segment_tag", [F.desc("purchase_count"), F.asc("product_id")])

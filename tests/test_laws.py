@@ -218,3 +218,17 @@ def test_metric_and_report_documents(spark, sf_small):
     assert sorted(r["run_id"] for r in reports) == ["a", "b"]
     assert set(json.loads(reports[0]["data_blob"])) == {"timestamp", "best_performing_products",
                                                        "segment_metrics", "engagement_heatmap"}
+
+
+def test_row_number_within_matches_window(spark):
+    from pyspark.sql import Window
+
+    from storelens.operators.ranking import row_number_within
+
+    rows = [(g, f"p{i:03d}", (i * 7) % 11) for g in ("x", "y", "z") for i in range(40 if g != "z" else 3)]
+    df = spark.createDataFrame(rows, "g string, item string, n bigint")
+    order = [F.desc("n"), F.asc("item")]
+    got = row_number_within(df, "g", order, rows_per_part=9)
+    want = df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
+    assert sorted(map(tuple, got.select("g", "item", "rank").collect())) == \
+        sorted(map(tuple, want.select("g", "item", "rank").collect()))

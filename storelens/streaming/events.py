@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions import event_type_norm
 from storelens.streaming.incremental import (
-    BATCH_COLUMN, first_seen, read_store, run_stream, stream_table, write_batch,
+    BATCH_COLUMN, earlier_on_days, first_seen, read_store, run_stream, stream_table, write_batch,
 )
 from storelens.tables import EVENT_COLUMNS, EVENT_SCHEMA
 
@@ -83,14 +83,15 @@ def daily_funnel(spark: SparkSession, source: str, root: str,
             F.unix_micros("ingested_at") < deadline)
         rows = counted.select(day.alias("day"), event_type_norm("event_type").alias("stage"), "customer_id") \
             .distinct()
-        earlier = read_store(batch.sparkSession, triples)
+        rows = rows.withColumn("week", F.trunc("day", "week"))
+        weeks = [r[0] for r in rows.select("week").distinct().collect()]
+        earlier = earlier_on_days(batch.sparkSession, triples, batch_id, "week", weeks)
         if earlier is not None:
-            rows = rows.join(earlier.where(F.col(BATCH_COLUMN) < batch_id).drop(BATCH_COLUMN),
-                             ["day", "stage", "customer_id"], "left_anti")
-        write_batch(rows, triples, batch_id)
+            rows = rows.join(earlier.drop(BATCH_COLUMN), ["week", "day", "stage", "customer_id"], "left_anti")
+        write_batch(rows, triples, batch_id, "week")
 
     run_stream(stream_table(spark, source, EVENT_SCHEMA, max_files_per_trigger), handle, f"{root}/checkpoint")
-    stored = _result(spark, triples, "day date, stage string, customer_id string, batch_id int")
+    stored = _result(spark, triples, "day date, stage string, customer_id string, week date, batch_id int")
     return stored.groupBy("day").agg(*[
         F.count_if(F.col("stage") == s).alias(name) for s, name in stages.items()])
 

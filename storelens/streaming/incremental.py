@@ -36,11 +36,31 @@ def stream_table(spark: SparkSession, path: str, schema: str, max_files_per_trig
     return reader.option("pathGlobFilter", parent[1]).parquet(parent[0])
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write (or rewrite) one batch's partition of an output table."""
-    (df.withColumn(BATCH_COLUMN, F.lit(batch_id))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH_COLUMN).parquet(path))
+def write_batch(df: DataFrame, path: str, batch_id: int, day_column: str | None = None) -> None:
+    """Write (or rewrite) one batch's partitions of an output table.
+
+    With ``day_column`` (a date such as an event week) the table is
+    partitioned by it first, so later batches read back just the dates they
+    touch.
+    """
+    columns = [day_column, BATCH_COLUMN] if day_column else [BATCH_COLUMN]
+    out = df.withColumn(BATCH_COLUMN, F.lit(batch_id))
+    if day_column:
+        # One writer per date keeps it to a file per (date, batch).
+        out = out.repartition(day_column)
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path)
+
+
+def earlier_on_days(spark: SparkSession, path: str, batch_id: int, day_column: str, days: list) -> DataFrame | None:
+    """Rows that earlier batches stored under the given dates (partition-pruned read)."""
+    stored = committed(spark, path, batch_id)
+    if stored is None:
+        return None
+    known = [d for d in days if d is not None]
+    wanted = F.col(day_column).isin(known) if known else F.lit(False)
+    if any(d is None for d in days):
+        wanted = wanted | F.col(day_column).isNull()
+    return stored.where(wanted)
 
 
 def committed(spark: SparkSession, path: str, batch_id: int | None = None) -> DataFrame | None:
@@ -77,15 +97,20 @@ def first_seen(batch: DataFrame, store: str, batch_id: int) -> DataFrame:
 
     Rows equal in all columns but ``ingested_at`` collapse to the earliest
     arrival, and content already committed by an earlier batch is skipped.
-    The new rows (event columns plus ``event_key``) are written as this
-    batch's partition, so the merge and its progress commit together.
+    Copies share their event time, so only the stored weeks this batch
+    touches are read back (the table is partitioned by event week, then
+    batch).  The new rows (event columns plus ``event_key`` and
+    ``event_week``) are written as this batch's partitions, so the merge and
+    its progress commit together.
     """
     spark = batch.sparkSession
     grouped = batch.groupBy(*CONTENT_COLUMNS).agg(F.min("ingested_at").alias("ingested_at")) \
-        .withColumn("event_key", event_key())
-    earlier = committed(spark, store, batch_id)
-    fresh = grouped if earlier is None else grouped.join(earlier.select("event_key"), "event_key", "left_anti")
-    write_batch(fresh, store, batch_id)
+        .withColumn("event_key", event_key()).withColumn("event_week", F.trunc(F.to_date("event_ts"), "week"))
+    weeks = [r[0] for r in batch.select(F.trunc(F.to_date("event_ts"), "week")).distinct().collect()]
+    earlier = earlier_on_days(spark, store, batch_id, "event_week", weeks)
+    fresh = grouped if earlier is None else grouped.join(
+        earlier.select("event_week", "event_key"), ["event_week", "event_key"], "left_anti")
+    write_batch(fresh, store, batch_id, "event_week")
     stored = read_store(spark, store)
     if stored is None:
         return spark.createDataFrame([], fresh.schema)

@@ -232,3 +232,31 @@ def test_row_number_within_matches_window(spark):
     want = df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
     assert sorted(map(tuple, got.select("g", "item", "rank").collect())) == \
         sorted(map(tuple, want.select("g", "item", "rank").collect()))
+
+
+def test_refresh_last_active_is_idempotent_and_monotone(spark, sf_mid):
+    from storelens.operators import events as ev
+
+    t = ShopTables(spark, sf_mid)
+    first = ev.refresh_last_active(t.customer_sessions, t.event_logs)
+    merged = ev.merge_last_active(t.customer_sessions, first)
+    assert merged.columns == t.customer_sessions.columns
+    second = ev.refresh_last_active(merged, t.event_logs)
+    a = {r["customer_id"]: r["last_active"] for r in first.collect()}
+    b = {r["customer_id"]: r["last_active"] for r in second.collect()}
+    assert a == b
+    for r in first.collect():
+        if r["previous_last_active"] is not None:
+            assert r["last_active"] >= r["previous_last_active"]
+
+
+def test_track_events_one_row_per_request(spark, sf_mid):
+    rows = jobs.track_events(spark, sf_mid).collect()
+    requests = ShopTables(spark, sf_mid).web_requests.where("endpoint = '/api/track_event'").count()
+    assert len(rows) == requests == len({r["interaction_id"] for r in rows})
+    for r in rows:
+        if r["status"] == "accepted":
+            assert r["customer_id"] and r["product_id"] and r["event_type"] and r["event_ts"] is not None
+            assert r["session_id"].startswith("S") and len(r["session_id"]) == 15
+        else:
+            assert r["reject_reason"] in ("bad_json", "missing_field") and r["customer_id"] is None

@@ -1,17 +1,19 @@
 """Near-duplicate documents by an inverted join on MinHash coordinates.
 
 A document is the set of its word shingles, and its signature holds the least
-hash of the set under each of ``COORDINATES`` orders.  Two signatures agree in
-a coordinate with the probability of the sets' Jaccard similarity, so similar
-documents agree in at least ``MIN_AGREEING`` coordinates.
-
-Documents are posted under each coordinate and value.  A pair that agrees in
-``m`` of ``n`` coordinates must share one of its ``n - m + 1`` rarest postings,
-so the frequent ones are skipped.  Documents that are left under a posting are
+hash of the set under each of ``ORDERS`` orders.  Two signatures agree in an
+order with the probability of the sets' Jaccard similarity, so similar
+documents agree in at least ``MIN_AGREEING`` orders.
+
+Documents are posted under coordinates and their values, a coordinate being
+the least hashes of ``ORDERS_TOGETHER`` orders taken together: unrelated texts
+share common phrases, but hardly four of them at once.  A pair that shares
+``m`` of ``n`` postings shares one of its ``n - m + 1`` rarest, so the most
+frequent ones are skipped.  Documents that are left under a posting are
 not all compared with each other: in each round, one of them is compared with
-those that it isn't connected to yet.  Only the documents that stay apart
-after these rounds are compared in pairs, so a large group of copies costs
-about as many comparisons as it has members.  Agreeing pairs are confirmed on
+those that it isn't connected to yet, so a large group of copies takes about as
+many comparisons as it has members.  Documents that stay apart after these
+rounds are compared with all their neighbours, in blocks.  Agreeing pairs are confirmed on
 their full sets.
 """
 
@@ -30,12 +32,20 @@ from storelens.llm.hashes import mixed, sequence_hashes, word_hashes
 from storelens.session import new_location
 from storelens.sources.sinks import write_table
 
-COORDINATES = 48
-#: Sets with a similarity of 0.8 agree in fewer coordinates about three times in a million.
+ORDERS = 48
+#: Sets with a similarity of 0.8 agree in fewer orders about three times in a million.
 MIN_AGREEING = 25
-ROUNDS = 3
-_ORDERS = mixed(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
-_NAMES = mixed(np.arange(1001, COORDINATES + 1001, dtype=np.uint64))
+COORDINATES = 64
+ORDERS_TOGETHER = 4
+#: Similar sets share fewer postings about as rarely.
+MIN_SHARED = 2
+ROUNDS = 2
+#: Documents that stay apart are compared in blocks of about this many.
+BLOCK_DOCUMENTS = 2_000
+_FACTORS = mixed(np.arange(1, ORDERS + 1, dtype=np.uint64)) | np.uint64(1)
+#: Which orders make up each coordinate: differently spaced ones, so that two coordinates have few in common.
+_GROUPS = np.array([[(c + step * (1 + c // ORDERS * 4 + c % 11)) % ORDERS for step in range(ORDERS_TOGETHER)]
+                    for c in range(COORDINATES)])
 
 
 def shingle_set(text: str | None, words: int, fold_case: bool = True) -> np.ndarray:
@@ -50,8 +60,8 @@ def shingle_set(text: str | None, words: int, fold_case: bool = True) -> np.ndar
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
-    """Per coordinate, the least 32-bit hash of a set that isn't empty."""
-    least = [((part[:, None] * _ORDERS) >> np.uint64(32)).min(axis=0)
+    """Per order, the least 32-bit hash of a set that isn't empty."""
+    least = [((part[:, None] * _FACTORS) >> np.uint64(32)).min(axis=0)
              for part in np.array_split(shingles, len(shingles) // 4096 + 1)]
     return np.min(least, axis=0).astype(np.uint32)
 
@@ -79,25 +89,27 @@ def _postings(sets: DataFrame) -> DataFrame:
     """``posting`` and ``id``: the rarest postings of each set, without those that only one set has."""
     def post(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            values = np.frombuffer(b"".join(batch["signature"]), dtype=np.uint32).reshape(-1, COORDINATES)
+            values = np.frombuffer(b"".join(batch["signature"]), dtype=np.uint32).reshape(-1, ORDERS).astype(np.uint64)
+            posting = np.broadcast_to(np.arange(COORDINATES, dtype=np.uint64), (len(values), COORDINATES))
+            for member in _GROUPS.T:
+                posting = mixed(posting * np.uint64(31) + values[:, member])
             yield pd.DataFrame({"id": np.repeat(batch["id"].to_numpy(), COORDINATES),
-                                "posting": mixed(values.astype(np.uint64) + _NAMES).view(np.int64).ravel()})
+                                "posting": posting.view(np.int64).ravel()})
 
     every = _stored(sets.select("id", "signature").mapInPandas(post, "id long, posting long"), "postings")
     shared = every.groupBy("posting").agg(F.count("*").alias("sets")).where("sets > 1")
     # Postings of a single set are the rarest: they take up their share of the prefix and are then of no use.
     of_set = Window.partitionBy("id")
-    skipped = MIN_AGREEING - 1
     return every.join(shared, "posting") \
         .withColumn("place", F.row_number().over(of_set.orderBy(F.desc("sets"), "posting"))) \
-        .where(F.col("place") > skipped).select("posting", "id")
+        .where(F.col("place") >= MIN_SHARED).select("posting", "id")
 
 
 def _agreeing(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs ``a``, ``b`` whose signatures agree often enough."""
     @F.pandas_udf("boolean")
     def agree(left: pd.Series, right: pd.Series) -> pd.Series:
-        a, b = (np.frombuffer(b"".join(x), dtype=np.uint32).reshape(-1, COORDINATES) for x in (left, right))
+        a, b = (np.frombuffer(b"".join(x), dtype=np.uint32).reshape(-1, ORDERS) for x in (left, right))
         return pd.Series((a == b).sum(axis=1) >= MIN_AGREEING)
 
     return pairs.join(sets.select(F.col("id").alias("a"), F.col("signature").alias("left")), "a") \
@@ -116,10 +128,48 @@ def _confirmed(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame
             kept.append(100 * shared >= percent * (len(a) + len(b) - shared))
         return pd.Series(kept, dtype=bool)
 
-    return pairs.join(shingles.toDF("a", "left"), "a").join(shingles.toDF("b", "right"), "b") \
+    # Joined apart, so that few pairs are broadcast to the sets and not the sets shuffled to them.
+    return pairs.join(shingles.toDF("a", "left"), "a").join(pairs.join(shingles.toDF("b", "right"), "b"), ["a", "b"]) \
         .where(similar("left", "right")).select("a", "b")
 
 
+def _compared_in_blocks(apart: DataFrame, sets: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+    """Links between documents of different components, with nothing left out.
+
+    ``apart`` has each document's ``id`` and ``component``, and one document
+    ``a`` that shares a posting with it.  Documents that hang together by
+    postings form a neighbourhood, which is compared in pairs of blocks, so
+    that no task holds more than two blocks and only links become rows.
+    """
+    hoods = connected_components(apart.select("a", F.col("id").alias("b"))).withColumnRenamed("component", "hood")
+    blocks = hoods.groupBy("hood").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int").alias("blocks"))
+    placed = apart.select("id", "component").distinct().join(hoods, "id").join(blocks, "hood") \
+        .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")) \
+        .withColumn("partner", F.explode(F.expr("sequence(0, blocks - 1)"))) \
+        .select("hood", "id", "component", "block", F.least("block", "partner").alias("low"),
+                F.greatest("block", "partner").alias("high"))
+
+    def compare(hood: pd.DataFrame) -> pd.DataFrame:
+        ids, component, block = (hood[name].to_numpy() for name in ("id", "component", "block"))
+        signatures = np.frombuffer(b"".join(hood["signature"]), dtype=np.uint32).reshape(-1, ORDERS)
+        members = [np.frombuffer(raw, dtype=np.uint64) for raw in hood["shingles"]]
+        sizes = np.array([len(m) for m in members])
+        within = hood["low"].iloc[0] == hood["high"].iloc[0]
+        links = []
+        for i in np.flatnonzero(block == hood["low"].iloc[0]):
+            others = np.flatnonzero((component != component[i]) & ((ids > ids[i]) if within else (block != block[i])))
+            others = others[(signatures[others] == signatures[i]).sum(axis=1) >= MIN_AGREEING]
+            if len(others):
+                hits = np.isin(np.concatenate([members[j] for j in others]), members[i])
+                shared = np.add.reduceat(hits, np.concatenate([[0], np.cumsum(sizes[others])[:-1]]), dtype=np.int64)
+                alike = others[100 * shared >= percent * (sizes[others] + sizes[i] - shared)]
+                links += [(min(ids[i], ids[j]), max(ids[i], ids[j])) for j in alike]
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    return placed.join(sets.select("id", "signature"), "id").join(shingles, "id") \
+        .groupBy("hood", "low", "high").applyInPandas(compare, "a long, b long")
+
+
 def _shingles_of(docs: DataFrame, ids: DataFrame, words: int, fold_case: bool) -> DataFrame:
     """``id`` and the full set of the given documents."""
     @F.pandas_udf("binary")
@@ -155,15 +205,11 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, fo
             .where("low < high").select("posting", "one.*")
         if turn < ROUNDS:
             pairs = here.join(apart, "posting").where("component != home").select("a", F.col("id").alias("b"))
+            pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+            found = _stored(_confirmed(_stored(_agreeing(pairs, sets), "agreeing"), shingles, percent), "links")
         else:
-            here = _stored(here.join(apart, "posting", "left_semi"), "apart")
-            parts = here.select("posting", "component").distinct()
-            meeting = parts.join(parts.withColumnRenamed("component", "other"), "posting").where("component < other")
-            pairs = meeting.join(here.withColumnRenamed("id", "a"), ["posting", "component"]) \
-                .join(here.toDF(*["b" if c == "id" else "other" if c == "component" else c for c in here.columns]),
-                      ["posting", "other"]).select("a", "b")
-        ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        found = _stored(_confirmed(_agreeing(ordered, sets), shingles, percent), "links")
+            left = _stored(here.join(apart.select("posting", "a"), "posting").select("id", "a", "component"), "apart")
+            found = _stored(_compared_in_blocks(left, sets, shingles, percent), "links")
         if found.isEmpty():
             if turn < ROUNDS:
                 continue

@@ -4,11 +4,15 @@ A passage (a line, or a paragraph of several lines) and a template are both
 normalised to lower-case words and compared by the Dice coefficient of their
 sets of word pairs: twice the shared pairs over the pairs of both.  Sets whose
 sizes differ too much cannot reach the threshold, so the number of pairs alone
-rules out most templates for most passages before any are compared.
+rules out most templates for most passages before any are compared.  And since
+a match shares most pairs of its template, it contains one of the few words
+that take part in enough of them: texts without any are not even cut up.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +43,11 @@ NOTICES = (
 )
 
 
+#: Words that any English text has; they tell a notice from other text only as a last resort.
+COMMON_WORDS = frozenset("a all an and any as at be by can do either for has in is it may not of on or that the this to "
+                         "under use with work you your".split())
+
+
 def _words(text: Column) -> Column:
     """Lower-case runs of letters and digits; a version such as 2.0 gives two."""
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
@@ -51,6 +60,25 @@ def _pairs(words: Column) -> Column:
                                        lambda a, b: F.concat_ws(" ", a, b)))
 
 
+def _once(df: DataFrame, value: Column, name: str) -> DataFrame:
+    """``df`` plus a costly column that is computed once a row, however often it is used.
+
+    Spark may copy a plain column's expression into each use, but not that of an exploded array.
+    """
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
+def telling_words(pairs: list[str], min_dice: float) -> set[str]:
+    """Words of which every match of a template has one: enough uncommon ones, longest first, to leave too few other pairs."""
+    needed = min_dice / (2 - min_dice) * len(pairs)
+    chosen: set[str] = set()
+    for word in sorted({word for pair in pairs for word in pair.split(" ")}, key=lambda w: (w in COMMON_WORDS, -len(w), w)):
+        if sum(chosen.isdisjoint(pair.split(" ")) for pair in pairs) < needed:
+            break
+        chosen.add(word)
+    return chosen
+
+
 def find_licences(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES,
                   min_dice: float = 0.8) -> DataFrame:
     """``doc_id``, ``licence``, ``dice`` and ``passage`` for every passage that reads like a notice.
@@ -66,12 +94,16 @@ def find_licences(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICE
     # dice >= d needs sizes within a factor of d / (2 - d) of each other.
     slack = (2 - min_dice) / min_dice
     sizes = [len(t["pairs"]) for t in templates]
+    telling = sorted(set().union(*[telling_words(t["pairs"], min_dice) for t in templates]))
+
+    def promising(texts: DataFrame, name: str) -> DataFrame:
+        lowered = _once(texts, F.lower(name), "lowered")
+        return lowered.where(reduce(Column.__or__, [F.contains(F.col("lowered"), F.lit(word)) for word in telling])).drop("lowered")
+
     paragraphs = F.filter(F.split("text", r"\n[ \t\r]*\n"), lambda p: F.contains(p, F.lit("\n")))
-    passages = docs.select("doc_id", F.explode(F.concat(F.split("text", "\n"), paragraphs)).alias("passage")) \
-        .where(F.length("passage") >= 3)
-    # A passage needs more words than pairs; only those with enough have their pairs built.
-    counted = passages.withColumn("words", _words(F.col("passage"))).where(F.size("words") > min(sizes) / slack)
-    paired = counted.select("doc_id", "passage", _pairs(F.col("words")).alias("pairs")) \
+    passages = promising(docs.select("doc_id", "text"), "text") \
+        .select("doc_id", F.explode(F.concat(F.split("text", "\n"), paragraphs)).alias("passage"))
+    paired = _once(promising(passages, "passage"), _pairs(_words(F.col("passage"))), "pairs") \
         .where(F.size("pairs").between(min(sizes) / slack, max(sizes) * slack))
     likeness = []
     for template, size in zip(templates, sizes):

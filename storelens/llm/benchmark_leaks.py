@@ -9,11 +9,12 @@ any stretch of the document.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import ahocorasick
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Items are matched in blocks of at most so many characters, so that any benchmark fits into a task.
@@ -153,12 +154,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_
 def drop_leaking_documents(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE) -> DataFrame:
     """The rows of ``docs`` in whose text no item is found, with all their columns."""
     for block in item_blocks(benchmark):
-        shared = docs.sparkSession.sparkContext.broadcast(block)
+        docs = docs.where(~_has_leak(docs.sparkSession.sparkContext.broadcast(block), error_rate)("text"))
+    return docs
 
-        @F.pandas_udf("boolean")
-        def leaks(texts: pd.Series, shared=shared) -> pd.Series:
-            matcher = ItemMatcher(shared.value, error_rate)
-            return pd.Series([any(True for _ in matcher(text)) for text in texts], dtype=bool)
 
-        docs = docs.where(~leaks("text"))
-    return docs
+def _has_leak(shared: Broadcast, error_rate: float) -> Callable[[str], Column]:
+    @F.pandas_udf("boolean")
+    def leaks(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        matcher = ItemMatcher(shared.value, error_rate)
+        for texts in batches:
+            yield pd.Series([any(True for _ in matcher(text)) for text in texts], dtype=bool)
+
+    return leaks

@@ -48,7 +48,8 @@ class WaveletMatrix:
 class FMIndex:
     """Finds patterns of up to ``depth`` numbers in ``text``.
 
-    Suffixes are sorted by their first ``depth`` numbers only, which is all
+    ``text`` must end with a 0, and patterns hold none: zeros end the sequences
+    that make up the text.  Suffixes are sorted by their first ``depth`` numbers only, which is all
     that patterns of that length need.
     """
 

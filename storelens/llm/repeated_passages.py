@@ -77,7 +77,7 @@ def _cut_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = []
         for row, doc_id, text, shared, common in batch[["row", "doc_id", "text", "shared", "common"]].itertuples(index=False):
             runs = text_runs(text)
-            anchors, symbols = window_anchors(runs).view(np.int64), (runs >> np.uint64(32)).astype(np.uint32)
+            anchors, symbols = window_anchors(runs).view(np.int64), np.maximum(runs >> np.uint64(32), 1).astype(np.uint32)
             edges = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1], [True]]))
             wanted, spread = np.isin(anchors[edges[:-1]], shared), np.isin(anchors[edges[:-1]], common)
             for start, end, apart in zip(edges[:-1][wanted], edges[1:][wanted], spread[wanted]):

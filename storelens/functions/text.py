@@ -37,8 +37,9 @@ def list_items(c, lower: bool = False) -> Column:
 
 
 def json_id_list(c) -> Column:
-    """A JSON array of ids; text that does not parse gives null."""
-    return F.from_json(_col(c), "array<string>")
+    """A JSON array of ids; text that does not parse gives null, also if only something after the array is wrong."""
+    inside = F.concat(F.lit('{"ids":'), _col(c), F.lit("}"))
+    return F.from_json(inside, "ids array<string>")["ids"]
 
 
 def json_score_list(c) -> Column:

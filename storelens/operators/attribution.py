@@ -6,6 +6,9 @@ order.  :func:`history_items` turns it into one row per list position.
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -214,6 +217,18 @@ def report_document(report: DataFrame) -> DataFrame:
     return report.select("run_id", "report_type", body.alias("data_blob"), "created_at")
 
 
+def _is_json(texts: pd.Series) -> pd.Series:
+    """Whether each text as a whole is JSON; not so for null."""
+    def valid(text) -> bool:
+        try:
+            json.loads(text, parse_constant=int)  # int() refuses NaN and Infinity
+            return True
+        except (TypeError, ValueError):
+            return False
+
+    return texts.map(valid).astype(bool)
+
+
 def latest_report(reports: DataFrame) -> DataFrame:
     """The newest report (ties to the greatest id), whether its body is JSON, and the report count.
 
@@ -226,7 +241,7 @@ def latest_report(reports: DataFrame) -> DataFrame:
     ).where(F.col("report_count") > 0)
     return newest.select(
         "r.report_id", "r.report_type", "r.created_at", "r.data_blob",
-        F.coalesce(F.try_parse_json("r.data_blob").isNotNull(), F.lit(False)).alias("is_valid_json"),
+        F.pandas_udf(_is_json, "boolean")("r.data_blob").alias("is_valid_json"),
         "report_count",
     )
 

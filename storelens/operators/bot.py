@@ -9,14 +9,20 @@ them on text similarity, probability, sentiment and price fit.
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.functions import dot, list_items, norm
+from storelens.functions import list_items
 from storelens.sources.sinks import checkpoint
 
 BUDGET_FACTOR = 1.5
 CANDIDATE_CAP = 100
+#: Shoppers, and offers, that are scored against each other in one step.
+BLOCK_ROWS = 20_000
 EMBED_BUCKETS = 64
 
 # Weights of the budget score.
@@ -130,41 +136,65 @@ def catalog_texts(products: DataFrame, offers: DataFrame, profiles: DataFrame) -
     return product_text.unionByName(offer_text).unionByName(pref_text)
 
 
-def _cosine(a: str, b: str) -> F.Column:
-    denominator = norm(a) * norm(b)
-    return F.when(denominator > 0, dot(a, b) / denominator).otherwise(F.lit(0.0))
+def _unit(vector: F.Column) -> F.Column:
+    """The vector at length one; a zero vector stays zero, so its cosine with anything is 0."""
+    length = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x))
+    return F.transform(vector, lambda x: F.when(length > 0, x / length).otherwise(F.lit(0.0)))
 
 
-def recommend_within_budget(profiles: DataFrame, offers: DataFrame, n: int = 3, encoder=None,
-                            factor: float = BUDGET_FACTOR, cap: int | None = CANDIDATE_CAP) -> DataFrame:
-    """Top ``n`` budget candidates per shopper by similarity, probability, sentiment and price fit.
+def _best_in_block(n: int, factor: float):
+    """Scores one block of shoppers against one block of offers; returns the best ``n`` per shopper."""
+    def best(shoppers: pd.DataFrame, offers: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        if len(shoppers) and len(offers):
+            offers = offers.sort_values("product_id", ignore_index=True)
+            vectors, price = np.stack(offers["ov"].to_list()), offers["price"].to_numpy()
+            fixed = PROBABILITY_WEIGHT * offers["probability"].to_numpy() + SENTIMENT_WEIGHT * offers["sentiment"].to_numpy()
+            for customer_id, budget, vector in zip(shoppers["customer_id"], shoppers["budget"], shoppers["pv"]):
+                score = SIMILARITY_WEIGHT * (vectors @ vector) + fixed + PRICE_FIT_WEIGHT * (1 - abs(price - budget) / budget)
+                usable = np.flatnonzero((price <= factor * budget) & ~np.isnan(score))
+                # Offers are in id order, which a stable sort keeps among equal scores.
+                for i in usable[np.argsort(-score[usable].round(9), kind="stable")[:n]]:
+                    found.append((customer_id, offers["product_id"][i], offers["subcategory"][i], price[i], score[i]))
+        return pd.DataFrame(found, columns=["customer_id", "product_id", "subcategory", "price", "score"])
+
+    return best
 
-    Each distinct preference text and offer text is embedded once and joined
-    back.  Candidates missing an input or with a zero budget are skipped.
+
+def recommend_within_budget(profiles: DataFrame, offers: DataFrame, n: int = 3, encoder=None,
+                            factor: float = BUDGET_FACTOR, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Top ``n`` offers per shopper by similarity, probability, sentiment and price fit.
+
+    Every offer in a preferred category that costs at most ``factor`` times
+    the budget is scored.  Shoppers and offers of a category meet in blocks,
+    each of which returns ``n`` offers per shopper, so shopper x offer pairs
+    never become rows.  Each distinct text is embedded once.  Shoppers without
+    a budget and offers that miss an input are skipped.
     """
-    candidates = budget_candidates(profiles, offers, factor, cap)
-    details = offers.select("product_id", "subcategory", "probability", "sentiment")
-    scored = candidates.join(details, "product_id", "inner").join(
-        profiles.select("customer_id", "budget", F.array_join("preferences", " ").alias("pref_text")),
-        "customer_id", "inner",
-    ).withColumn("offer_text", F.concat_ws(" ", "category", "subcategory"))
-    usable = checkpoint(scored.where(
-        F.col("subcategory").isNotNull() & F.col("probability").isNotNull() & F.col("sentiment").isNotNull()
-        & F.col("budget").isNotNull() & (F.col("budget") != 0)))
-    texts = usable.select(F.col("pref_text").alias("text")).unionByName(usable.select(F.col("offer_text").alias("text")))
-    vectors = embed_texts(texts, encoder)
-    pref_vec = vectors.select(F.col("text").alias("pref_text"), F.col("embedding").alias("pv"))
-    offer_vec = vectors.select(F.col("text").alias("offer_text"), F.col("embedding").alias("ov"))
-    with_vec = usable.join(pref_vec, "pref_text", "inner").join(offer_vec, "offer_text", "inner")
-    score = (
-        F.lit(SIMILARITY_WEIGHT) * _cosine("pv", "ov")
-        + F.lit(PROBABILITY_WEIGHT) * F.col("probability")
-        + F.lit(SENTIMENT_WEIGHT) * F.col("sentiment")
-        + F.lit(PRICE_FIT_WEIGHT) * (F.lit(1.0) - F.abs(F.col("price") - F.col("budget")) / F.col("budget"))
-    )
-    ranked = with_vec.withColumn("score", score).withColumn(
-        "rank", F.row_number().over(Window.partitionBy("customer_id").orderBy(
-            F.desc(F.round("score", 9)), F.asc("product_id"))))
+    shoppers = checkpoint(profiles.where("budget IS NOT NULL AND budget != 0").select(
+        "customer_id", "budget", "preferences", F.array_join("preferences", " ").alias("text")))
+    usable = checkpoint(offers.dropna(subset=["category", "subcategory", "price", "probability", "sentiment"]).select(
+        "product_id", "category", "subcategory", "price", "probability", "sentiment",
+        F.concat_ws(" ", "category", "subcategory").alias("text")))
+    vectors = checkpoint(embed_texts(shoppers.select("text").unionByName(usable.select("text")), encoder)
+                         .select("text", _unit(F.col("embedding")).alias("vector")))
+    shopper_blocks, offer_blocks = (math.ceil((df.count() or 1) / block_rows) for df in (shoppers, usable))
+
+    def dealt(df: DataFrame, key: str, own: str, blocks: int, other: str, others: int) -> DataFrame:
+        return df.join(vectors, "text").withColumn(own, F.pmod(F.xxhash64(key), F.lit(blocks))) \
+            .withColumn(other, F.explode(F.expr(f"sequence(0L, {others - 1}L)")))
+
+    wanted = dealt(shoppers, "customer_id", "shopper_block", shopper_blocks, "offer_block", offer_blocks) \
+        .select("customer_id", "budget", F.col("vector").alias("pv"), "shopper_block", "offer_block",
+                F.explode("preferences").alias("category"))
+    sold = dealt(usable, "product_id", "offer_block", offer_blocks, "shopper_block", shopper_blocks) \
+        .withColumnRenamed("vector", "ov").drop("text")
+    blocks = ["category", "shopper_block", "offer_block"]
+    scored = wanted.groupBy(*blocks).cogroup(sold.groupBy(*blocks)).applyInPandas(
+        _best_in_block(n, factor),
+        "customer_id string, product_id string, subcategory string, price double, score double")
+    ranked = scored.withColumn("rank", F.row_number().over(Window.partitionBy("customer_id").orderBy(
+        F.desc(F.round("score", 9)), F.asc("product_id"))))
     return ranked.where(F.col("rank") <= n).select(
         "customer_id", F.col("rank").cast("int").alias("rank"), "product_id", "subcategory", "price", "score")
 

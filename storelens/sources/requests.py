@@ -21,7 +21,10 @@ MIN_AGE, MAX_AGE = 1, 120
 def _json_object(body) -> tuple[F.Column, F.Column]:
     """(variant, is_object): the parsed body and whether it is a JSON object."""
     v = F.try_parse_json(body)
-    is_object = v.isNotNull() & F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    # The parser stops after the object; inside an array, anything that follows is an error or a second item.
+    alone = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    is_object = v.isNotNull() & F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)) \
+        & alone.isNotNull() & F.try_variant_get(alone, "$[1]", "variant").isNull()
     return v, is_object
 
 
@@ -44,7 +47,8 @@ def track_events(requests: DataFrame) -> DataFrame:
         strip_ws(_field(v, "event_type")).alias("_t"),
         _field(v, "category").alias("_cat"),
         _field(v, "dwell_time", "double").alias("_dwell"),
-        F.try_to_timestamp(_field(v, "timestamp")).alias("_ts"),
+        # A time without a date would be taken as today's.
+        F.when(_field(v, "timestamp").rlike(r"^\s*\d{4}-\d{1,2}-\d{1,2}"), F.try_to_timestamp(_field(v, "timestamp"))).alias("_ts"),
     )
     missing = (F.coalesce(F.col("_c"), F.lit("")) == "") | (F.coalesce(F.col("_p"), F.lit("")) == "") \
         | (F.coalesce(F.col("_t"), F.lit("")) == "")

@@ -46,8 +46,8 @@ def write_batch(df: DataFrame, path: str, batch_id: int, day_column: str | None
     columns = [day_column, BATCH_COLUMN] if day_column else [BATCH_COLUMN]
     out = df.withColumn(BATCH_COLUMN, F.lit(batch_id))
     if day_column:
-        # One writer per date keeps it to a file per (date, batch).
-        out = out.repartition(day_column)
+        # Few files per date, but a date with many rows is split over several writers.
+        out = out.hint("rebalance", day_column)
     out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path)
 
 
@@ -89,7 +89,9 @@ def read_store(spark: SparkSession, path: str) -> DataFrame | None:
 
 def event_key() -> F.Column:
     """Content key of an event row: equal for rows equal in all columns but ``ingested_at``."""
-    return F.sha2(F.to_json(F.struct(*CONTENT_COLUMNS), {"ignoreNullFields": "false"}), 256)
+    # As JSON, a time would lose its microseconds.
+    content = [F.unix_micros(c).alias(c) if c == "event_ts" else F.col(c) for c in CONTENT_COLUMNS]
+    return F.sha2(F.to_json(F.struct(*content), {"ignoreNullFields": "false"}), 256)
 
 
 def first_seen(batch: DataFrame, store: str, batch_id: int) -> DataFrame:
@@ -108,8 +110,8 @@ def first_seen(batch: DataFrame, store: str, batch_id: int) -> DataFrame:
         .withColumn("event_key", event_key()).withColumn("event_week", F.trunc(F.to_date("event_ts"), "week"))
     weeks = [r[0] for r in batch.select(F.trunc(F.to_date("event_ts"), "week")).distinct().collect()]
     earlier = earlier_on_days(spark, store, batch_id, "event_week", weeks)
-    fresh = grouped if earlier is None else grouped.join(
-        earlier.select("event_week", "event_key"), ["event_week", "event_key"], "left_anti")
+    # The key covers the event time, also a missing one, so it needs no comparison of weeks.
+    fresh = grouped if earlier is None else grouped.join(earlier.select("event_key"), "event_key", "left_anti")
     write_batch(fresh, store, batch_id, "event_week")
     stored = read_store(spark, store)
     if stored is None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storelens.functions import list_items
 from storelens.operators import interests as ints
 from storelens.sources.requests import register_visitors, track_events
 from storelens.streaming.incremental import read_store, run_stream, stream_table, write_batch
@@ -41,7 +42,7 @@ def event_tracking_ingest(spark: SparkSession, source: str, root: str,
 def visitor_lists(visitors: DataFrame) -> DataFrame:
     """Accepted sign-ups with their interests lower-cased: ``request_id, interests``."""
     return visitors.where(F.col("status") == "accepted").select(
-        "request_id", F.transform("interests", lambda x: F.lower(x)).alias("interests"))
+        "request_id", list_items(F.array_join("interests", ","), lower=True).alias("interests"))
 
 
 def recommend_visitors(visitors: DataFrame, products: DataFrame, taxonomy: DataFrame, n: int = 5) -> DataFrame:

@@ -18,6 +18,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storelens.session import new_location
+from storelens.sources.sinks import write_table
+
 #: Character classes by UTF-8 byte; whatever is in none of them belongs to "other".
 CLASSES = {
     "space": b" \t\n\r\x0b\f",
@@ -135,7 +138,8 @@ def count_languages(docs: DataFrame, held_words: int = 500_000) -> DataFrame:
         yield rows(classes, words)
 
     texts = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
-    return texts.mapInPandas(count, COUNTS).groupBy("lang", "kind", "key").agg(F.sum("n").alias("n"))
+    counts = texts.mapInPandas(count, COUNTS).groupBy("lang", "kind", "key").agg(F.sum("n").alias("n"))
+    return write_table(counts, new_location(docs.sparkSession, "language_counts"))  # read several times
 
 
 def language_references(counts: DataFrame, min_share: float = 0.001, min_word_share: float = 0.005) -> dict[str, Reference]:

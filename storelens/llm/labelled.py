@@ -30,7 +30,9 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, held_out: Co
         for value in (0, 1)])
     texts = docs.select("doc_id", "text").where(F.length("text").between(1, max_chars)) \
         .join(F.broadcast(drawn), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"), F.min("label").alias("label"))
-    return sorted((row["text"], row["label"]) for row in texts.collect())
+    # In an order that has nothing to do with the texts, since fits split the rows by their place.
+    rows = texts.orderBy(F.xxhash64("doc_id", F.lit("order")), "doc_id").collect()
+    return [(row["text"], row["label"]) for row in rows]
 
 
 def label_shares(labels: DataFrame, label: str, held_out: Column) -> tuple[float, float]:

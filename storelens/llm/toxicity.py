@@ -3,11 +3,14 @@
 Each text is a set of hashed character n-grams.  The log ratio between an
 n-gram's frequency in toxic and in other texts scales its feature, and a
 logistic regression learns the weights on top of that, so the n-grams of
-insults count and ordinary ones hardly do, in long texts too.
+insults count and ordinary ones hardly do.  Features shrink with the root of
+the number of n-grams, or long harmless texts would gather chance hits until
+they look toxic.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,9 +18,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-NGRAM_SIZES = (3, 4, 5)
-BUCKET_BITS = 18
-FEATURE_SCALE = 1 / 30
+NGRAM_SIZES = (4, 6, 8)
+BUCKET_BITS = 20
+_BETWEEN_WORDS = re.compile(r"[\W_]+")
 
 
 @dataclass(frozen=True)
@@ -29,26 +32,38 @@ class ToxicityModel:
 
 
 def ngram_buckets(text: str) -> np.ndarray:
-    """Distinct buckets of the text's lower-cased character n-grams, in order."""
-    codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-    seen = np.zeros(1 << BUCKET_BITS, dtype=bool)
+    """Distinct buckets of the text's lower-cased character n-grams, in order.
+
+    One space stands for all that lies between two words.
+    """
+    plain = _BETWEEN_WORDS.sub(" ", f" {text.lower()} ")
+    codes = np.frombuffer(plain.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+    found = []
     mixed = codes * np.uint32(0x9E3779B1)
     rolled = mixed
     for size in range(2, min(max(NGRAM_SIZES), len(codes)) + 1):
         rolled = (rolled[:-1] * np.uint32(0x85EBCA6B)) ^ mixed[size - 1:]
         if size in NGRAM_SIZES:
             spread = (rolled ^ (rolled >> np.uint32(15))) * np.uint32(0xC2B2AE35)
-            seen[spread >> np.uint32(32 - BUCKET_BITS)] = True
-    return np.flatnonzero(seen)
+            found.append(spread >> np.uint32(32 - BUCKET_BITS))
+    if not found:
+        return np.zeros(0, dtype=np.uint32)
+    buckets = np.sort(np.concatenate(found))
+    return buckets[np.append(True, buckets[1:] != buckets[:-1])]
+
+
+def feature_size(ngrams: int) -> float:
+    """How much each n-gram of a text with that many distinct ones counts."""
+    return 4 / max(ngrams, 100) ** 0.5
 
 
-def fit_toxicity(rows: list[tuple[str, int]], steps: int = 80, penalty: float = 1e-5,
-                 smoothing: float = 1.0, min_texts: int = 5, min_ratio: float = 1.0) -> ToxicityModel:
+def fit_toxicity(rows: list[tuple[str, int]], steps: int = 200, penalty: float = 1e-5,
+                 smoothing: float = 1.0, min_deviations: float = 4.0) -> ToxicityModel:
     """Learn from (text, label) rows.
 
-    N-grams in fewer than ``min_texts`` texts, or with a log ratio closer to
-    zero than ``min_ratio``, say too little and are left out.  Without rows of
-    both classes every score is the base rate.
+    N-grams whose shares of toxic and of other texts differ by less than
+    ``min_deviations`` standard deviations may do so by chance and are left
+    out.  Without rows of both classes every score is the base rate.
     """
     labels = np.array([label for _, label in rows], dtype=np.float64)
     toxic_rows, other_rows = labels.sum(), (1 - labels).sum()
@@ -58,14 +73,17 @@ def fit_toxicity(rows: list[tuple[str, int]], steps: int = 80, penalty: float =
     found = [ngram_buckets(text) for text, _ in rows]
     column = np.concatenate(found)
     row = np.repeat(np.arange(len(rows)), [len(f) for f in found])
+    texts = np.bincount(column, minlength=buckets)
     toxic = np.bincount(column, weights=labels[row], minlength=buckets)
-    other = np.bincount(column, minlength=buckets) - toxic
+    other = texts - toxic
     ratio = np.log((toxic + smoothing) / (toxic_rows + 2 * smoothing)) \
         - np.log((other + smoothing) / (other_rows + 2 * smoothing))
-    ratio[(toxic + other < min(min_texts, len(rows) / 2)) | (abs(ratio) < min_ratio)] = 0
+    share = texts / len(rows)
+    deviation = np.sqrt(share * (1 - share) * (1 / toxic_rows + 1 / other_rows))
+    ratio[abs(toxic / toxic_rows - other / other_rows) < min_deviations * deviation] = 0
     used = ratio[column] != 0
     column, row = column[used], row[used]
-    value = ratio[column] * FEATURE_SCALE
+    value = ratio[column] * np.array([feature_size(len(f)) for f in found])[row]
     # Gradient descent with one adaptive step size per bucket (Adam); both classes weigh the same.
     class_weight = np.where(labels == 1, 0.5 / toxic_rows, 0.5 / other_rows)
     weights = np.zeros(buckets + 1)
@@ -77,12 +95,13 @@ def fit_toxicity(rows: list[tuple[str, int]], steps: int = 80, penalty: float =
                           + penalty * weights[:-1], error.sum())
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope ** 2
         weights -= 0.05 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
-    return ToxicityModel(weights[:-1] * ratio * FEATURE_SCALE, float(weights[-1]))
+    return ToxicityModel(weights[:-1] * ratio, float(weights[-1]))
 
 
 def toxicity_score(text: str | None, model: ToxicityModel) -> float:
     """Probability that the text is toxic; a missing text counts as an empty one."""
-    margin = model.weights[ngram_buckets(text or "")].sum() + model.intercept
+    found = ngram_buckets(text or "")
+    margin = model.weights[found].sum() * feature_size(len(found)) + model.intercept
     return float(1 / (1 + np.exp(-np.clip(margin, -500, 500))))
 
 

@@ -50,8 +50,7 @@ def test_divergence_rules_on_no_rows(odd_docs):
 
 
 @pytest.mark.parametrize("label, folds, fold, job", [
-    pytest.param("toxic", 5, 0, queries.toxicity_scores, marks=pytest.mark.xfail(
-        reason="a few hundred toxic examples find only about two thirds of the held-out ones")),
+    ("toxic", 5, 0, queries.toxicity_scores),
     ("quality", 3, 1, queries.quality_scores),
 ])
 def test_held_out_accuracy(spark, sf_large, label, folds, fold, job):

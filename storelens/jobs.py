@@ -4,7 +4,8 @@ Each job takes a Spark session and the folder that holds the shop tables
 (``customer_sessions.parquet``, ``event_logs.parquet`` and so on), runs the
 operators and returns a DataFrame.  Jobs that must persist something write it
 under :func:`storelens.session.storage_root` and return what they wrote, read
-back from storage.
+back from storage.  Loaders and streams take a ``store`` folder: a later call
+with the same one adds what is new and resumes where the last one stopped.
 """
 
 from __future__ import annotations
@@ -101,19 +102,24 @@ def segment_tiers(spark: SparkSession, base_dir: str) -> DataFrame:
     return seg.segment_tiers(_rfm_scores(ShopTables(spark, base_dir)))
 
 
-def segment_kmeans(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Named segments from one-dimensional k-means on the RFM score."""
+def _renewed_segments(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """A k-means run over all customers, and the segment snapshot after it."""
     t = ShopTables(spark, base_dir)
     scores = sinks.materialize(_rfm_scores(t), new_location(spark, "rfm_scores"))
-    return seg.segment_kmeans(scores)
+    clusters = sinks.materialize(seg.segment_kmeans(scores), new_location(spark, "clusters"))
+    columns = ["customer_id", "segment_tag", "score"]
+    return clusters, sinks.replace_snapshot(clusters.select(*columns), t.customer_segments.select(*columns),
+                                            new_location(spark, "segments"))
+
+
+def segment_kmeans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Named segments from one-dimensional k-means on the RFM score; they replace the stored snapshot."""
+    return _renewed_segments(spark, base_dir)[0]
 
 
 def store_segment_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replace the stored segments with a fresh k-means run unless it is empty."""
-    t = ShopTables(spark, base_dir)
-    fresh = segment_kmeans(spark, base_dir).select("customer_id", "segment_tag", "score")
-    return sinks.replace_snapshot(fresh, t.customer_segments.select("customer_id", "segment_tag", "score"),
-                                  new_location(spark, "segments"))
+    return _renewed_segments(spark, base_dir)[1]
 
 
 def segment_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -209,13 +215,13 @@ def attribute_events(spark: SparkSession, base_dir: str) -> DataFrame:
 def recommendation_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Click, cart and purchase rates among recommended customers."""
     t = ShopTables(spark, base_dir)
-    return att.recommendation_funnel(att.attribute_events(t.recommendation_results, _events(t)))
+    return att.recommendation_funnel(t.recommendation_results, ev.typed_events(t.event_logs))
 
 
 def segment_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     """The recommendation funnel per stored segment."""
     t = ShopTables(spark, base_dir)
-    return att.segment_funnel(att.attribute_events(t.recommendation_results, _events(t)), t.customer_segments)
+    return att.segment_funnel(t.recommendation_results, ev.typed_events(t.event_logs), t.customer_segments)
 
 
 def best_products(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -232,7 +238,7 @@ def segment_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _metrics_snapshot(t: ShopTables, run_id: str, as_of) -> DataFrame:
     events = _events(t)
-    funnel = att.recommendation_funnel(att.attribute_events(t.recommendation_results, events))
+    funnel = att.recommendation_funnel(t.recommendation_results, ev.typed_events(t.event_logs))
     aov = rep.average_order_value(seg.rfm_metrics(events, t.product_catalog, as_of))
     activity = rep.segment_activity(t.customer_segments, events, t.product_catalog)
     return att.metrics_snapshot(funnel, aov, activity, run_id, as_of)
@@ -458,16 +464,15 @@ def resolve_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     return req.resolve_customers(t.web_requests, t.customer_sessions)
 
 
-def register_visitors(spark: SparkSession, base_dir: str) -> DataFrame:
+def register_visitors(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     """Visitor sign-ups as new customers or rejects; accepted ones are appended to a customer table."""
-    visitors = req.register_visitors(ShopTables(spark, base_dir).web_requests)
-    root = new_location(spark, "register_visitors")
-    stored = sinks.write_table(visitors, f"{root}/requests")
-    sinks.write_table(stored.where(F.col("status") == "accepted").drop("status", "reject_reason", "request_id"),
-                      f"{root}/customers")
-    sinks.write_table(stored.where(F.col("status") == "rejected").select("request_id", "reject_reason"),
-                      f"{root}/rejects")
-    return stored
+    visitors = sinks.materialize(req.register_visitors(ShopTables(spark, base_dir).web_requests),
+                                 new_location(spark, "visitor_requests"))
+    root = store or new_location(spark, "register_visitors")
+    accepted, rejected = visitors.where(F.col("status") == "accepted"), visitors.where(F.col("status") == "rejected")
+    sinks.append_new(accepted.drop("status", "reject_reason", "request_id"), f"{root}/customers", ["customer_id"])
+    sinks.append_new(rejected.select("request_id", "reject_reason"), f"{root}/rejects", ["request_id"])
+    return visitors
 
 
 def log_impressions(spark: SparkSession, base_dir: str, run_id: str = DEFAULT_RUN_ID,
@@ -483,29 +488,29 @@ def log_impressions(spark: SparkSession, base_dir: str, run_id: str = DEFAULT_RU
 
 # -------------------------------------------------------------- csv uploads
 
-def load_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+def load_customers(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     """Typed customer rows from uploaded customer files; malformed lines are set aside."""
     parsed = sinks.materialize(csv.load_customers(ShopTables(spark, base_dir).csv_uploads),
                                new_location(spark, "customer_upload_lines"))
-    root = new_location(spark, "load_customers")
-    sinks.write_table(parsed.where(F.col("status") == "rejected").select("upload_id", "line_no", "line",
-                                                                         "reject_reason"), f"{root}/rejects")
+    root = store or new_location(spark, "load_customers")
+    rejected = parsed.where(F.col("status") == "rejected").select("upload_id", "line_no", "line", "reject_reason")
+    sinks.append_new(rejected, f"{root}/rejects", ["upload_id", "line_no"])
     accepted = parsed.where(F.col("status") == "accepted").select(
         "upload_id", "line_no", "customer_id", "age", "gender", "location", "registration_date")
-    return sinks.write_table(accepted, f"{root}/customers")
+    return sinks.append_new(accepted, f"{root}/customers", ["upload_id", "line_no"])
 
 
-def load_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+def load_interactions(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     """Interaction rows from uploaded event files; lines with a wrong field count are set aside."""
     parsed = sinks.materialize(csv.load_interactions(ShopTables(spark, base_dir).csv_uploads),
                                new_location(spark, "event_upload_lines"))
-    root = new_location(spark, "load_interactions")
-    sinks.write_table(parsed.where(F.col("status") == "rejected").select("upload_id", "line_no", "line",
-                                                                         "reject_reason"), f"{root}/rejects")
+    root = store or new_location(spark, "load_interactions")
+    rejected = parsed.where(F.col("status") == "rejected").select("upload_id", "line_no", "line", "reject_reason")
+    sinks.append_new(rejected, f"{root}/rejects", ["upload_id", "line_no"])
     accepted = parsed.where(F.col("status") == "accepted").select(
         "upload_id", "line_no", "interaction_id", "session_id", "customer_id", "product_id", "category",
         "dwell_time", "event_type", "event_ts")
-    return sinks.write_table(accepted, f"{root}/interactions")
+    return sinks.append_new(accepted, f"{root}/interactions", ["upload_id", "line_no"])
 
 
 def load_products(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -542,41 +547,41 @@ def csv_upload_import(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streaming
 
-def event_tracking_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+def event_tracking_ingest(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     """Stream tracked-event requests into the interaction table, restartably."""
     t = ShopTables(spark, base_dir)
-    return st_req.event_tracking_ingest(spark, t.path("web_requests"), new_location(spark, "event_tracking"))
+    return st_req.event_tracking_ingest(spark, t.path("web_requests"), store or new_location(spark, "event_tracking"))
 
 
-def incremental_event_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+def incremental_event_merge(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     """Stream the log into a de-duplicated event table, restartably."""
     t = ShopTables(spark, base_dir)
-    return st_ev.incremental_event_merge(spark, t.path("event_logs"), new_location(spark, "event_merge"))
+    return st_ev.incremental_event_merge(spark, t.path("event_logs"), store or new_location(spark, "event_merge"))
 
 
-def hourly_event_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def hourly_event_counts_stream(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     """Hourly event counts by type from the streamed log, with a one-hour lateness allowance."""
     t = ShopTables(spark, base_dir)
-    return st_ev.hourly_event_counts(spark, t.path("event_logs"), new_location(spark, "hourly_counts"))
+    return st_ev.hourly_event_counts(spark, t.path("event_logs"), store or new_location(spark, "hourly_counts"))
 
 
-def daily_funnel_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def daily_funnel_stream(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     """Daily distinct customers per funnel stage from the streamed log."""
     t = ShopTables(spark, base_dir)
-    return st_ev.daily_funnel(spark, t.path("event_logs"), new_location(spark, "daily_funnel"))
+    return st_ev.daily_funnel(spark, t.path("event_logs"), store or new_location(spark, "daily_funnel"))
 
 
-def session_summary_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def session_summary_stream(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     """Event-time sessions with a 30-minute gap from the streamed log."""
     t = ShopTables(spark, base_dir)
-    return st_ev.session_summary(spark, t.path("event_logs"), new_location(spark, "sessions"))
+    return st_ev.session_summary(spark, t.path("event_logs"), store or new_location(spark, "sessions"))
 
 
-def visitor_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+def visitor_recommendations(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     """Interest-based top five for each accepted visitor sign-up, batch by batch."""
     t = ShopTables(spark, base_dir)
     return st_req.visitor_recommendations(spark, t.path("web_requests"), t.product_catalog, t.taxonomy_keywords,
-                                          new_location(spark, "visitor_recommendations"))
+                                          store or new_location(spark, "visitor_recommendations"))
 
 
 # --------------------------------------------------------------------- runs
@@ -619,3 +624,9 @@ def cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     """Registration-month cohorts and the share of each active in every later month."""
     t = ShopTables(spark, base_dir)
     return rep.cohort_retention(t.customer_sessions, t.event_logs)
+
+
+def repeat_purchase_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days between a customer's purchases in each category, median and last."""
+    t = ShopTables(spark, base_dir)
+    return rep.repeat_purchase_intervals(ev.typed_events(t.event_logs), t.product_catalog)

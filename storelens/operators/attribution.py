@@ -47,13 +47,24 @@ def attribute_events(history: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def _stage_flags(attributed: DataFrame, *keys: str) -> DataFrame:
-    """One row per customer: whether an attributed click, cart add or purchase exists."""
-    return attributed.groupBy(*keys, "customer_id").agg(
-        F.max(F.col("event_type") == "click").alias("clicked"),
-        F.max(F.col("event_type") == "add_to_cart").alias("carted"),
-        F.max(F.col("event_type") == "purchase").alias("purchased"),
-    )
+STAGES = {"clicked": "click", "carted": "add_to_cart", "purchased": "purchase"}
+
+
+def recommended_customers(history: DataFrame, events: DataFrame) -> DataFrame:
+    """One row per recommended customer: whether a click, cart add or purchase followed.
+
+    An event follows some list with the product exactly if the latest such
+    event is after the earliest such list, so both sides shrink to one row per
+    customer and product before they meet.  Repeated events change nothing.
+    """
+    first_shown = history_items(history).where(F.col("customer_id").isNotNull()) \
+        .groupBy("customer_id", "product_id").agg(F.min("created_at").alias("shown"))
+    latest = events.where(F.col("event_type").isin(*STAGES.values()) & F.col("customer_id").isNotNull()
+                          & F.col("product_id").isNotNull()) \
+        .groupBy("customer_id", "product_id").agg(
+            *[F.max(F.when(F.col("event_type") == kind, F.col("event_ts"))).alias(stage) for stage, kind in STAGES.items()])
+    return first_shown.join(latest, ["customer_id", "product_id"], "left").groupBy("customer_id").agg(
+        *[F.max(F.col(stage) > F.col("shown")).alias(stage) for stage in STAGES])
 
 
 def _rate(num: str, den: str) -> F.Column:
@@ -76,14 +87,14 @@ def _funnel(flags: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def recommendation_funnel(attributed: DataFrame) -> DataFrame:
+def recommendation_funnel(history: DataFrame, events: DataFrame) -> DataFrame:
     """Click, cart and purchase rates among recommended customers; stages are not nested."""
-    return _funnel(_stage_flags(attributed))
+    return _funnel(recommended_customers(history, events))
 
 
-def segment_funnel(attributed: DataFrame, segments: DataFrame) -> DataFrame:
+def segment_funnel(history: DataFrame, events: DataFrame, segments: DataFrame) -> DataFrame:
     """The recommendation funnel within each stored segment."""
-    flags = _stage_flags(attributed).join(customer_segment(segments), "customer_id", "inner")
+    flags = recommended_customers(history, events).join(customer_segment(segments), "customer_id", "inner")
     return _funnel(flags, "segment_tag")
 
 

@@ -34,6 +34,11 @@ def dedupe_event_log(raw: DataFrame) -> DataFrame:
     )
 
 
+def typed_events(raw: DataFrame) -> DataFrame:
+    """Log rows with the type normalised, repeats included: enough where only existence or extremes count."""
+    return raw.withColumn("event_type", event_type_norm("event_type"))
+
+
 def shop_events(raw: DataFrame, with_arrival: bool = False) -> DataFrame:
     """Counted events: de-duplicated content with the type normalised.
 

@@ -241,3 +241,19 @@ def cohort_retention(customers: DataFrame, events: DataFrame) -> DataFrame:
     return counts.join(sizes, "cohort_month", "inner").select(
         "cohort_month", "activity_month", "months_since", "cohort_size", "active_customers",
         (F.col("active_customers") / F.col("cohort_size")).alias("retention"))
+
+
+def repeat_purchase_intervals(events: DataFrame, products: DataFrame) -> DataFrame:
+    """Days between a customer's purchase days in a catalog category: the median and the last.
+
+    Purchases are reduced to distinct days first, so repeated log rows do not
+    count and a busy account adds at most one row per day and category.
+    """
+    days = events.where(_is("purchase") & F.col("customer_id").isNotNull() & F.col("event_ts").isNotNull()) \
+        .join(products.select("product_id", F.col("category").alias("_category")), "product_id", "inner") \
+        .select("customer_id", F.col("_category").alias("category"), F.to_date("event_ts").alias("day")).distinct()
+    before = F.lag("day").over(Window.partitionBy("customer_id", "category").orderBy("day"))
+    return days.withColumn("gap", F.datediff("day", before)).groupBy("customer_id", "category").agg(
+        F.count(F.lit(1)).alias("purchase_days"), F.max("day").alias("last_purchase"),
+        F.max_by("gap", "day").alias("last_interval"), F.median("gap").alias("median_interval"),
+    ).where(F.col("purchase_days") > 1)

@@ -7,6 +7,8 @@ lineages never build up.  The returned DataFrame is a small step summary.
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +40,36 @@ def _stored_history_format(rows: DataFrame) -> DataFrame:
         F.to_json("confidence_scores").alias("confidence_scores"), "created_at")
 
 
+def with_uploads(table: DataFrame, uploaded: DataFrame, key: str, replace: bool) -> DataFrame:
+    """``table`` with the uploaded rows added, one per key; known keys are replaced or kept.
+
+    Of several uploaded rows with one key, the newest upload's last line counts.
+    Columns that the upload lacks are null.
+    """
+    columns = [F.col(f.name).cast(f.dataType) if f.name in uploaded.columns else F.lit(None).cast(f.dataType).alias(f.name)
+               for f in table.schema]
+    newest = uploaded.groupBy(key).agg(F.max_by(F.struct(*[c for c in uploaded.columns if c != key]),
+                                                F.struct("uploaded_at", "upload_id", "line_no")).alias("_row"))
+    rows = newest.select(key, "_row.*").select(*columns)
+    if replace:
+        return table.join(rows.select(key), key, "left_anti").select(*table.columns).unionByName(rows)
+    return table.unionByName(rows.join(table.select(key), key, "left_anti").select(*table.columns))
+
+
+def complete_vectors(products: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The stored vectors, and for products without one the mean vector of their category.
+
+    The mean keeps new products in the space of the stored vectors, whatever
+    encoder made those.  Products of a category without any vector get none.
+    """
+    known = vectors.where(F.col("embedding").isNotNull()).select("product_id", "embedding")
+    means = products.join(known, "product_id").groupBy("category").agg(
+        Summarizer.mean(array_to_vector("embedding")).alias("_mean"))
+    missing = products.join(known, "product_id", "left_anti").select("product_id", "category") \
+        .join(means, "category").select("product_id", vector_to_array("_mean").alias("embedding"))
+    return known.unionByName(missing)
+
+
 def nightly_batch_run(spark: SparkSession, base_dir: str, run_id: str, as_of=seg.DEFAULT_AS_OF) -> DataFrame:
     """Load uploads, clean events, segment, store vectors, recommend, measure and report.
 
@@ -49,20 +81,24 @@ def nightly_batch_run(spark: SparkSession, base_dir: str, run_id: str, as_of=seg
     root = new_location(spark, f"nightly/{run_id}")
     steps = []
 
-    uploaded = csv.load_customers(t.csv_uploads)
-    new_customers = sinks.write_table(uploaded.where(F.col("status") == "accepted").select(
-        "customer_id", "age", "gender", "location", "registration_date"), f"{root}/uploaded_customers")
-    steps.append(("load_customers", f"{root}/uploaded_customers", new_customers))
+    upload_times = t.csv_uploads.groupBy("upload_id").agg(F.max("uploaded_at").alias("uploaded_at"))
+    uploaded = csv.load_customers(t.csv_uploads).where(F.col("status") == "accepted").select(
+        "upload_id", "line_no", "customer_id", "age", "gender", "location", "registration_date").join(upload_times, "upload_id")
+    customers = sinks.write_table(with_uploads(t.customer_sessions, uploaded, "customer_id", replace=False),
+                                  f"{root}/customers")
+    steps.append(("load_customers", f"{root}/customers", customers))
+    offered = csv.load_products(t.csv_uploads).where(F.col("status") == "accepted")
+    products = sinks.write_table(with_uploads(t.product_catalog, offered, "product_id", replace=True), f"{root}/products")
+    steps.append(("load_products", f"{root}/products", products))
     uploaded_events = csv.load_interactions(t.csv_uploads).where(F.col("status") == "accepted")
-    upload_rows = uploaded_events.join(t.csv_uploads.select("upload_id", "uploaded_at").distinct(), "upload_id")
+    upload_rows = uploaded_events.join(upload_times, "upload_id")
     upload_rows = upload_rows.select(*[F.col("uploaded_at").alias(c) if c == "ingested_at" else
                                        (F.col(c) if c in uploaded_events.columns else F.lit(None).alias(c))
                                        for c in EVENT_COLUMNS])
     upload_rows = upload_rows.select(*[F.col(c).cast(t.event_logs.schema[c].dataType) for c in EVENT_COLUMNS])
-    products = t.product_catalog
 
     log = t.event_logs.select(*EVENT_COLUMNS).unionByName(upload_rows)
-    marked = sinks.write_table(ev.clean_event_log(ev.dedupe_event_log(log), t.customer_sessions, products),
+    marked = sinks.write_table(ev.clean_event_log(ev.dedupe_event_log(log), customers, products),
                                f"{root}/events_marked")
     clean = marked.where(F.col("status") == "valid").select(*EVENT_COLUMNS)
     steps.append(("clean_events", f"{root}/events_marked", clean))
@@ -74,11 +110,11 @@ def nightly_batch_run(spark: SparkSession, base_dir: str, run_id: str, as_of=seg
                                       f"{root}/segments")
     steps.append(("segments", f"{root}/segments", segments))
 
-    vectors = sinks.replace_snapshot(t.product_embeddings, t.product_embeddings, f"{root}/vectors")
+    vectors = sinks.write_table(complete_vectors(products, t.product_embeddings), f"{root}/vectors")
     steps.append(("vectors", f"{root}/vectors", vectors))
 
-    recs = hist.recommend_from_history(t.customer_sessions, events, products, vectors, segments)
-    rows = hist.history_rows(t.customer_sessions, recs, run_id, seg.as_timestamp(as_of))
+    recs = hist.recommend_from_history(customers, events, products, vectors, segments)
+    rows = hist.history_rows(customers, recs, run_id, seg.as_timestamp(as_of))
     history_store = f"{root}/recommendation_history"
     stored = sinks.append_partition(rows, history_store, "run_id").where(F.col("run_id") == run_id)
     steps.append(("recommend", history_store, stored))
@@ -86,7 +122,7 @@ def nightly_batch_run(spark: SparkSession, base_dir: str, run_id: str, as_of=seg
     history = t.recommendation_results.select("result_id", "customer_id", "recommendations",
                                               "confidence_scores", "created_at") \
         .unionByName(_stored_history_format(stored))
-    funnel = att.recommendation_funnel(att.attribute_events(history, events))
+    funnel = att.recommendation_funnel(history, events)
     aov = rep.average_order_value(seg.rfm_metrics(events, products, as_of))
     activity = rep.segment_activity(segments, events, products)
     metrics = sinks.append_partition(att.metrics_document(att.metrics_snapshot(funnel, aov, activity, run_id, as_of)),

@@ -8,7 +8,7 @@ executor short.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
@@ -37,6 +37,30 @@ def append_partition(df: DataFrame, path: str, partition_col: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def read_store(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None when nothing has been written there yet."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jvm_path):
+        return None
+    try:
+        return spark.read.parquet(path)
+    except Exception as err:  # an empty folder has no schema to infer
+        if "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
+
+
+def append_new(df: DataFrame, path: str, keys: list[str]) -> DataFrame:
+    """Append the rows whose ``keys`` the table at ``path`` lacks and return the whole table.
+
+    Loading the same input again therefore adds nothing.
+    """
+    stored = read_store(df.sparkSession, path)
+    fresh = df if stored is None else df.join(stored.select(*keys), keys, "left_anti").select(*df.columns)
+    return write_table(fresh, path, mode="append")
+
+
 def replace_snapshot(fresh: DataFrame, current: DataFrame, path: str) -> DataFrame:
     """Store ``fresh`` as the new snapshot unless it is empty.
 

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storelens.functions import event_type_norm
+from storelens.sources.sinks import read_store
 from storelens.streaming.incremental import (
-    BATCH_COLUMN, earlier_on_days, first_seen, read_store, run_stream, stream_table, write_batch,
+    BATCH_COLUMN, earlier_on_days, first_seen, run_stream, stream_table, write_batch,
 )
 from storelens.tables import EVENT_COLUMNS, EVENT_SCHEMA
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.operators.events import CONTENT_COLUMNS
+from storelens.sources.sinks import read_store
 
 BATCH_COLUMN = "batch_id"
 
@@ -73,20 +74,6 @@ def committed(spark: SparkSession, path: str, batch_id: int | None = None) -> Da
     return stored
 
 
-def read_store(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path``, or None when no batch has written data there yet."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
-        return None
-    try:
-        return spark.read.parquet(path)
-    except Exception as err:  # an empty folder has no schema to infer
-        if "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-
-
 def event_key() -> F.Column:
     """Content key of an event row: equal for rows equal in all columns but ``ingested_at``."""
     # As JSON, a time would lose its microseconds.

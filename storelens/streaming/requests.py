@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from storelens.functions import list_items
 from storelens.operators import interests as ints
 from storelens.sources.requests import register_visitors, track_events
-from storelens.streaming.incremental import read_store, run_stream, stream_table, write_batch
+from storelens.sources.sinks import read_store
+from storelens.streaming.incremental import run_stream, stream_table, write_batch
 from storelens.tables import WEB_REQUEST_SCHEMA
 
 INTERACTION_COLUMNS = ("interaction_id", "customer_id", "product_id", "event_type", "event_ts",

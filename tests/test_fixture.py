@@ -150,14 +150,14 @@ def test_attribution_and_funnel(spark, shop):
     attributed = att.attribute_events(shop["history"], shop["events"])
     got = rows(attributed, "customer_id", "product_id", "interaction_id")
     assert got == [("c1", "p2", "e3"), ("c1", "p3", None), ("c2", "p3", None)]
-    funnel = att.recommendation_funnel(attributed).first()
+    funnel = att.recommendation_funnel(shop["history"], shop["events"]).first()
     assert (funnel["ctr"], funnel["cart_rate"], funnel["conversion_rate"]) == (0.0, 0.0, 0.0)
     extra = spark.createDataFrame([
         ("e6", "c1", "p2", "click", day(8), 1.0, None, None, day(8)),
         ("e7", "c1", "p2", "add_to_cart", day(8), 1.0, None, None, day(8)),
     ], shop["raw"].schema)
     more = ev.shop_events(shop["raw"].unionByName(extra))
-    funnel = att.recommendation_funnel(att.attribute_events(shop["history"], more)).first()
+    funnel = att.recommendation_funnel(shop["history"], more).first()
     assert (funnel["ctr"], funnel["cart_rate"], funnel["conversion_rate"]) == (0.5, 1.0, 1.0)
 
 

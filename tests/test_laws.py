@@ -169,10 +169,11 @@ def test_capped_search_matches_brute_force(spark):
 
 def test_nightly_batch_run_steps(spark, sf_mid):
     summary = {r["step"]: r["rows"] for r in jobs.nightly_batch_run(spark, sf_mid, run_id="n1").collect()}
-    assert list(summary) == ["load_customers", "clean_events", "segments", "vectors", "recommend", "measure",
+    assert list(summary) == ["load_customers", "load_products", "clean_events", "segments", "vectors", "recommend", "measure",
                              "report"]
-    customers = ShopTables(spark, sf_mid).customer_sessions.count()
-    assert summary["recommend"] == customers
+    uploaded = jobs.load_customers(spark, sf_mid).select("customer_id")
+    customers = ShopTables(spark, sf_mid).customer_sessions.select("customer_id").union(uploaded).distinct().count()
+    assert summary["recommend"] == summary["load_customers"] == customers
     assert summary["measure"] == 1 and summary["report"] == 1
     assert summary["segments"] > 0 and summary["clean_events"] > 0
 

@@ -168,13 +168,15 @@ def _lloyd_weighted(points, weights, k: int, rounds: int = 1000) -> list[float]:
     return [float(v) for v in c]
 
 
-def kmeans_1d(scores: DataFrame, k: int = 5, max_rounds: int = 500, histogram_buckets: int = 4096) -> list[float]:
+def kmeans_1d(scores: DataFrame, k: int = 5, histogram_buckets: int = 4096) -> list[float]:
     """Lloyd's algorithm on one column, run as Spark aggregates.
 
     Only bounded summaries reach the driver: a histogram of at most
     ``histogram_buckets`` rows and the k centroids.  The histogram gives
     near-converged starting centroids; exact rounds over the distinct scores
-    (with their counts) then run until the centroids repeat exactly.  An
+    (with their counts) then run until the cluster sizes repeat: clusters are
+    intervals, so equal sizes mean equal members, whatever the last digits of
+    the sums.  Each round lowers the squared distances, so the rounds end.  An
     emptied cluster is re-seeded at the score farthest from its centroid.
     """
     values = scores.groupBy(F.col("total_score").alias("x")).agg(F.count(F.lit(1)).alias("n"))
@@ -197,7 +199,8 @@ def kmeans_1d(scores: DataFrame, k: int = 5, max_rounds: int = 500, histogram_bu
             if len(set(centroids)) < k:
                 smallest = [r["x"] for r in values.orderBy("x").limit(k).collect()]
                 centroids = sorted(float(c) for c in smallest)
-        for _ in range(max_rounds):
+        sizes = None
+        while True:
             assigned = values.withColumn("c", _assign(F.col("x"), centroids))
             # One global aggregate of k conditional sums: a single pass with
             # map-side partial sums and no grouped shuffle.
@@ -205,6 +208,9 @@ def kmeans_1d(scores: DataFrame, k: int = 5, max_rounds: int = 500, histogram_bu
                                  for i in range(k)],
                                *[F.sum(F.when(F.col("c") == i, F.col("n"))).alias(f"n{i}") for i in range(k)]
                                ).first()
+            before, sizes = sizes, [row[f"n{i}"] for i in range(k)]
+            if sizes == before and all(sizes):
+                return centroids
             means = {i: float(row[f"s{i}"]) / float(row[f"n{i}"]) for i in range(k) if row[f"n{i}"]}
             empty = [i for i in range(k) if i not in means]
             if empty:
@@ -216,11 +222,7 @@ def kmeans_1d(scores: DataFrame, k: int = 5, max_rounds: int = 500, histogram_bu
                     .orderBy(F.desc("d"), "x").limit(len(empty)).collect())
                 for i, row in zip(empty, far):
                     means[i] = float(row["x"])
-            new = sorted(means[i] for i in range(k))
-            if new == centroids:
-                break
-            centroids = new
-        return centroids
+            centroids = sorted(means[i] for i in range(k))
     finally:
         values.unpersist()
 

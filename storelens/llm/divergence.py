@@ -142,17 +142,15 @@ def count_languages(docs: DataFrame, held_words: int = 500_000) -> DataFrame:
     return write_table(counts, new_location(docs.sparkSession, "language_counts"))  # read several times
 
 
-def language_references(counts: DataFrame, min_share: float = 0.001, min_word_share: float = 0.005) -> dict[str, Reference]:
-    """References of the languages with at least ``min_share`` of all words.
+def language_references(counts: DataFrame, min_words: int = 10_000, min_word_share: float = 0.005) -> dict[str, Reference]:
+    """References of all languages with at least ``min_words`` words, however small their share of the corpus.
 
-    A common word has at least ``min_word_share`` of its language's words, so
-    at most ``1 / min_share`` languages with ``1 / min_word_share`` words each
-    reach the driver.
+    With less text, a few unusual documents can shape the reference.  A common
+    word has at least ``min_word_share`` of its language's words, so at most
+    ``1 / min_word_share`` words of each language reach the driver.
     """
     totals = counts.where("kind = 'word' AND key = ''").select("lang", F.col("n").alias("all_words"))
-    everything = totals.agg(F.sum("all_words")).first()[0] or 0
-    large = F.broadcast(totals.where(F.col("all_words") >= max(1, min_share * everything)))
-    rows = counts.join(large, "lang") \
+    rows = counts.join(totals.where(F.col("all_words") >= max(1, min_words)), "lang") \
         .where((F.col("kind") == "class") | (F.col("key") != "") & (F.col("n") >= min_word_share * F.col("all_words")))
     classes, words = defaultdict(dict), defaultdict(dict)
     for row in rows.orderBy("lang", "kind", "key").collect():
@@ -170,9 +168,9 @@ def judge_documents(docs: DataFrame, references: dict[str, Reference], limits: L
     ``base_failed`` marks texts of fewer than ten words and those in which
     more than a fifth of the words repeat.  Other documents are kept unless
     they are long enough to be judged and lie too far from the reference of
-    their language.  Without a language, or with one too rare for a reference,
-    the nearest reference counts.  Distances that were not judged are null.
-    Null texts have no words.
+    their language.  A language without a reference has no distances to judge;
+    for documents that name no language, the nearest reference counts.
+    Distances that were not judged are null.  Null texts have no words.
     """
     shared = docs.sparkSession.sparkContext.broadcast((references, limits))
 
@@ -193,9 +191,9 @@ def _judge(lang: str | None, text: str, known: dict[str, Reference], most: Limit
     repeats = repeated_words(words)
     failed = len(words) < 10 or 100 * repeats > 20 * len(words)
     classes = common = None
-    if not failed and known and chars >= most.min_chars:
-        nearest = [known[lang]] if lang in known else known.values()
-        classes, common = min((distances(counts, words, reference) for reference in nearest), key=sum)
+    fitting = known.values() if lang is None else [known[lang]] if lang in known else []
+    if not failed and fitting and chars >= most.min_chars:
+        classes, common = min((distances(counts, words, reference) for reference in fitting), key=sum)
         if len(words) < most.min_words:
             common = None
     kept = not failed and (classes or 0) <= most.class_distance and (common or 0) <= most.word_distance

@@ -49,6 +49,21 @@ def test_divergence_rules_on_no_rows(odd_docs):
     assert divergence.judge_documents(none, divergence.language_references(divergence.count_languages(none))).count() == 0
 
 
+def test_rare_languages_are_judged_by_their_own_text_or_not_at_all(spark):
+    # Made-up counts and words: a large language, a rare one with enough text, and one with hardly any.
+    counts = spark.createDataFrame(
+        [(lang, "word", word, n) for lang, all_words, common in (("en", 10**9, "the"), ("gd", 20_000, "agus"), ("kw", 90, "ha"))
+         for word, n in (("", all_words), (common, all_words // 4))]
+        + [(lang, "class", name, n) for lang in ("en", "gd", "kw") for name, n in (("lower", 800), ("space", 200))], divergence.COUNTS)
+    references = divergence.language_references(counts)
+    assert set(references) == {"en", "gd"}
+    texts = {word: " ".join(f"{word} {a}{b}x {b}{a}y {a}z{b}" for a in "abcdefg" for b in "hijklmn") for word in ("the", "agus", "ha")}
+    rows = [(1, texts["the"], "en"), (2, texts["agus"], "gd"), (3, texts["ha"], "kw"), (4, texts["the"], "gd"), (5, texts["agus"], None)]
+    found = {r.doc_id: r for r in divergence.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string"), references).collect()}
+    assert {doc_id: r.kept for doc_id, r in found.items()} == {1: True, 2: True, 3: True, 4: False, 5: True}
+    assert found[3].class_distance is None and found[3].word_distance is None
+
+
 @pytest.mark.parametrize("label, folds, fold, job", [
     ("toxic", 5, 0, queries.toxicity_scores),
     ("quality", 3, 1, queries.quality_scores),

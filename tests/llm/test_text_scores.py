@@ -44,6 +44,13 @@ def test_divergence_rules_on_odd_rows(odd_docs):
     assert all(row.n_words == 0 and row.base_failed for row in rows if row.doc_id in (0, 1, 2))
 
 
+def test_common_words_are_counted_in_every_script(spark):
+    # Made-up text: common words of 5 to 8 letters, which take 10 to 24 bytes.
+    rows = [(1, "только который किन्तु which together неповторимый", "x", None, None)]
+    counts = divergence.count_languages(spark.createDataFrame(rows, DOCS)).where("kind = 'word' AND key != ''")
+    assert {r.key for r in counts.collect()} == {"только", "который", "किन्तु", "which", "together"}
+
+
 def test_divergence_rules_on_no_rows(odd_docs):
     none = odd_docs.limit(0)
     assert divergence.judge_documents(none, divergence.language_references(divergence.count_languages(none))).count() == 0

@@ -74,6 +74,22 @@ def test_licence_notices(spark):
     assert all(r.dice >= 0.8 for r in found)
 
 
+def test_licence_notices_are_found_inside_other_text(spark):
+    # Made-up documents around real wordings: a sentence, comment blocks, a text without line breaks, two notices in a row.
+    notice = {name: text for name, text in licences.NOTICES}
+    block = {name: "/*\n * Copyright 2020 A. Writer and all of the other people who helped\n *\n * "
+             + "\n * ".join(" ".join(notice[name].split()[i:i + 9]) for i in range(0, 200, 9)).rstrip(" *\n")
+             + "\n *\n * It parses tables of any size and writes them back in the order in which they came.\n */\nint main() {}"
+             for name in ("GPL-3.0", "MIT")}
+    rows = [(1, "The parser is small and fast. Released under the MIT License."), (2, block["GPL-3.0"]), (3, block["MIT"]),
+            (4, "word " * 3_000 + "Licensed under CC BY-SA 4.0. " + "more " * 3_000),
+            (5, "Released under the MIT License. Released under the MIT License."), (6, "It was released under the name of the author.")]
+    found = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.licence) for r in found) == [(1, "MIT"), (2, "GPL-3.0"), (3, "MIT"), (4, "CC-BY-SA-4.0"), (5, "MIT"), (5, "MIT")]
+    assert {r.passage for r in found if r.doc_id in (1, 5)} == {"Released under the MIT License."}
+    assert all(r.dice == 1 for r in found)
+
+
 def test_every_notice_has_a_telling_word():
     for _, notice in licences.NOTICES:
         words = "".join(c if c.isalnum() else " " for c in notice.lower()).split()

@@ -17,7 +17,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Common wordings of notices, by SPDX licence identifier.
+#: Common wordings of notices, by SPDX licence identifier; a reservation of all rights has one of our own.
 NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except "
@@ -41,6 +41,7 @@ NOTICES = (
             "and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, "
             "subject to the following conditions:"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
 )
 
 

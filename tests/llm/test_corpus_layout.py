@@ -90,6 +90,12 @@ def test_licence_notices_are_found_inside_other_text(spark):
     assert all(r.dice == 1 for r in found)
 
 
+def test_reserved_rights_are_reported(spark):
+    rows = [(1, "Intro\nAll rights reserved.\nEnd"), (2, "Copyright 2020 A. Writer. All Rights Reserved"), (3, "All seats are reserved.")]
+    found = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.licence) for r in found} == {(i, "LicenseRef-All-Rights-Reserved") for i in (1, 2)}
+
+
 def test_every_notice_has_a_telling_word():
     for _, notice in licences.NOTICES:
         words = "".join(c if c.isalnum() else " " for c in notice.lower()).split()

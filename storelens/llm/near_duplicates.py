@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from storelens.llm.components import connected_components
 from storelens.llm.hashes import mixed, sequence_hashes, word_hashes
+from storelens.operators.ranking import row_number_within
 from storelens.session import new_location
 from storelens.sources.sinks import write_table
 
@@ -227,17 +228,27 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, fo
                           F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Each ``row`` with a ``doc_id`` of its own for every id and text, in the order of the ids; null without an id."""
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"),
+                       F.coalesce(F.sha2("text", 256), F.lit("")).alias("digest"))
+    different = rows.where("id IS NOT NULL").select(F.lit(0).alias("every"), "id", "digest").distinct()
+    numbers = row_number_within(different, "every", [F.col("id"), F.col("digest")], "doc_id").select("id", "digest", "doc_id")
+    return rows.join(numbers, ["id", "digest"], "left").select("row", "doc_id")
+
+
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id, with all its columns.
 
-    Rows without an id and texts without words are kept.  Of rows that repeat
-    an id, one is kept.
+    Rows without an id and texts without words are kept.  Rows that repeat an
+    id are different documents if their texts differ; of those that repeat
+    both, one is kept.
     """
-    groups = _stored(near_duplicate_groups(docs, words, percent), "groups")
-    kept = docs.join(groups.where(~F.col("kept")).select("doc_id").distinct(), "doc_id", "left_anti")
-    repeated = groups.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count("*").alias("rows")) \
-        .where("rows > 1").select("doc_id")
-    if repeated.isEmpty():
-        return kept
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(once)
+    if docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1").isEmpty():
+        groups = _stored(near_duplicate_groups(docs, words, percent), "groups")
+        return docs.join(groups.where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti")
+    numbered = _stored(_numbered(docs), "numbered")
+    groups = _stored(near_duplicate_groups(numbered.select("doc_id", "row.text"), words, percent), "groups")
+    kept = numbered.join(groups.where(~F.col("kept")).select("doc_id").distinct(), "doc_id", "left_anti")
+    once = kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
+    return once.unionByName(kept.where("doc_id IS NULL")).select("row.*")

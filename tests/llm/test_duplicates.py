@@ -100,6 +100,12 @@ def test_one_document_of_each_group_stays(docs):
     assert near_duplicates.drop_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_different_texts_with_one_id_are_different_documents(spark, texts):
+    rows = [(7, texts[0]), (7, texts[1]), (7, texts[1]), (3, texts[0]), (9, texts[2]), (9, texts[3])]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept)) == sorted([(3, texts[0]), (7, texts[1]), (9, texts[2]), (9, texts[3])])
+
+
 def test_components_follow_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(40, 30), (30, 40)], "a long, b long")
     found = {r.id: r.component for r in connected_components(links).collect()}

@@ -34,6 +34,8 @@ from storelens.session import new_location
 from storelens.sources.sinks import write_table
 
 ORDERS = 48
+#: The limits below find pairs of at least this similarity; less similar ones would be missed.
+LEAST_PERCENT = 80
 #: Sets with a similarity of 0.8 agree in fewer orders about three times in a million.
 MIN_AGREEING = 25
 COORDINATES = 64
@@ -189,7 +191,10 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, fo
     is reachable over links, the own one included, and has ``kept`` true.
     Null texts and texts without words are linked with nothing, and so are
     rows without an id.  Rows that repeat an id count as one document.
+    Raises ValueError if ``percent`` is below ``LEAST_PERCENT``.
     """
+    if percent < LEAST_PERCENT:
+        raise ValueError(f"percent must be at least {LEAST_PERCENT}, not {percent}: less similar pairs would be missed")
     profiles = _stored(_profiles(docs, words, fold_case), "profiles")
     sets = _stored(profiles.where("doc_id IS NOT NULL AND set_id IS NOT NULL").groupBy("set_id")
                    .agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature")), "shingle_sets")

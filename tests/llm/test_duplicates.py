@@ -106,6 +106,11 @@ def test_different_texts_with_one_id_are_different_documents(spark, texts):
     assert sorted(map(tuple, kept)) == sorted([(3, texts[0]), (7, texts[1]), (9, texts[2]), (9, texts[3])])
 
 
+def test_similarities_that_would_be_missed_are_refused(docs):
+    with pytest.raises(ValueError, match="at least 80"):
+        near_duplicates.near_duplicate_groups(docs, percent=79)
+
+
 def test_components_follow_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(40, 30), (30, 40)], "a long, b long")
     found = {r.id: r.component for r in connected_components(links).collect()}

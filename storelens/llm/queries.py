@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.llm import benchmark_leaks, compression_quality, divergence, licences, mixing, sharding, toxicity, url_rules
+from storelens.llm.collocations import collocations
+from storelens.llm.exact_copies import mark_exact_copies
 from storelens.llm.labelled import fold_of, label_shares, training_sample
 from storelens.llm.near_duplicates import near_duplicate_groups
 from storelens.llm.repeated_passages import repeated_passages
@@ -93,3 +95,14 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passage_cuts(spark: SparkSession, folder: str) -> DataFrame:
     """Words of each document that repeat a passage of 50 words or more from an earlier one."""
     return repeated_passages(_read(spark, folder, "documents")).drop("spans")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations(_read(spark, folder, "documents"))
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are exact copies of one another, and the one of each group that stays."""
+    return mark_exact_copies(_read(spark, folder, "documents")) \
+        .select("row.doc_id", "keep_id", "group_size", "kept", "text_sha256")

@@ -30,12 +30,12 @@ from storelens.sources.sinks import write_table
 
 LONGEST = 4
 #: A shard's automaton is sent on when it has so many windows or different words.
-SHARD_WINDOWS = 2_000_000
-SHARD_WORDS = 400_000
+SHARD_WINDOWS = 1_000_000
+SHARD_WORDS = 200_000
 #: Very long texts are read in blocks of about this size.
 BLOCK_BYTES = 1 << 22
 #: Windows that one task unites.
-RANGE_WINDOWS = 2_000_000
+RANGE_WINDOWS = 1_000_000
 #: Ranges are cut by the windows of so many documents, or of this share of a large corpus.
 SAMPLE_DOCUMENTS = 10_000
 SAMPLE_SHARE = 1e-4
@@ -57,6 +57,16 @@ def pieces(text: str) -> Iterator[list[bytes]]:
         start = end
 
 
+def pack(numbers: np.ndarray) -> bytes:
+    """32-bit numbers with all their lowest bytes first, then the next ones: small numbers then compress well."""
+    return np.ascontiguousarray(numbers, dtype=np.int32).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    """The numbers that ``pack`` packed, in one row."""
+    return np.ascontiguousarray(np.frombuffer(packed, dtype=np.uint8).reshape(4, -1).T).view(np.int32).ravel()
+
+
 class _Numbers(dict):
     """Numbers words in the order in which they first appear."""
 
@@ -142,8 +152,7 @@ def _range_cuts(texts: DataFrame) -> list[int]:
 def _shard_automata(texts: DataFrame, cuts: list[int]) -> DataFrame:
     """The windows of every shard, divided by range.
 
-    Windows and counts are packed as 32-bit numbers; word numbers refer to the
-    words in the same row.
+    Word numbers refer to the words in the same row.
     """
     def divided(lang: str, shard: Shard) -> pd.DataFrame:
         windows, counts = shard.windows()
@@ -156,7 +165,7 @@ def _shard_automata(texts: DataFrame, cuts: list[int]) -> DataFrame:
         for start, end in zip(starts, [*starts[1:], len(place)]):
             used, numbers = np.unique(np.append(0, windows[start:end]), return_inverse=True)
             rows.append((place[start], lang, b" ".join([words[i] for i in used]),
-                         numbers[1:].astype(np.int32).tobytes(), counts[start:end].astype(np.int32).tobytes()))
+                         pack(numbers[1:].reshape(-1, LONGEST).T), pack(counts[start:end])))
         return pd.DataFrame(rows, columns=["range", "lang", "words", "windows", "counts"])
 
     return texts.mapInPandas(_for_each_shard(divided), "range int, lang string, words binary, windows binary, counts binary")
@@ -212,9 +221,9 @@ def count_phrases(docs: DataFrame, least: int) -> DataFrame:
             numbers, words = pd.factorize(np.array([word for table in tables for word in table], dtype=object))
             offsets = np.cumsum([0, *map(len, tables[:-1])])
             windows = np.concatenate([
-                numbers[offset + np.frombuffer(packed, dtype=np.int32)].reshape(-1, LONGEST)
+                numbers[offset + unpack(packed)].reshape(LONGEST, -1).T
                 for offset, packed in zip(offsets, shards["windows"])])
-            counts = np.frombuffer(b"".join(shards["counts"]), dtype=np.int32).astype(np.int64)
+            counts = np.concatenate([unpack(packed) for packed in shards["counts"]]).astype(np.int64)
             found.append(pd.DataFrame({"phrase": [None], "words": 0, "occurrences": counts.sum(), "lang": lang}))
             for states, weights in united_states(windows, counts, _places(windows, list(words), lang), low, high, least):
                 found.append(pd.DataFrame({

@@ -41,7 +41,7 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     """Repeat documents so that sources weigh 5, 2, 1 in turn, in a mix of 150% of the words left."""
     weighted = mixing.cycled_weights(mixing.source_sizes(docs), (5, 2, 1))
     planned = mixing.plan_mix(docs, mixing.source_targets(weighted, total_share=1.5, max_rate=2.0))
-    return mixing.repeat_documents(planned, docs.columns)
+    return mixing.repeat_documents(planned)
 
 
 def shard_by_hash(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -32,8 +32,6 @@ CLASSES = {
     "beyond_ascii": bytes(range(0xC0, 0x100)),  # the first byte of every such character
 }
 SYMBOLS = b"#*$%&|<>"
-#: Common words are sought among words of up to so many characters, as function words are short.
-COMMON_WORD_CHARS = 8
 REPEAT_WINDOW = 5
 
 _MEMBERSHIP = np.array([[byte in members for members in CLASSES.values()] for byte in range(256)], dtype=np.int64)
@@ -96,12 +94,6 @@ def repeated_words(words: list[bytes]) -> int:
     return int(covered.sum())
 
 
-def is_short(word: bytes) -> bool:
-    """Whether a word can be a common one, in whatever script."""
-    return len(word) <= COMMON_WORD_CHARS or (not word.isascii() and len(word) <= 4 * COMMON_WORD_CHARS
-                                              and len(word.decode("utf-8", "surrogatepass")) <= COMMON_WORD_CHARS)
-
-
 def distances(counts: np.ndarray, words: list[bytes], reference: Reference) -> tuple[float, float]:
     """Distances of a text's character classes and common words from a reference."""
     classes = counts @ _MEMBERSHIP
@@ -114,7 +106,7 @@ def distances(counts: np.ndarray, words: list[bytes], reference: Reference) -> t
 
 
 def count_languages(docs: DataFrame, held_words: int = 500_000) -> DataFrame:
-    """Per ``lang``: characters by class, all words, and each short word, over every whole text.
+    """Per ``lang``: characters by class, all words, and each word, over every whole text.
 
     Tasks add up what they read and pass it on whenever they hold
     ``held_words`` different words.
@@ -135,7 +127,7 @@ def count_languages(docs: DataFrame, held_words: int = 500_000) -> DataFrame:
                 mine = counts @ _MEMBERSHIP
                 classes[lang] += np.append(mine, max(0, counts[~_FOLLOWS].sum() - mine.sum()))
                 split = data.split()
-                words[lang].update(word for word in split if is_short(word))
+                words[lang].update(split)
                 words[lang][b""] += len(split)  # all words
             if sum(map(len, words.values())) >= held_words:
                 yield rows(classes, words)

@@ -71,26 +71,21 @@ def repeated(draw: Column, rate: Column) -> Column:
 
 
 def plan_mix(docs: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
-    """The columns of ``docs`` plus ``size``, ``source_size``, ``target`` and ``copies``.
+    """Each row of ``docs`` as ``doc``, with ``size``, ``source_size``, ``target`` and ``copies``.
 
     Every row is kept, also those that the mix takes no copy of.  Null texts
     and texts without words have size 0; null is a source of its own.  Rows
-    that repeat an id and a text share their draw.  Columns of ``docs`` with
-    the names of the new ones are replaced.
+    that repeat an id and a text share their draw.
     """
-    added = ("size", "source_size", "target", "copies")
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col("doc.doc_id"), F.col("doc.text")), F.lit(2 ** 53)) / F.lit(2.0 ** 53)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    kept = [F.col("doc")[name].alias(name) for name in docs.columns if name not in added]
     # Spark broadcasts the targets if they are small; else the join is split where a source is large.
     return docs.select(F.struct("*").alias("doc")) \
-        .join(targets.withColumnRenamed("source", "mixed_source"),
-              F.col("doc.source").eqNullSafe(F.col("mixed_source"))) \
-        .select(*kept, word_count(F.col("doc.text")).alias("size"), "source_size", "target",
-                repeated(draw, rate).alias("copies"))
+        .join(targets, F.col("doc.source").eqNullSafe(targets["source"])) \
+        .select("doc", word_count(F.col("doc.text")).alias("size"), "source_size", "target", repeated(draw, rate).alias("copies"))
 
 
-def repeat_documents(planned: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The mix itself: ``columns`` of every planned document, as many times as it has copies."""
+def repeat_documents(planned: DataFrame) -> DataFrame:
+    """The mix itself: every planned document with its own columns, as many times as it has copies."""
     return planned.where(F.col("copies") > 0) \
-        .select(*columns, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("_copy")).drop("_copy")
+        .select("doc", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")).select("doc.*")

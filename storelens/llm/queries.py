@@ -38,7 +38,7 @@ def mixing_plan(spark: SparkSession, folder: str) -> DataFrame:
     docs = _read(spark, folder, "documents")
     weighted = mixing.cycled_weights(mixing.source_sizes(docs), (5, 2, 1))
     planned = mixing.plan_mix(docs, mixing.source_targets(weighted, total_share=1.5, max_rate=2.0))
-    return planned.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+    return planned.select("doc.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 
 def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:

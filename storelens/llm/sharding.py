@@ -87,5 +87,9 @@ def assign_shards(docs: DataFrame, max_bytes: int) -> DataFrame:
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write every shard into a folder of its own below ``path``."""
-    sharded.drop("shard_bytes").repartition("shard").write.partitionBy("shard").parquet(path)
+    """Write every shard into a folder of its own below ``path``, named ``shard=s`` and its hash prefix.
+
+    The letter keeps readers from taking the names for numbers.
+    """
+    sharded.drop("shard_bytes").withColumn("shard", F.concat(F.lit("s"), "shard")) \
+        .repartition("shard").write.partitionBy("shard").parquet(path)

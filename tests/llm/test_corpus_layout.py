@@ -42,11 +42,18 @@ def test_mix_repeats_documents(docs):
     planned = mixing.plan_mix(docs, targets)
     assert planned.count() == docs.count()
     assert planned.where("copies > 2 OR copies < 0").isEmpty()
-    taken = planned.groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("taken"), F.first("target").alias("target"))
+    taken = planned.groupBy("doc.source").agg(F.sum(F.col("size") * F.col("copies")).alias("taken"), F.first("target").alias("target"))
     assert all(abs(r.taken - r.target) <= 0.2 * r.target + 60 for r in taken.collect())
-    mixed = mixing.repeat_documents(planned, ["doc_id", "text"])
+    mixed = mixing.repeat_documents(planned)
     assert mixed.count() == planned.agg(F.sum("copies")).first()[0]
-    assert sorted(mixed.collect(), key=str) == sorted(mixing.repeat_documents(mixing.plan_mix(docs, targets), ["doc_id", "text"]).collect(), key=str)
+    assert sorted(mixed.collect(), key=str) == sorted(mixing.repeat_documents(mixing.plan_mix(docs, targets)).collect(), key=str)
+
+
+def test_mix_leaves_columns_as_they_are(spark, docs):
+    named = docs.select("doc_id", "text", "source", *(F.lit(-7).alias(name) for name in ("size", "target", "copies", "source_size", "copy", "_copy", "doc")))
+    targets = mixing.source_targets(mixing.cycled_weights(mixing.source_sizes(named), (5, 2, 1)), 1.5, 2.0)
+    mixed = mixing.repeat_documents(mixing.plan_mix(named, targets))
+    assert mixed.schema == named.schema and mixed.select(*named.columns[3:]).distinct().collect() == [(-7,) * 7]
 
 
 @pytest.mark.parametrize("limit", [300, 5_000, 10_000_000])
@@ -64,6 +71,10 @@ def test_shards_fit_their_limit(spark, tmp_path, docs, limit):
     names = sorted(s.shard for s in shards)
     assert not any(b.startswith(a) for a, b in zip(names, names[1:]))
     assert sharding.assign_shards(stored.limit(0), limit).count() == 0
+    sharding.write_shards(placed, str(tmp_path / "shards"))
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    assert {r.shard for r in written.select("shard").distinct().collect()} == {f"s{name}" for name in names}
+    assert written.count() == stored.count()
 
 
 def test_licence_notices(spark):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from storelens.llm import compression_quality, divergence, queries, toxicity
-from storelens.llm.labelled import fold_of
+from storelens.llm.labelled import fold_of, training_sample
 
 DOCS = "doc_id long, text string, lang string, score double, label int"
 # Made-up texts: missing, empty, blank, repeated, very long, and with a stray surrogate-free symbol run.
@@ -44,11 +44,11 @@ def test_divergence_rules_on_odd_rows(odd_docs):
     assert all(row.n_words == 0 and row.base_failed for row in rows if row.doc_id in (0, 1, 2))
 
 
-def test_common_words_are_counted_in_every_script(spark):
-    # Made-up text: common words of 5 to 8 letters, which take 10 to 24 bytes.
+def test_words_are_counted_in_every_script_and_length(spark):
+    # Made-up text.
     rows = [(1, "только который किन्तु which together неповторимый", "x", None, None)]
     counts = divergence.count_languages(spark.createDataFrame(rows, DOCS)).where("kind = 'word' AND key != ''")
-    assert {r.key for r in counts.collect()} == {"только", "который", "किन्तु", "which", "together"}
+    assert {r.key for r in counts.collect()} == set(rows[0][1].split())
 
 
 def test_divergence_rules_on_no_rows(odd_docs):
@@ -71,6 +71,18 @@ def test_rare_languages_are_judged_by_their_own_text_or_not_at_all(spark):
     assert found[3].class_distance is None and found[3].word_distance is None
 
 
+def test_long_labelled_texts_are_learnt_from(spark):
+    # Made-up texts, all far above the limit of characters.
+    docs = spark.createDataFrame([(i, f"{'bad' if i % 2 else 'fine'} word{i % 9} " * 300) for i in range(80)] + [(80, ""), (81, None)],
+                                 "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic"))
+    sample = training_sample(docs, labels, "toxic", F.lit(False), 1_000, 400)
+    assert len(sample) == 80 and {len(text) for text, _ in sample} == {400}
+    assert all(("bad" in text) == bool(label) for text, label in sample)
+    scores = toxicity.score_toxicity(docs.where("doc_id < 80"), toxicity.fit_toxicity(sample)).collect()
+    assert all(row.predicted == row.doc_id % 2 for row in scores)
+
+
 @pytest.mark.parametrize("label, folds, fold, job", [
     ("toxic", 5, 0, queries.toxicity_scores),
     ("quality", 3, 1, queries.quality_scores),

@@ -219,6 +219,7 @@ def count_phrases(docs: DataFrame, least: int) -> DataFrame:
         for lang, shards in rows.groupby("lang"):
             tables = [words.split(b" ") for words in shards["words"]]
             numbers, words = pd.factorize(np.array([word for table in tables for word in table], dtype=object))
+            numbers = numbers.astype(np.int32)
             offsets = np.cumsum([0, *map(len, tables[:-1])])
             windows = np.concatenate([
                 numbers[offset + unpack(packed)].reshape(LONGEST, -1).T

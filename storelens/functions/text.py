@@ -37,9 +37,15 @@ def list_items(c, lower: bool = False) -> Column:
 
 
 def json_id_list(c) -> Column:
-    """A JSON array of ids; text that does not parse gives null, also if only something after the array is wrong."""
-    inside = F.concat(F.lit('{"ids":'), _col(c), F.lit("}"))
-    return F.from_json(inside, "ids array<string>")["ids"]
+    """A JSON array of ids; null unless the text as a whole is one array.
+
+    Spark's parser ignores what follows the first value.  What could follow an
+    array unnoticed inside an object is an error inside another array, and the
+    other way round, so the text has to parse in both.
+    """
+    in_object = F.from_json(F.concat(F.lit('{"ids":'), _col(c), F.lit("}")), "ids array<string>")["ids"]
+    in_array = F.from_json(F.concat(F.lit("["), _col(c), F.lit("]")), "array<array<string>>")
+    return F.when(F.size(in_array) == 1, in_object)
 
 
 def json_score_list(c) -> Column:

@@ -23,10 +23,12 @@ from storelens.operators import lookups as look
 from storelens.operators import reports as rep
 from storelens.operators import segmentation as seg
 from storelens.plans import runs
+from storelens.plans.uploads import PRODUCT_COLUMNS, refresh_catalog, take_in_uploads
 from storelens.session import new_location
 from storelens.sources import csv_uploads as csv
 from storelens.sources import requests as req
 from storelens.sources import sinks
+from storelens.sources.versions import VersionedStore
 from storelens.streaming import events as st_ev
 from storelens.streaming import requests as st_req
 from storelens.tables import ShopTables
@@ -102,24 +104,26 @@ def segment_tiers(spark: SparkSession, base_dir: str) -> DataFrame:
     return seg.segment_tiers(_rfm_scores(ShopTables(spark, base_dir)))
 
 
-def _renewed_segments(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    """A k-means run over all customers, and the segment snapshot after it."""
-    t = ShopTables(spark, base_dir)
+def _renewed_segments(spark: SparkSession, base_dir: str, store: str | None) -> tuple[DataFrame, DataFrame]:
+    """A k-means run over all customers, and the stored segments after it."""
+    t, columns = ShopTables(spark, base_dir), ["customer_id", "segment_tag", "score"]
     scores = sinks.materialize(_rfm_scores(t), new_location(spark, "rfm_scores"))
     clusters = sinks.materialize(seg.segment_kmeans(scores), new_location(spark, "clusters"))
-    columns = ["customer_id", "segment_tag", "score"]
-    return clusters, sinks.replace_snapshot(clusters.select(*columns), t.customer_segments.select(*columns),
-                                            new_location(spark, "segments"))
+    versions = VersionedStore(spark, store or new_location(spark, "segments"))
+    if not clusters.isEmpty():
+        versions.commit(replaced={"customer_segments": [versions.write("customer_segments", clusters.select(*columns))]})
+    stored = versions.read("customer_segments")
+    return clusters, t.customer_segments.select(*columns) if stored is None else stored
 
 
-def segment_kmeans(spark: SparkSession, base_dir: str) -> DataFrame:
+def segment_kmeans(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     """Named segments from one-dimensional k-means on the RFM score; they replace the stored snapshot."""
-    return _renewed_segments(spark, base_dir)[0]
+    return _renewed_segments(spark, base_dir, store)[0]
 
 
-def store_segment_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+def store_segment_snapshot(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     """Replace the stored segments with a fresh k-means run unless it is empty."""
-    return _renewed_segments(spark, base_dir)[1]
+    return _renewed_segments(spark, base_dir, store)[1]
 
 
 def segment_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -513,38 +517,49 @@ def load_interactions(spark: SparkSession, base_dir: str, store: str | None = No
     return sinks.append_new(accepted, f"{root}/interactions", ["upload_id", "line_no"])
 
 
-def load_products(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Validated catalog rows and rejects; the newest upload's accepted rows replace the catalog."""
+def load_products(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Validated catalog rows and rejects; the newest upload's accepted rows replace the stored catalog."""
     parsed = sinks.materialize(csv.load_products(ShopTables(spark, base_dir).csv_uploads),
                                new_location(spark, "product_upload_lines"))
-    root = new_location(spark, "load_products")
-    sinks.write_table(parsed.where(F.col("status") == "rejected").select("upload_id", "line_no", "line",
-                                                                         "reject_reason"), f"{root}/rejects")
-    newest = csv.newest_upload(parsed.where(F.col("status") == "accepted"))
-    sinks.write_table(newest.select("product_id", "name", "description", "price", "category", "popularity",
-                                    "stock"), f"{root}/product_catalog")
-    return parsed.select("upload_id", "line_no", "product_id", "name", "description", "price", "category",
-                         "popularity", "stock", "status", "reject_reason")
+    versions = VersionedStore(spark, store or new_location(spark, "load_products"))
+    newest = csv.newest_upload(parsed.where(F.col("status") == "accepted")).select(*PRODUCT_COLUMNS)
+    rejected = parsed.where(F.col("status") == "rejected").select("upload_id", "line_no", "line", "reject_reason")
+    replaced = {"rejected_lines": [versions.write("rejected_lines", rejected)]}
+    if not newest.isEmpty():
+        replaced["product_catalog"] = [versions.write("product_catalog", newest)]
+    versions.commit(replaced=replaced)
+    return parsed.select("upload_id", "line_no", *PRODUCT_COLUMNS, "status", "reject_reason")
 
 
 def csv_upload_import(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replace customer, product and (when uploaded) event tables from the newest uploads.
 
-    Types are inferred and every column is kept.  Returns one row per
-    imported table: its name, where it was written, row count and columns.
+    Types are inferred and every column is kept; lines with more fields than
+    their header are stored apart.  Returns one row per imported table: its
+    name, where it was written, row count and columns.
     """
     uploads = ShopTables(spark, base_dir).csv_uploads
     root = new_location(spark, "csv_upload_import")
     summary = []
     for kind in ("customers", "products", "events"):
-        table = csv.import_dataset(uploads, kind, f"{root}/staging_{kind}")
-        if not table.columns or table.columns == ["upload_id"]:
-            continue
-        stored = sinks.write_table(table, f"{root}/{kind}")
-        summary.append((kind, f"{root}/{kind}", stored.count(), stored.columns))
+        imported = csv.import_dataset(uploads, kind, f"{root}/staging_{kind}")
+        if imported is not None:
+            stored = sinks.write_table(imported[0], f"{root}/{kind}")
+            sinks.write_table(imported[1], f"{root}/{kind}_rejects")
+            summary.append((kind, f"{root}/{kind}", stored.count(), stored.columns))
     return spark.createDataFrame(summary, "table string, location string, rows bigint, columns array<string>")
 
 
+def upload_intake_run(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Take new uploads into lasting customer, product and interaction tables; returns the ledger of all uploads."""
+    return take_in_uploads(ShopTables(spark, base_dir), VersionedStore(spark, store or new_location(spark, "upload_intake")))
+
+
+def catalog_refresh_run(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Replace the catalog and its text vectors by the newest product upload."""
+    return refresh_catalog(ShopTables(spark, base_dir).csv_uploads, VersionedStore(spark, store or new_location(spark, "catalog_refresh")))
+
+
 # ---------------------------------------------------------------- streaming
 
 def event_tracking_ingest(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:

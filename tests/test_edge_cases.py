@@ -67,6 +67,6 @@ def test_import_keeps_every_column_of_the_header(spark, tmp_path):
     lines = ['id,"name, full",price,stock', "1,short", '2,"a, b",2.5,7']
     uploads = spark.createDataFrame([("u", NOON, "products", i, line) for i, line in enumerate(lines, start=1)],
                                     "upload_id string, uploaded_at timestamp, file_kind string, line_no int, line string")
-    table = import_dataset(uploads, "products", str(tmp_path / "staging"))
+    table, _ = import_dataset(uploads, "products", str(tmp_path / "staging"))
     assert table.dtypes == [("id", "int"), ("name, full", "string"), ("price", "double"), ("stock", "int")]
     assert sorted(map(tuple, table.collect())) == [(1, "short", None, None), (2, "a, b", 2.5, 7)]

@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from storelens.operators import attribution as att
 from storelens.operators import bot
+from storelens.operators import collaborative as collab
 from storelens.operators import events as ev
 from storelens.operators import features as feat
 from storelens.operators import history as hist
 from storelens.operators import interests as ints
 from storelens.operators import lookups as look
+from storelens.operators import purchases as buys
 from storelens.operators import reports as rep
 from storelens.operators import segmentation as seg
 from storelens.plans import runs
@@ -645,3 +647,36 @@ def repeat_purchase_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Days between a customer's purchases in each category, median and last."""
     t = ShopTables(spark, base_dir)
     return rep.repeat_purchase_intervals(ev.typed_events(t.event_logs), t.product_catalog)
+
+
+# ------------------------------------------------- purchases and backtests
+
+def abandoned_carts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products that customers put in their cart and have not bought since."""
+    t = ShopTables(spark, base_dir)
+    return buys.abandoned_carts(_events(t), t.customer_sessions, t.product_catalog)
+
+
+def frequently_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of products bought in the same visit, with confidence and lift."""
+    t = ShopTables(spark, base_dir)
+    return buys.frequently_bought_together(ev.typed_events(t.event_logs), t.product_catalog)
+
+
+def revenue_at_past_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily revenue per category at the prices of the time, beside current prices."""
+    t = ShopTables(spark, base_dir)
+    offered = sinks.materialize(csv.load_products(t.csv_uploads).where(F.col("status") == "accepted"), new_location(spark, "offered_prices"))
+    return buys.revenue_at_past_prices(_events(t), offered, t.product_catalog)
+
+
+def collaborative_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Five new products per customer, learnt from customers with similar behaviour."""
+    t = ShopTables(spark, base_dir)
+    return collab.collaborative_recommendations(t.customer_sessions, _events(t), t.product_catalog)
+
+
+def recommendation_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The history recommender replayed at a past date, beside a best-seller baseline."""
+    t = ShopTables(spark, base_dir)
+    return collab.recommendation_backtest(t.customer_sessions, _events(t), t.product_catalog, t.product_embeddings, t.customer_segments)

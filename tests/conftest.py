@@ -36,3 +36,8 @@ def odd_dir():
     if not os.path.isdir(path):
         pytest.skip("no odd-rows copy of the tables")
     return path
+
+
+@pytest.fixture(scope="session")
+def sf_large():
+    return os.path.join(data_root(), "sf0.1")

@@ -8,8 +8,7 @@ Scale: scoring works per *distinct* list, never per customer, and only on
 (list, product) pairs that share a substring match, found by
 :func:`storelens.operators.matching.substring_matches`.  A product with no
 phrase or word match always scores the 0.1 floor, so the floor rows are never
-produced; the picker adds just enough lowest-id floor products to fill its
-quotas.
+produced; the picker adds the few lowest-id products that can fill its quotas.
 """
 
 from __future__ import annotations
@@ -18,8 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions import list_items
-from storelens.operators.matching import matches_against_small, substring_matches
-from storelens.operators.segmentation import bounded_values
+from storelens.operators.matching import short_text_matches, substring_matches
 from storelens.sources.sinks import checkpoint
 
 # Primary-category rules, checked in this order; the first category with a term
@@ -78,19 +76,9 @@ def _product_texts(products: DataFrame) -> DataFrame:
 def _taxonomy_hits(terms: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Per term: category-level and subcategory-level taxonomy hits (k in t or t in k)."""
     keywords = taxonomy.select(F.lower("keyword").alias("keyword"), "category", "subcategory")
-    k_in_t = matches_against_small(terms, "t", keywords, "keyword", "small_in_text")
-    t_in_k = matches_against_small(terms, "t", keywords, "keyword", "text_in_small")
-    if k_in_t is not None and t_in_k is not None:
-        pairs = k_in_t.unionByName(t_in_k).select(F.col("text").alias("t"), F.col("value").alias("keyword"))
-    else:
-        distinct_keywords = keywords.select(F.col("keyword").alias("text_id"), F.col("keyword").alias("k")).distinct()
-        term_texts = terms.select(F.col("t").alias("text_id"), F.col("t").alias("t"))
-        k_in_t = substring_matches(term_texts, ["t"], keywords.select(F.col("keyword").alias("pattern"))).select(
-            F.col("text_id").alias("t"), F.col("pattern").alias("keyword"))
-        t_in_k = substring_matches(distinct_keywords, ["k"], terms.select(F.col("t").alias("pattern"))).select(
-            F.col("pattern").alias("t"), F.col("text_id").alias("keyword"))
-        pairs = k_in_t.unionByName(t_in_k)
-    pairs = pairs.distinct().join(keywords, "keyword", "inner")
+    k_in_t = short_text_matches(terms, keywords.select("keyword")).toDF("t", "keyword")
+    t_in_k = short_text_matches(keywords.select("keyword"), terms).toDF("keyword", "t")
+    pairs = k_in_t.unionByName(t_in_k).distinct().join(keywords, "keyword", "inner")
     return pairs.groupBy("t").agg(
         F.count_distinct(F.when(F.col("subcategory").isNull(), F.col("category"))).alias("h6"),
         F.count_distinct(F.when(F.col("subcategory").isNotNull(),
@@ -101,13 +89,7 @@ def _taxonomy_hits(terms: DataFrame, taxonomy: DataFrame) -> DataFrame:
 def _category_hits(terms: DataFrame, products: DataFrame) -> DataFrame:
     """``t, category``: terms occurring in a (lower-cased) catalog category name."""
     categories = products.select("category").distinct().select("category", F.lower("category").alias("lc"))
-    small = matches_against_small(terms, "t", categories, "lc", "text_in_small")
-    if small is not None:
-        lowered = small.select(F.col("text").alias("t"), F.col("value").alias("lc"))
-        return lowered.join(categories, "lc", "inner").select("t", "category")
-    hits = substring_matches(categories.select(F.col("category").alias("text_id"), "lc"), ["lc"],
-                             terms.select(F.col("t").alias("pattern")))
-    return hits.select(F.col("pattern").alias("t"), F.col("text_id").alias("category"))
+    return short_text_matches(categories.select("lc"), terms).toDF("lc", "t").join(categories, "lc").select("t", "category")
 
 
 def _taxo_score(h6: F.Column, h4: F.Column) -> F.Column:
@@ -119,49 +101,51 @@ def _taxo_score(h6: F.Column, h4: F.Column) -> F.Column:
         (top6 * CATEGORY_KEYWORD_HIT + top4 * SUBCATEGORY_KEYWORD_HIT) / n / F.lit(1.8))
 
 
-def _list_scores(lists: DataFrame, products: DataFrame, taxonomy: DataFrame) -> DataFrame:
-    """``list_key, product_id, interest_score`` for keyed non-empty lists, score above the floor."""
-    items = lists.select("list_key", F.size("interests").alias("m"),
-                         F.posexplode("interests").alias("pos", "t"))
-    terms = items.select("t").distinct()
-    word_occ = items.select("list_key", F.explode(
-        F.filter(F.split("t", r"\s+"), lambda u: F.length(u) > 3)).alias("u"))
-    patterns = terms.select(F.col("t").alias("pattern")).unionByName(
-        word_occ.select(F.col("u").alias("pattern")))
-    # Matches feed both the phrase and the word score: computed once.
-    text_hits = checkpoint(substring_matches(_product_texts(products), ["name", "description"], patterns).select(
-        F.col("text_id").alias("product_id"), "field", "pattern"))
-
-    category_hits = _category_hits(terms, products).join(
-        products.select("product_id", "category"), "category", "inner").select("t", "product_id")
-
-    term_weights = text_hits.select(
-        F.col("pattern").alias("t"), "product_id",
-        F.when(F.col("field") == "name", F.lit(NAME_HIT)).otherwise(F.lit(DESCRIPTION_HIT)).alias("w"),
-    ).unionByName(category_hits.withColumn("w", F.lit(CATEGORY_HIT)))
-    direct = items.join(term_weights, "t", "inner").groupBy("list_key", "product_id").agg(
-        F.sum("w").alias("direct_sum"))
-    word_weights = text_hits.select(
-        F.col("pattern").alias("u"), "product_id",
-        F.when(F.col("field") == "name", F.lit(WORD_NAME_HIT)).otherwise(F.lit(WORD_DESCRIPTION_HIT)).alias("w"),
-    )
-    keyword = word_occ.join(word_weights, "u", "inner").groupBy("list_key", "product_id").agg(
-        F.sum("w").alias("keyword_sum"))
-
-    hits = _taxonomy_hits(terms, taxonomy)
-    per_list = items.join(hits, "t", "left").groupBy("list_key").agg(
-        F.first("m").alias("m"),
-        F.coalesce(F.sum("h6"), F.lit(0)).alias("h6"),
-        F.coalesce(F.sum("h4"), F.lit(0)).alias("h4"),
-    ).select("list_key", "m", _taxo_score(F.col("h6"), F.col("h4")).alias("taxo"))
-
-    pairs = direct.join(keyword, ["list_key", "product_id"], "full_outer").join(per_list, "list_key", "inner")
-    d = F.least(F.lit(1.0), F.coalesce("direct_sum", F.lit(0.0)) / (F.lit(3.0) * F.col("m")))
-    k = F.least(F.lit(1.0), F.coalesce("keyword_sum", F.lit(0.0)) / (F.lit(1.1) * F.col("m")))
+class _Matches:
+    """What non-empty keyed lists have in common with the catalog, part by part."""
+
+    def __init__(self, lists: DataFrame, products: DataFrame, taxonomy: DataFrame):
+        items = lists.select("list_key", F.size("interests").alias("m"), F.explode("interests").alias("t"))
+        terms = items.select("t").distinct()
+        words = items.select("list_key", F.explode(F.filter(F.split("t", r"\s+"), lambda u: F.length(u) > 3)).alias("t"))
+        # Matches feed both the phrase and the word score: computed once.
+        hits = checkpoint(substring_matches(_product_texts(products), ["name", "description"],
+                                            terms.unionByName(words.select("t")).withColumnRenamed("t", "pattern"))
+                          .select(F.col("text_id").alias("product_id"), F.col("pattern").alias("t"), (F.col("field") == "name").alias("in_name")))
+        none = F.lit(0.0)
+
+        def weighted(found: DataFrame, name_hit: float, description_hit: float, phrase: bool) -> DataFrame:
+            weight = F.when(F.col("in_name"), F.lit(name_hit)).otherwise(F.lit(description_hit))
+            return found.join(hits, "t").select("list_key", "product_id", (weight if phrase else none).alias("direct"),
+                                                (none if phrase else weight).alias("keyword"))
+
+        #: ``list_key, product_id, direct, keyword``: one row for each phrase or word found in a product's texts.
+        self.texts = weighted(items, NAME_HIT, DESCRIPTION_HIT, True).unionByName(
+            weighted(words, WORD_NAME_HIT, WORD_DESCRIPTION_HIT, False))
+        #: ``list_key, category, in_category``: what all products of a category get for its name.
+        self.categories = items.join(_category_hits(terms, products), "t") \
+            .groupBy("list_key", "category").agg((F.count("*") * F.lit(CATEGORY_HIT)).alias("in_category"))
+        #: ``list_key, m, taxo``: length and taxonomy score of each list.
+        self.lists = items.join(_taxonomy_hits(terms, taxonomy), "t", "left").groupBy("list_key").agg(
+            F.first("m").alias("m"), F.coalesce(F.sum("h6"), F.lit(0)).alias("h6"), F.coalesce(F.sum("h4"), F.lit(0)).alias("h4"),
+        ).select("list_key", "m", _taxo_score(F.col("h6"), F.col("h4")).alias("taxo"))
+
+
+def _interest_score() -> F.Column:
+    """The score from the columns ``direct``, ``keyword``, ``in_category``, ``m`` and ``taxo``."""
+    d = F.least(F.lit(1.0), (F.col("direct") + F.coalesce("in_category", F.lit(0.0))) / (F.lit(3.0) * F.col("m")))
+    k = F.least(F.lit(1.0), F.col("keyword") / (F.lit(1.1) * F.col("m")))
     s = F.lit(0.5) * d + F.lit(0.3) * F.col("taxo") + F.lit(0.2) * k
     s = F.when(d > 0.8, F.least(F.lit(1.0), F.lit(1.2) * s)).otherwise(s)
-    scored = pairs.select("list_key", "product_id", F.greatest(F.lit(FLOOR_SCORE), s).alias("interest_score"))
-    return scored.where(F.col("interest_score") > FLOOR_SCORE)
+    # Without any phrase or word in common, the taxonomy does not count either.
+    return F.when((d > 0) | (k > 0), F.greatest(F.lit(FLOOR_SCORE), s)).otherwise(F.lit(FLOOR_SCORE))
+
+
+def _summed(rows: DataFrame, products: DataFrame, matches: _Matches) -> DataFrame:
+    """Each (list, product) pair of ``rows`` once, with its category and all that its score needs."""
+    return rows.groupBy("list_key", "product_id").agg(F.sum("direct").alias("direct"), F.sum("keyword").alias("keyword")) \
+        .join(products.select("product_id", "category"), "product_id") \
+        .join(matches.categories, ["list_key", "category"], "left").join(matches.lists, "list_key", "left")
 
 
 def interest_scores(lists: DataFrame, products: DataFrame, taxonomy: DataFrame) -> DataFrame:
@@ -171,8 +155,12 @@ def interest_scores(lists: DataFrame, products: DataFrame, taxonomy: DataFrame)
     that are absent score 0.1; an empty list scores 0.5 everywhere.
     """
     keyed = _keyed(lists.where(F.size("interests") > 0)).distinct()
-    return _list_scores(keyed, products, taxonomy).join(keyed, "list_key", "inner").select(
-        "interests", "product_id", "interest_score")
+    matches, none = _Matches(keyed, products, taxonomy), F.lit(0.0)
+    alike = matches.categories.join(products.select("product_id", "category"), "category") \
+        .select("list_key", "product_id", none.alias("direct"), none.alias("keyword"))
+    return _summed(matches.texts.unionByName(alike), products, matches).withColumn("interest_score", _interest_score()) \
+        .where(F.col("interest_score") > FLOOR_SCORE).join(keyed, "list_key", "inner") \
+        .select("interests", "product_id", "interest_score")
 
 
 def match_scores(lists: DataFrame, products: DataFrame) -> DataFrame:
@@ -192,75 +180,52 @@ def match_scores(lists: DataFrame, products: DataFrame) -> DataFrame:
     return scores.join(keyed, "list_key", "inner").select("interests", "product_id", "score")
 
 
-def _pick(lists: DataFrame, scored: DataFrame, products: DataFrame, n: int) -> DataFrame:
-    """Select up to ``n`` products per list with the primary-category quota.
+def _first_products(products: DataFrame, count: int) -> F.Column:
+    """For the column ``primary``: the lowest ids inside that category and outside of it, ``count`` of each.
 
-    ``lists``: ``list_key, interests``; ``scored``: ``list_key, product_id,
-    interest_score`` above the floor.  Products without a row score the floor
-    (0.5 for an empty list); of those only the lowest ids per category that a
-    quota could still need are brought in.
+    There are as many primary categories as rules, so a few ids become part of the plan.
     """
-    lists = lists.select("list_key", "interests",
-                         primary_category_of("interests").alias("primary"),
-                         F.when(F.size("interests") == 0, F.lit(EMPTY_LIST_SCORE))
-                         .otherwise(F.lit(FLOOR_SCORE)).alias("base"))
-    catalog = products.select("product_id", "category")
-    scored = scored.join(catalog, "product_id", "inner")
-    per_category = scored.groupBy("list_key", "category").agg(F.count(F.lit(1)).alias("s_c"))
-    side_counts = per_category.join(lists.select("list_key", "primary"), "list_key").groupBy("list_key").agg(
-        F.sum(F.when(F.col("category") == F.col("primary"), F.col("s_c")).otherwise(0)).alias("s_primary"),
-        F.sum(F.when(F.col("category") == F.col("primary"), 0).otherwise(F.col("s_c"))).alias("s_other"),
-    )
-    other_quota = n - PRIMARY_QUOTA if n > PRIMARY_QUOTA else 0
-    categories = F.array(*[F.lit(c) for c in bounded_values(catalog, "category")]).cast("array<string>")
-    grid = lists.select("list_key", "primary", "base", F.explode(categories).alias("category"))
-    grid = grid.join(per_category, ["list_key", "category"], "left").join(side_counts, "list_key", "left")
-    s_c = F.coalesce("s_c", F.lit(0))
-    s_primary = F.coalesce("s_primary", F.lit(0))
-    s_other = F.coalesce("s_other", F.lit(0))
-    primary_quota = min(PRIMARY_QUOTA, n)
-    need = (
-        F.when(F.col("primary").isNotNull() & (F.col("category") == F.col("primary")),
-               F.when(s_primary < primary_quota, F.lit(primary_quota) + s_c).otherwise(0))
-        .when(F.col("primary").isNotNull(),
-              F.when(s_other < other_quota, F.lit(other_quota) + s_c).otherwise(0))
-        .otherwise(F.when(s_other < n, F.lit(n) + s_c).otherwise(0))
-    )
-    max_need = 2 * n
-    first_ids = catalog.withColumn(
-        "cat_rank", F.row_number().over(Window.partitionBy("category").orderBy("product_id"))
-    ).where(F.col("cat_rank") <= max_need)
-    fillers = (
-        grid.where(need > 0)
-        .select("list_key", "category", "base", F.explode(F.sequence(F.lit(1), need)).alias("cat_rank"))
-        .join(first_ids, ["category", "cat_rank"], "inner")
-        .select("list_key", "product_id", "category", F.col("base").alias("interest_score"))
-        .join(scored.select("list_key", "product_id"), ["list_key", "product_id"], "left_anti")
-    )
-    candidates = scored.select("list_key", "product_id", "category", "interest_score").unionByName(fillers)
-    candidates = candidates.join(lists.select("list_key", "primary"), "list_key", "inner")
-    on_primary = F.col("primary").isNotNull() & (F.col("category") == F.col("primary"))
-    side = F.when(on_primary, 0).otherwise(1)
-    order = [F.desc(F.round("interest_score", 9)), F.asc("product_id")]
-    # The literal bound lets Spark cut each (list, side) to n rows before the
-    # shuffle (window group limit); the per-side quota is applied after.
-    ranked = candidates.withColumn("side", side).withColumn(
-        "side_rank", F.row_number().over(Window.partitionBy("list_key", "side").orderBy(*order))
-    ).where(F.col("side_rank") <= n)
-    quota = F.when(F.col("primary").isNull(), F.lit(n)).when(F.col("side") == 0, F.lit(primary_quota)) \
-        .otherwise(F.lit(other_quota))
-    picked = ranked.where(F.col("side_rank") <= quota)
-    return picked.withColumn(
-        "rank", F.row_number().over(Window.partitionBy("list_key").orderBy("side", "side_rank"))
-    ).where(F.col("rank") <= n).select("list_key", "rank", "product_id", "interest_score")
+    def lowest(where: F.Column | bool) -> list[str]:
+        rows = products.where(F.lit(where) if isinstance(where, bool) else where).select("product_id").orderBy("product_id").limit(count)
+        return [row["product_id"] for row in rows.collect()]
+
+    def as_column(ids: list[str]) -> F.Column:
+        return F.array(*map(F.lit, ids)).cast("array<string>")
+
+    chosen = as_column(lowest(True))
+    for category, _ in PRIMARY_RULES:
+        inside, outside = lowest(F.col("category") == category), lowest(F.col("category") != category)
+        chosen = F.when(F.col("primary") == category, as_column(inside + outside)).otherwise(chosen)
+    return chosen
 
 
 def recommend_for_lists(lists: DataFrame, products: DataFrame, taxonomy: DataFrame, n: int = 5) -> DataFrame:
-    """Top ``n`` per distinct interest list: ``list_key, rank, product_id, interest_score, score``."""
-    keyed = checkpoint(_keyed(lists).distinct())
-    # The picker reads the scores several times; they are computed once.
-    scored = checkpoint(_list_scores(keyed.where(F.size("interests") > 0), products, taxonomy))
-    picks = _pick(keyed, scored, products, n)
+    """Top ``n`` per distinct interest list: ``list_key, rank, product_id, interest_score, score``.
+
+    Only products whose texts match are scored one by one.  Products that
+    match by their category alone score alike and below those of the category that
+    match by text too, and all others have the floor score.  Of either kind the
+    lowest ids win, and fewer than ``n`` of the first ``2 * n`` ids can be taken by
+    better products, so these are all that need to be looked at.
+    """
+    keyed = checkpoint(_keyed(lists).distinct().withColumn("primary", primary_category_of("interests")))
+    matches, none = _Matches(keyed.where(F.size("interests") > 0), products, taxonomy), F.lit(0.0)
+    by_id = Window.partitionBy("category").orderBy("product_id")
+    first_ids = products.select("category", "product_id").withColumn("place", F.row_number().over(by_id)).where(F.col("place") <= 2 * n)
+    alike = matches.categories.join(first_ids, "category").select("list_key", "product_id") \
+        .unionByName(keyed.select("list_key", F.explode(_first_products(products, 2 * n)).alias("product_id"))) \
+        .select("list_key", "product_id", none.alias("direct"), none.alias("keyword"))
+    scored = _summed(matches.texts.unionByName(alike), products, matches).join(keyed.select("list_key", "primary"), "list_key") \
+        .withColumn("interest_score", F.when(F.col("m").isNull(), F.lit(EMPTY_LIST_SCORE)).otherwise(_interest_score()))
+
+    side = F.when(F.col("category") == F.col("primary"), 0).otherwise(1)
+    best = Window.partitionBy("list_key", "side").orderBy(F.desc(F.round("interest_score", 9)), F.asc("product_id"))
+    # The literal bound lets Spark cut each side to n rows before the shuffle; its quota is applied after.
+    ranked = scored.withColumn("side", side).withColumn("place", F.row_number().over(best)).where(F.col("place") <= n)
+    quota = F.when(F.col("primary").isNull(), F.lit(n)).when(F.col("side") == 0, F.lit(min(PRIMARY_QUOTA, n))) \
+        .otherwise(F.lit(max(0, n - PRIMARY_QUOTA)))
+    picks = ranked.where(F.col("place") <= quota) \
+        .withColumn("rank", F.row_number().over(Window.partitionBy("list_key").orderBy("side", "place")))
     popularity = products.select("product_id", F.coalesce("popularity", F.lit(0.0)).alias("_pop"))
     return picks.join(popularity, "product_id", "inner").select(
         "list_key", "rank", "product_id", "interest_score",

@@ -209,14 +209,15 @@ def insights_report(best: DataFrame, conversion: DataFrame, engagement: DataFram
             (-F.col("conversion_rate")).alias("k1"), F.col("segment_tag").alias("k2"),
             F.struct(*_SEG_STRUCT).alias("v")))),
         lambda x: x["v"]).alias("p")))["p"] or []
-    heat = {}
-    for r in engagement.select("category", "segment_tag", "event_count").collect():
-        heat.setdefault(r["category"], {})[r["segment_tag"]] = r["event_count"]
-    rows = [] if not (best_part or seg_part or heat) else [(run_id, "performance_insights", best_part, seg_part, heat)]
-    report = spark.createDataFrame(
-        rows, f"run_id string, report_type string, best_performing_products {BEST_TYPE}, "
-              f"segment_metrics {SEGMENT_METRICS_TYPE}, engagement_heatmap map<string,map<string,bigint>>")
-    return report.withColumn("created_at", as_timestamp(as_of))
+    segments = F.map_from_entries(F.collect_list(F.struct("segment_tag", "event_count")))
+    heat = engagement.groupBy("category").agg(segments.alias("segments")) \
+        .agg(F.map_from_entries(F.collect_list(F.struct("category", "segments"))).alias("engagement_heatmap")) \
+        .withColumn("run_id", F.lit(run_id))
+    parts = spark.createDataFrame(
+        [(run_id, "performance_insights", best_part, seg_part)],
+        f"run_id string, report_type string, best_performing_products {BEST_TYPE}, segment_metrics {SEGMENT_METRICS_TYPE}")
+    return parts.join(heat, "run_id").where(F.lit(bool(best_part or seg_part)) | (F.size("engagement_heatmap") > 0)) \
+        .withColumn("created_at", as_timestamp(as_of))
 
 
 def report_document(report: DataFrame) -> DataFrame:

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storelens.operators.segmentation import bounded_values, one_row
+from storelens.operators.segmentation import one_row
 
 NUMERIC = ("price", "popularity", "stock")
+PARTS = 64
 
 
 def product_features(products: DataFrame) -> DataFrame:
@@ -25,7 +26,9 @@ def product_features(products: DataFrame) -> DataFrame:
         *[F.count(c).alias(f"n_{c}") for c in NUMERIC],
         F.count(F.lit(1)).alias("rows"),
     ))
-    categories = sorted(c for c in bounded_values(products, "category") if c is not None)
+    # The names come as one list, which products find by a key that spreads them over tasks.
+    names = products.select("category").distinct().agg(F.sort_array(F.collect_list("category")).alias("names")) \
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
 
     def z(c: str) -> F.Column:
         mean, n = stats[f"mean_{c}"], stats[f"n_{c}"]
@@ -35,6 +38,6 @@ def product_features(products: DataFrame) -> DataFrame:
         filled = F.coalesce(F.col(c).cast("double"), F.lit(mean))
         return F.lit(0.0) if std == 0 else (filled - F.lit(mean)) / F.lit(std)
 
-    keys = F.array(*[F.lit(k) for k in categories]).cast("array<string>")
-    flags = F.map_from_arrays(keys, F.transform(keys, lambda k: F.when(k == F.col("category"), 1).otherwise(0)))
-    return products.select("product_id", *[z(c).alias(f"{c}_z") for c in NUMERIC], flags.alias("category_flags"))
+    flags = F.map_from_arrays("names", F.transform("names", lambda name: F.when(name == F.col("category"), 1).otherwise(0)))
+    return products.withColumn("part", F.pmod(F.xxhash64("product_id"), F.lit(PARTS)).cast("int")).join(names, "part") \
+        .select("product_id", *[z(c).alias(f"{c}_z") for c in NUMERIC], flags.alias("category_flags"))

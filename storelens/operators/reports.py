@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions import list_items, strip_ws
-from storelens.operators.segmentation import bounded_values, customer_segment
+from storelens.operators.segmentation import customer_segment
+
+GRID_PARTS = 16
 
 
 def _is(t: str) -> F.Column:
@@ -122,11 +124,11 @@ def engagement_matrix(segments: DataFrame, events: DataFrame, products: DataFram
         .groupBy("segment_tag", "category")
         .agg(F.sum("n").alias("event_count"))
     )
-    # The category axis is a small dimension (size-checked); every segment
-    # row explodes the category list into the full grid.
-    categories = bounded_values(products, "category")
-    grid = seg.select("segment_tag").distinct().select(
-        "segment_tag", F.explode(F.array(*[F.lit(c) for c in categories]).cast("array<string>")).alias("category"))
+    # Every segment meets every category; the grid is made in parts, by category.
+    categories = products.select("category").distinct().withColumn("part", F.pmod(F.xxhash64("category"), F.lit(GRID_PARTS)).cast("int"))
+    grid = seg.select("segment_tag").distinct() \
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(GRID_PARTS - 1)))) \
+        .join(categories, "part").select("segment_tag", "category")
     return grid.join(counts, ["segment_tag", "category"], "left").select(
         "segment_tag", "category", F.coalesce("event_count", F.lit(0)).cast("bigint").alias("event_count"))
 
@@ -189,7 +191,7 @@ def approx_daily_active_customers(events: DataFrame, relative_error: float = 0.0
     sketched = dated.groupBy("day").agg(
         F.approx_count_distinct("customer_id", relative_error).alias("_estimate"))
     small = sketched.where(F.col("_estimate") < exact_below).select("day")
-    exact = dated.join(F.broadcast(small), "day", "left_semi").distinct().groupBy("day").agg(
+    exact = dated.join(small, "day", "left_semi").distinct().groupBy("day").agg(
         F.count(F.lit(1)).alias("_exact"))
     all_days = events.where(F.col("event_ts").isNotNull()).select(F.to_date("event_ts").alias("day")).distinct()
     return all_days.join(sketched, "day", "left").join(exact, "day", "left").select(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions import strip_ws
+from storelens.sources.sinks import checkpoint
 
 DEFAULT_AS_OF = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
 
@@ -71,14 +72,6 @@ def one_row(df: DataFrame):
     return df.first()
 
 
-def bounded_values(df: DataFrame, col: str, limit: int = 100_000) -> list:
-    """Distinct values of a small dimension column, after checking there are at most ``limit``."""
-    rows = df.select(col).distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{col} has more than {limit} distinct values; it is not a dimension")
-    return [r[0] for r in rows]
-
-
 def _norm(x: str, lo, hi) -> F.Column:
     if lo is None or hi is None or hi == lo:
         return F.lit(0.0)
@@ -92,8 +85,6 @@ def rfm_scores(metrics: DataFrame, weights: dict | None = None) -> DataFrame:
     extremes come from one global aggregate and enter the plan as literals;
     the metrics are checkpointed first so they are computed once.
     """
-    from storelens.sources.sinks import checkpoint
-
     w = dict(RFM_WEIGHTS, **(weights or {}))
     m = checkpoint(metrics.select("customer_id", "recency", "frequency",
                                   F.col("total_spent").cast("double").alias("monetary")))
@@ -180,51 +171,48 @@ def kmeans_1d(scores: DataFrame, k: int = 5, histogram_buckets: int = 4096) -> l
     emptied cluster is re-seeded at the score farthest from its centroid.
     """
     values = scores.groupBy(F.col("total_score").alias("x")).agg(F.count(F.lit(1)).alias("n"))
-    values = values.coalesce(max(1, values.rdd.getNumPartitions() // 4)).cache()
-    try:
-        bounds = values.agg(F.count(F.lit(1)).alias("d"), F.min("x").alias("lo"), F.max("x").alias("hi")).first()
-        distinct = bounds["d"]
-        if distinct == 0:
-            return []
-        k = min(k, distinct)
-        lo, hi = float(bounds["lo"]), float(bounds["hi"])
-        if k == 1 or hi == lo:
-            centroids = [float(values.agg((F.sum(F.col("x") * F.col("n")) / F.sum("n")).alias("m")).first()["m"])]
-        else:
-            width = (hi - lo) / histogram_buckets
-            bucket = F.least(F.floor((F.col("x") - F.lit(lo)) / F.lit(width)), F.lit(histogram_buckets - 1))
-            hist = values.groupBy(bucket.alias("b")).agg(
-                (F.sum(F.col("x") * F.col("n")) / F.sum("n")).alias("m"), F.sum("n").alias("w")).collect()
-            centroids = _lloyd_weighted([r["m"] for r in hist], [r["w"] for r in hist], k)
-            if len(set(centroids)) < k:
-                smallest = [r["x"] for r in values.orderBy("x").limit(k).collect()]
-                centroids = sorted(float(c) for c in smallest)
-        sizes = None
-        while True:
-            assigned = values.withColumn("c", _assign(F.col("x"), centroids))
-            # One global aggregate of k conditional sums: a single pass with
-            # map-side partial sums and no grouped shuffle.
-            row = assigned.agg(*[F.sum(F.when(F.col("c") == i, F.col("x") * F.col("n"))).alias(f"s{i}")
-                                 for i in range(k)],
-                               *[F.sum(F.when(F.col("c") == i, F.col("n"))).alias(f"n{i}") for i in range(k)]
-                               ).first()
-            before, sizes = sizes, [row[f"n{i}"] for i in range(k)]
-            if sizes == before and all(sizes):
-                return centroids
-            means = {i: float(row[f"s{i}"]) / float(row[f"n{i}"]) for i in range(k) if row[f"n{i}"]}
-            empty = [i for i in range(k) if i not in means]
-            if empty:
-                # Re-seed each empty cluster at one of the scores farthest from
-                # their centroids (distinct, so no two clusters coincide).
-                far = (assigned.withColumn("d", F.abs(F.col("x") - F.element_at(
-                    F.array(*[F.lit(c) for c in centroids]), F.col("c") + 1)))
-                    .where(~F.col("x").isin(list(means.values())))
-                    .orderBy(F.desc("d"), "x").limit(len(empty)).collect())
-                for i, row in zip(empty, far):
-                    means[i] = float(row["x"])
-            centroids = sorted(means[i] for i in range(k))
-    finally:
-        values.unpersist()
+    values = checkpoint(values)  # read again in every round
+    bounds = values.agg(F.count(F.lit(1)).alias("d"), F.min("x").alias("lo"), F.max("x").alias("hi")).first()
+    distinct = bounds["d"]
+    if distinct == 0:
+        return []
+    k = min(k, distinct)
+    lo, hi = float(bounds["lo"]), float(bounds["hi"])
+    if k == 1 or hi == lo:
+        centroids = [float(values.agg((F.sum(F.col("x") * F.col("n")) / F.sum("n")).alias("m")).first()["m"])]
+    else:
+        width = (hi - lo) / histogram_buckets
+        bucket = F.least(F.floor((F.col("x") - F.lit(lo)) / F.lit(width)), F.lit(histogram_buckets - 1))
+        hist = values.groupBy(bucket.alias("b")).agg(
+            (F.sum(F.col("x") * F.col("n")) / F.sum("n")).alias("m"), F.sum("n").alias("w")).collect()
+        centroids = _lloyd_weighted([r["m"] for r in hist], [r["w"] for r in hist], k)
+        if len(set(centroids)) < k:
+            smallest = [r["x"] for r in values.orderBy("x").limit(k).collect()]
+            centroids = sorted(float(c) for c in smallest)
+    sizes = None
+    while True:
+        assigned = values.withColumn("c", _assign(F.col("x"), centroids))
+        # One global aggregate of k conditional sums: a single pass with
+        # map-side partial sums and no grouped shuffle.
+        row = assigned.agg(*[F.sum(F.when(F.col("c") == i, F.col("x") * F.col("n"))).alias(f"s{i}")
+                             for i in range(k)],
+                           *[F.sum(F.when(F.col("c") == i, F.col("n"))).alias(f"n{i}") for i in range(k)]
+                           ).first()
+        before, sizes = sizes, [row[f"n{i}"] for i in range(k)]
+        if sizes == before and all(sizes):
+            return centroids
+        means = {i: float(row[f"s{i}"]) / float(row[f"n{i}"]) for i in range(k) if row[f"n{i}"]}
+        empty = [i for i in range(k) if i not in means]
+        if empty:
+            # Re-seed each empty cluster at one of the scores farthest from
+            # their centroids (distinct, so no two clusters coincide).
+            far = (assigned.withColumn("d", F.abs(F.col("x") - F.element_at(
+                F.array(*[F.lit(c) for c in centroids]), F.col("c") + 1)))
+                .where(~F.col("x").isin(list(means.values())))
+                .orderBy(F.desc("d"), "x").limit(len(empty)).collect())
+            for i, row in zip(empty, far):
+                means[i] = float(row["x"])
+        centroids = sorted(means[i] for i in range(k))
 
 
 def segment_kmeans(scores: DataFrame, k: int = 5, tags=KMEANS_TAGS) -> DataFrame:

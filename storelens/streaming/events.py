@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storelens.functions import event_type_norm
-from storelens.sources.sinks import read_store
+from storelens.sources.sinks import checkpoint, read_store
 from storelens.streaming.incremental import (
-    BATCH_COLUMN, earlier_on_days, first_seen, run_stream, stream_table, write_batch,
+    BATCH_COLUMN, committed, earlier_on_days, first_seen, run_stream, stream_table, write_batch,
 )
 from storelens.tables import EVENT_COLUMNS, EVENT_SCHEMA
 
@@ -119,35 +119,74 @@ def sessionize(events: DataFrame, gap_micros: int = SESSION_GAP_MICROS) -> DataF
     ).withColumn("_session", F.sum("_new").over(per_customer.rowsBetween(Window.unboundedPreceding, 0)))
     tagged = local.join(stitched.select("customer_id", "_bucket", "_local", "_session"),
                         ["customer_id", "_bucket", "_local"], "inner")
-    products = tagged.where(F.col("product_id").isNotNull()).select("customer_id", "_session", "product_id") \
-        .distinct().groupBy("customer_id", "_session").agg(F.count(F.lit(1)).alias("distinct_products"))
-    sessions = tagged.groupBy("customer_id", "_session").agg(
+    return tagged.groupBy("customer_id", "_session").agg(
         F.min("event_ts").alias("session_start"), F.max("event_ts").alias("session_end"),
         F.count(F.lit(1)).alias("events"),
-        F.count_if(F.col("event_type") == "purchase").alias("purchases"))
-    return sessions.join(products, ["customer_id", "_session"], "left").select(
-        "customer_id", "session_start", "session_end", "events", "purchases",
-        F.coalesce("distinct_products", F.lit(0)).cast("bigint").alias("distinct_products"))
+        F.count_if(F.col("event_type") == "purchase").alias("purchases"),
+        F.collect_set("product_id").alias("products")).drop("_session")
+
+
+def merge_sessions(parts: DataFrame, earlier: DataFrame, gap_micros: int = SESSION_GAP_MICROS) -> DataFrame:
+    """What changes when the sessions ``parts`` are added to the ``earlier`` ones.
+
+    Earlier sessions within the gap of a new one are joined with it.  The
+    result has the sessions that are new or have grown, and with ``removed``
+    true those that are now part of a session with another start.
+    """
+    def micros(name: str) -> F.Column:
+        return F.unix_micros(name)
+
+    near = parts.select("customer_id", F.col("session_start").alias("_from"), F.col("session_end").alias("_to"))
+    touched = earlier.join(near, "customer_id") \
+        .where((micros("session_end") + gap_micros >= micros("_from")) & (micros("session_start") - gap_micros <= micros("_to"))) \
+        .select(*earlier.columns).dropDuplicates(["customer_id", "session_start"])
+    touched = checkpoint(touched.select(*parts.columns))
+    by_start = Window.partitionBy("customer_id").orderBy("session_start", "session_end")
+    before = by_start.rowsBetween(Window.unboundedPreceding, -1)
+    apart = F.coalesce(micros("session_start") > F.max(micros("session_end")).over(before) + gap_micros, F.lit(True))
+    merged = parts.unionByName(touched).withColumn("_new", apart.cast("int")) \
+        .withColumn("_session", F.sum("_new").over(by_start.rowsBetween(Window.unboundedPreceding, 0))) \
+        .groupBy("customer_id", "_session").agg(
+            F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+            F.sum("events").alias("events"), F.sum("purchases").alias("purchases"),
+            F.array_distinct(F.flatten(F.collect_list("products"))).alias("products")).drop("_session")
+    merged = checkpoint(merged)
+    gone = touched.join(merged, ["customer_id", "session_start"], "left_anti")
+    return merged.withColumn("removed", F.lit(False)).unionByName(gone.withColumn("removed", F.lit(True)))
+
+
+def _current_sessions(versions: DataFrame) -> DataFrame:
+    """The newest version of every session that was not removed."""
+    newest = versions.groupBy("customer_id", "session_start").agg(
+        F.max_by(F.struct("session_end", "events", "purchases", "products", "removed"), BATCH_COLUMN).alias("_v"))
+    return newest.select("customer_id", "session_start", "_v.*").where(~F.col("removed")).drop("removed")
 
 
 def session_summary(spark: SparkSession, source: str, root: str,
                     max_files_per_trigger: int | None = None, max_delay_hours: int = 24) -> DataFrame:
     """Event-time sessions (30-minute gap) over events that first arrive within ``max_delay_hours``.
 
-    Batches merge their new events into the counted-event table; sessions are
-    cut over that table, because a late event can join two earlier sessions.
+    A batch cuts its own new events into sessions and merges these with the
+    stored ones they touch, so a late event can still join two sessions.
+    Changed sessions are stored as new versions by the week in which they end,
+    and a batch reads no week that ended before its first event.
     """
-    store, counted = f"{root}/events", f"{root}/counted"
+    store, versions = f"{root}/events", f"{root}/sessions"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = first_seen(batch, store, batch_id)
         keep = fresh.where(
             F.col("customer_id").isNotNull() & F.col("event_ts").isNotNull()
             & ((F.unix_micros("ingested_at") - F.unix_micros("event_ts")) <= F.lit(max_delay_hours * HOUR_MICROS)))
-        write_batch(keep.select("customer_id", "product_id", "event_ts",
-                                event_type_norm("event_type").alias("event_type")), counted, batch_id)
+        parts = checkpoint(sessionize(keep.withColumn("event_type", event_type_norm("event_type"))))
+        earliest = parts.agg(F.min(F.col("session_start") - F.expr("INTERVAL 30 MINUTES")).alias("t")).first()["t"]
+        stored = committed(batch.sparkSession, versions, batch_id)
+        changed = parts.withColumn("removed", F.lit(False)) if stored is None or earliest is None else \
+            merge_sessions(parts, _current_sessions(stored.where(F.col("week") >= F.trunc(F.lit(earliest), "week"))))
+        write_batch(changed.withColumn("week", F.trunc(F.to_date("session_end"), "week")), versions, batch_id, "week")
 
     run_stream(stream_table(spark, source, EVENT_SCHEMA, max_files_per_trigger), handle, f"{root}/checkpoint")
-    stored = _result(spark, counted, "customer_id string, product_id string, event_ts timestamp, "
-                                     "event_type string, batch_id int")
-    return sessionize(stored)
+    stored = _result(spark, versions, "customer_id string, session_start timestamp, session_end timestamp, events bigint, "
+                                      "purchases bigint, products array<string>, removed boolean, week date, batch_id int")
+    return _current_sessions(stored).select("customer_id", "session_start", "session_end", "events", "purchases",
+                                            F.size("products").cast("bigint").alias("distinct_products"))

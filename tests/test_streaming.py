@@ -1,5 +1,6 @@
 """Streams equal their batch definition whatever the batch boundaries, and restarts add nothing."""
 
+import datetime as dt
 import tempfile
 import time
 
@@ -49,6 +50,21 @@ def test_event_streams_match_batch(spark, sf_mid, event_files, name, job):
     assert_same(again, name, sf_mid)
 
 
+def test_late_event_joins_two_sessions(spark):
+    # Made-up sessions: two of c1 half an hour apart on either side of a late event, one of c2 that nothing touches.
+    def at(minutes):
+        return dt.datetime(2024, 3, 5, 12) + dt.timedelta(minutes=minutes)
+
+    schema = "customer_id string, session_start timestamp, session_end timestamp, events long, purchases long, products array<string>"
+    earlier = spark.createDataFrame([("c1", at(0), at(10), 2, 0, ["a"]), ("c1", at(60), at(70), 3, 1, ["a", "b"]), ("c2", at(0), at(9), 1, 0, [])], schema)
+    late = spark.createDataFrame([("c1", at(35), at(35), 1, 0, ["c"]), ("c3", at(0), at(0), 1, 0, [])], schema)
+    changed = {(r.customer_id, r.session_start): r for r in st_ev.merge_sessions(late, earlier).collect()}
+    assert set(changed) == {("c1", at(0)), ("c1", at(60)), ("c3", at(0))}
+    joined = changed["c1", at(0)]
+    assert (joined.session_end, joined.events, joined.purchases, sorted(joined.products)) == (at(70), 6, 1, ["a", "b", "c"])
+    assert changed["c1", at(60)].removed and not joined.removed
+
+
 def test_merge_batches_were_several(spark, event_files):
     root = tempfile.mkdtemp(prefix="storelens-stream-")
     st_ev.incremental_event_merge(spark, event_files, root, max_files_per_trigger=1)

@@ -86,7 +86,7 @@ def test_history_never_returns_touched_products(spark, sf_mid):
 
 def test_top_k_does_not_depend_on_blocks(spark, sf_mid):
     t = ShopTables(spark, sf_mid)
-    events = hist.narrow_events(jobs._events(t))
+    events = hist.counted_events(jobs._events(t))
     queries, items, seen = hist._history_inputs(t.customer_sessions, events, t.product_catalog,
                                                 t.product_embeddings, t.customer_segments, "last_type")
     whole = top_k_by_dot(queries, items, 5, exclude=seen, boost=1.2)

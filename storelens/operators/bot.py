@@ -17,12 +17,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions import list_items
+from storelens.functions.vectors import dot
+from storelens.operators.vector_search import SCORES_AT_ONCE, best_per_row
 from storelens.sources.sinks import checkpoint
 
 BUDGET_FACTOR = 1.5
 CANDIDATE_CAP = 100
-#: Shoppers, and offers, that are scored against each other in one step.
-BLOCK_ROWS = 20_000
+#: Distinct budgets, and offers, that meet in one task.
+BLOCK_ROWS = 100_000
 EMBED_BUCKETS = 64
 
 # Weights of the budget score.
@@ -143,56 +145,76 @@ def _unit(vector: F.Column) -> F.Column:
 
 
 def _best_in_block(n: int, factor: float):
-    """Scores one block of shoppers against one block of offers; returns the best ``n`` per shopper."""
-    def best(shoppers: pd.DataFrame, offers: pd.DataFrame) -> pd.DataFrame:
+    """For each budget of a block, the best ``n`` offers of each subcategory, apart from their texts."""
+    def best(budgets: pd.DataFrame, offers: pd.DataFrame) -> pd.DataFrame:
         found = []
-        if len(shoppers) and len(offers):
-            offers = offers.sort_values("product_id", ignore_index=True)
-            vectors, price = np.stack(offers["ov"].to_list()), offers["price"].to_numpy()
-            fixed = PROBABILITY_WEIGHT * offers["probability"].to_numpy() + SENTIMENT_WEIGHT * offers["sentiment"].to_numpy()
-            for customer_id, budget, vector in zip(shoppers["customer_id"], shoppers["budget"], shoppers["pv"]):
-                score = SIMILARITY_WEIGHT * (vectors @ vector) + fixed + PRICE_FIT_WEIGHT * (1 - abs(price - budget) / budget)
-                usable = np.flatnonzero((price <= factor * budget) & ~np.isnan(score))
-                # Offers are in id order, which a stable sort keeps among equal scores.
-                for i in usable[np.argsort(-score[usable].round(9), kind="stable")[:n]]:
-                    found.append((customer_id, offers["product_id"][i], offers["subcategory"][i], price[i], score[i]))
-        return pd.DataFrame(found, columns=["customer_id", "product_id", "subcategory", "price", "score"])
+        amounts = budgets["budget"].to_numpy()
+        for subcategory, sold in offers.sort_values("product_id").groupby("subcategory") if len(amounts) else ():
+            price, ids = sold["price"].to_numpy(), sold["product_id"].to_numpy()
+            fixed = PROBABILITY_WEIGHT * sold["probability"].to_numpy() + SENTIMENT_WEIGHT * sold["sentiment"].to_numpy()
+            step = max(1, SCORES_AT_ONCE // len(sold))
+            for start in range(0, len(amounts), step):
+                budget = amounts[start:start + step, None]
+                value = np.where(price <= factor * budget, fixed + PRICE_FIT_WEIGHT * (1 - abs(price - budget) / budget), -np.inf)
+                rows, cols, values = best_per_row(value, n)
+                found.append(pd.DataFrame({"budget": amounts[start + rows], "subcategory": subcategory, "product_id": ids[cols],
+                                           "price": price[cols], "value": values}))
+        if not found:
+            return pd.DataFrame(columns=["category", "budget", "subcategory", "product_id", "price", "value"], dtype=object)
+        return pd.concat(found).assign(category=offers["category"].iloc[0])
 
     return best
 
 
+def _best_for_budgets(budgets: DataFrame, offers: DataFrame, n: int, factor: float, block_rows: int) -> DataFrame:
+    """``category, budget, subcategory, product_id, price, value``: ``n`` offers or more for each subcategory and budget.
+
+    Budgets and offers of a category meet in blocks, so that no task holds a whole category.
+    """
+    budget_blocks, offer_blocks = (math.ceil((df.count() or 1) / block_rows) for df in (budgets, offers))
+
+    def dealt(df: DataFrame, key: str, own: str, blocks: int, other: str, others: int) -> DataFrame:
+        return df.withColumn(own, F.pmod(F.xxhash64(key), F.lit(blocks))) \
+            .withColumn(other, F.explode(F.expr(f"sequence(0L, {others - 1}L)")))
+
+    keys = ["category", "budget_block", "offer_block"]
+    wanted = dealt(budgets, "budget", "budget_block", budget_blocks, "offer_block", offer_blocks)
+    sold = dealt(offers, "product_id", "offer_block", offer_blocks, "budget_block", budget_blocks)
+    return wanted.groupBy(*keys).cogroup(sold.groupBy(*keys)).applyInPandas(
+        _best_in_block(n, factor),
+        "category string, budget double, subcategory string, product_id string, price double, value double")
+
+
+def _text_similarity(shoppers: DataFrame, offers: DataFrame, encoder) -> DataFrame:
+    """``text, category, subcategory, similarity``: each preference text against the offer texts of its categories."""
+    wishes = shoppers.select("text", "category").distinct()
+    kinds = offers.select("category", "subcategory").distinct().withColumn("offer_text", F.concat_ws(" ", "category", "subcategory"))
+    texts = wishes.select("text").unionByName(kinds.select(F.col("offer_text").alias("text")))
+    vectors = checkpoint(embed_texts(texts, encoder).select("text", _unit(F.col("embedding")).alias("vector")))
+    described = kinds.join(vectors.select(F.col("text").alias("offer_text"), F.col("vector").alias("offered")), "offer_text")
+    return wishes.join(vectors, "text").join(described, "category") \
+        .select("text", "category", "subcategory", dot("vector", "offered").alias("similarity"))
+
+
 def recommend_within_budget(profiles: DataFrame, offers: DataFrame, n: int = 3, encoder=None,
                             factor: float = BUDGET_FACTOR, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Top ``n`` offers per shopper by similarity, probability, sentiment and price fit.
 
     Every offer in a preferred category that costs at most ``factor`` times
-    the budget is scored.  Shoppers and offers of a category meet in blocks,
-    each of which returns ``n`` offers per shopper, so shopper x offer pairs
-    never become rows.  Each distinct text is embedded once.  Shoppers without
-    a budget and offers that miss an input are skipped.
+    the budget counts.  Offers of one subcategory have the same text, so which of
+    them are best depends on the budget alone: they are ranked once per
+    distinct budget, and texts are compared once per distinct pair.  Shoppers
+    without a budget and offers that miss an input are skipped.
     """
     shoppers = checkpoint(profiles.where("budget IS NOT NULL AND budget != 0").select(
-        "customer_id", "budget", "preferences", F.array_join("preferences", " ").alias("text")))
+        "customer_id", F.col("budget").cast("double").alias("budget"), F.array_join("preferences", " ").alias("text"),
+        F.explode(F.array_distinct("preferences")).alias("category")))
     usable = checkpoint(offers.dropna(subset=["category", "subcategory", "price", "probability", "sentiment"]).select(
-        "product_id", "category", "subcategory", "price", "probability", "sentiment",
-        F.concat_ws(" ", "category", "subcategory").alias("text")))
-    vectors = checkpoint(embed_texts(shoppers.select("text").unionByName(usable.select("text")), encoder)
-                         .select("text", _unit(F.col("embedding")).alias("vector")))
-    shopper_blocks, offer_blocks = (math.ceil((df.count() or 1) / block_rows) for df in (shoppers, usable))
-
-    def dealt(df: DataFrame, key: str, own: str, blocks: int, other: str, others: int) -> DataFrame:
-        return df.join(vectors, "text").withColumn(own, F.pmod(F.xxhash64(key), F.lit(blocks))) \
-            .withColumn(other, F.explode(F.expr(f"sequence(0L, {others - 1}L)")))
-
-    wanted = dealt(shoppers, "customer_id", "shopper_block", shopper_blocks, "offer_block", offer_blocks) \
-        .select("customer_id", "budget", F.col("vector").alias("pv"), "shopper_block", "offer_block",
-                F.explode("preferences").alias("category"))
-    sold = dealt(usable, "product_id", "offer_block", offer_blocks, "shopper_block", shopper_blocks) \
-        .withColumnRenamed("vector", "ov").drop("text")
-    blocks = ["category", "shopper_block", "offer_block"]
-    scored = wanted.groupBy(*blocks).cogroup(sold.groupBy(*blocks)).applyInPandas(
-        _best_in_block(n, factor),
-        "customer_id string, product_id string, subcategory string, price double, score double")
+        "product_id", "category", "subcategory", "price", "probability", "sentiment"))
+    best = _best_for_budgets(shoppers.select("category", "budget").distinct(), usable, n, factor, block_rows)
+    scored = shoppers.join(_text_similarity(shoppers, usable, encoder), ["text", "category"]) \
+        .join(best, ["category", "subcategory", "budget"]) \
+        .withColumn("score", F.lit(SIMILARITY_WEIGHT) * F.col("similarity") + F.col("value"))
     ranked = scored.withColumn("rank", F.row_number().over(Window.partitionBy("customer_id").orderBy(
         F.desc(F.round("score", 9)), F.asc("product_id"))))
     return ranked.where(F.col("rank") <= n).select(

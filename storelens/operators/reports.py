@@ -178,24 +178,14 @@ def interest_term_counts(customers: DataFrame, taxonomy: DataFrame) -> DataFrame
         "term", "customers", "mentions", F.coalesce("in_taxonomy", F.lit(False)).alias("in_taxonomy"))
 
 
-def approx_daily_active_customers(events: DataFrame, relative_error: float = 0.01,
-                                  exact_below: int = 1000) -> DataFrame:
-    """Distinct active customers per UTC event day: HyperLogLog++ estimates, exact for small days.
+def approx_daily_active_customers(events: DataFrame, log2_buckets: int = 14) -> DataFrame:
+    """Distinct active customers per UTC event day, estimated by one HyperLogLog sketch a day.
 
-    At small counts one sketch collision is already several percent, so days
-    whose estimate is under ``exact_below`` are counted exactly from their
-    distinct (day, customer) pairs — at most ``exact_below`` rows per such day.
+    The sketch lists its hashes while there are few, so quiet days come out
+    exact; with 2^14 buckets, busy days are off by about 0.8%.
     """
-    dated = events.where(F.col("event_ts").isNotNull() & F.col("customer_id").isNotNull()) \
-        .select(F.to_date("event_ts").alias("day"), "customer_id")
-    sketched = dated.groupBy("day").agg(
-        F.approx_count_distinct("customer_id", relative_error).alias("_estimate"))
-    small = sketched.where(F.col("_estimate") < exact_below).select("day")
-    exact = dated.join(small, "day", "left_semi").distinct().groupBy("day").agg(
-        F.count(F.lit(1)).alias("_exact"))
-    all_days = events.where(F.col("event_ts").isNotNull()).select(F.to_date("event_ts").alias("day")).distinct()
-    return all_days.join(sketched, "day", "left").join(exact, "day", "left").select(
-        "day", F.coalesce("_exact", "_estimate", F.lit(0)).cast("double").alias("approx_customers"))
+    return events.where(F.col("event_ts").isNotNull()).groupBy(F.to_date("event_ts").alias("day")).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", log2_buckets)).cast("double").alias("approx_customers"))
 
 
 def approx_dwell_quantiles(events: DataFrame, products: DataFrame, accuracy: int = 10000) -> DataFrame:

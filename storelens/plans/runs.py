@@ -87,8 +87,10 @@ def nightly_batch_run(spark: SparkSession, base_dir: str, run_id: str, as_of=seg
     customers = sinks.write_table(with_uploads(t.customer_sessions, uploaded, "customer_id", replace=False),
                                   f"{root}/customers")
     steps.append(("load_customers", f"{root}/customers", customers))
-    offered = csv.load_products(t.csv_uploads).where(F.col("status") == "accepted")
-    products = sinks.write_table(with_uploads(t.product_catalog, offered, "product_id", replace=True), f"{root}/products")
+    # A product upload holds the whole catalog, so the newest one takes the place of the stored one.
+    offered = csv.newest_upload(csv.load_products(t.csv_uploads).where(F.col("status") == "accepted"))
+    catalog = t.product_catalog if offered.isEmpty() else t.product_catalog.limit(0)
+    products = sinks.write_table(with_uploads(catalog, offered, "product_id", replace=True), f"{root}/products")
     steps.append(("load_products", f"{root}/products", products))
     uploaded_events = csv.load_interactions(t.csv_uploads).where(F.col("status") == "accepted")
     upload_rows = uploaded_events.join(upload_times, "upload_id")

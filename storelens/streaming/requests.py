@@ -51,7 +51,7 @@ def recommend_visitors(visitors: DataFrame, products: DataFrame, taxonomy: DataF
     lists = visitor_lists(visitors)
     recs = ints.recommend_for_lists(lists.select("interests"), products, taxonomy, n)
     keyed = lists.select("request_id", F.array_join("interests", ",").alias("list_key"))
-    return ints.salted_lookup(keyed, recs, "list_key", "request_id").select(
+    return ints.lists_with_picks(keyed, recs).select(
         "request_id", "rank", "product_id", "interest_score", "score")
 
 

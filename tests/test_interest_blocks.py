@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from storelens.operators import interests as ints
+from storelens.streaming.requests import recommend_visitors
 
 TERMS = ["tea", "yoga mat", "book", "o", "lamp", "tech", "novel", "green tea", "zzz", "mat"]
 CATEGORIES = ["Books", "Electronics", "Fashion", "Food"]
@@ -83,3 +84,16 @@ def test_shared_lists_are_joined_without_copies(spark):
     joined = ints.lists_with_picks(keyed, recs)
     assert sorted(map(tuple, joined.select("customer_id", "rank", F.col("product_id")).collect())) == [
         ("a", 1, "p1"), ("a", 2, "p2"), ("b", 1, "p1"), ("b", 2, "p2")]
+
+
+def copies(df) -> bool:
+    """Whether the plan copies the picks of every list to spread customers with the same list."""
+    return "_salt" in df._jdf.queryExecution().toString()
+
+
+def test_visitors_get_picks_without_copies(spark, made_up):
+    tables, _, _ = made_up
+    visitors = spark.createDataFrame([("r1", "accepted", ["tea"]), ("r2", "rejected", ["tea"])],
+                                     "request_id string, status string, interests array<string>")
+    found = recommend_visitors(visitors, tables["products"], tables["taxonomy"])
+    assert not copies(found) and [r.request_id for r in found.collect()] == ["r1"] * 5

@@ -97,3 +97,10 @@ def test_visitors_get_picks_without_copies(spark, made_up):
                                      "request_id string, status string, interests array<string>")
     found = recommend_visitors(visitors, tables["products"], tables["taxonomy"])
     assert not copies(found) and [r.request_id for r in found.collect()] == ["r1"] * 5
+
+
+def test_impressions_are_made_without_copies_of_picks(spark, made_up):
+    tables, _, _ = made_up
+    customers = spark.createDataFrame([("c1", "tea, lamp"), ("c2", "[]"), ("c3", None)], "customer_id string, interests string")
+    events = ints.impression_events(ints.recommend_from_interests(customers, tables["products"], tables["taxonomy"]), "run", "2024-07-01")
+    assert not copies(events) and events.select("interaction_id").distinct().count() == 15

@@ -70,11 +70,11 @@ def budget_candidates(profiles: DataFrame, offers: DataFrame, factor: float = BU
     Customers sharing a (category, price cap) share one lookup.  Each lookup
     walks a per-category tree of offers in id order
     (:func:`storelens.operators.capped_search.first_k_under_cap`), so its cost
-    is bounded by the cap, not by the size of the category.  The per-customer
-    cut then merges at most ``cap`` offers per preferred category.
+    is bounded by the cap, not by the size of the category.  The offers found by
+    a lookup travel to its customers as one row, and the per-customer cut
+    merges at most ``cap`` offers per preferred category.
     """
     from storelens.operators.capped_search import first_k_under_cap
-    from storelens.operators.interests import salted_lookup
 
     wanted = profiles.where(F.col("budget").isNotNull()).select(
         "customer_id", F.explode("preferences").alias("group"),
@@ -86,12 +86,10 @@ def budget_candidates(profiles: DataFrame, offers: DataFrame, factor: float = BU
         return matched.select("customer_id", F.col("item_id").alias("product_id"),
                               F.col("group").alias("category"), "price")
     firsts = first_k_under_cap(priced, wanted.select("group", "cap").distinct(), cap, fanout)
-    per_customer = salted_lookup(wanted, firsts, ["group", "cap"], "customer_id")
-    per_customer = per_customer.withColumn(
-        "_r", F.row_number().over(Window.partitionBy("customer_id").orderBy("item_id"))
-    ).where(F.col("_r") <= cap)
-    return per_customer.select("customer_id", F.col("item_id").alias("product_id"),
-                               F.col("group").alias("category"), "price")
+    found = firsts.groupBy("group", "cap").agg(F.collect_list(
+        F.struct(F.col("item_id").alias("product_id"), F.col("group").alias("category"), "price")).alias("found"))
+    per_customer = wanted.join(found, ["group", "cap"]).groupBy("customer_id").agg(F.flatten(F.collect_list("found")).alias("found"))
+    return per_customer.select("customer_id", F.inline(F.slice(F.array_sort("found"), 1, cap)))
 
 
 def hash_embedding(text) -> F.Column:

@@ -28,19 +28,25 @@ def _fits(prices: str, cap: str) -> F.Column:
     return F.size(F.filter(F.col(prices), lambda p: p <= F.col(cap)))
 
 
-def _frontier(rows: DataFrame, k: int) -> DataFrame:
-    """Per query, the leading nodes (by position) whose earlier qualifying count is still below k."""
+def _frontier(rows: DataFrame, k: int, parts: int) -> DataFrame:
+    """Per query, the leading nodes (by position) whose earlier qualifying count is still below k.
+
+    The queries are dealt to ``parts`` tasks by their number: their rows are
+    short, but grow to hundreds per query in the next step.
+    """
     w = Window.partitionBy("group", "cap").orderBy("node").rowsBetween(Window.unboundedPreceding, -1)
-    return rows.where(F.col("n_fit") > 0).withColumn(
+    return rows.where(F.col("n_fit") > 0).select("group", "cap", "node", "n_fit").repartition(parts, "group", "cap").withColumn(
         "_before", F.coalesce(F.sum("n_fit").over(w), F.lit(0))
     ).where(F.col("_before") < k).drop("_before")
 
 
 ITEMS_PER_PART = 1_000_000
+#: Queries that one task follows down the tree.
+QUERIES_PER_PART = 2_000
 
 
 def first_k_under_cap(items: DataFrame, queries: DataFrame, k: int, fanout: int = 32,
-                      items_per_part: int = ITEMS_PER_PART) -> DataFrame:
+                      items_per_part: int = ITEMS_PER_PART, queries_per_part: int = QUERIES_PER_PART) -> DataFrame:
     """``group, cap, item_id, price``: per query the first ``k`` items by id with ``price <= cap``.
 
     items:   ``group, item_id, price`` (price not null)
@@ -73,17 +79,20 @@ def first_k_under_cap(items: DataFrame, queries: DataFrame, k: int, fanout: int
         tree[level] = tree[level - 1].groupBy("group", F.floor(F.col("node") / fanout).alias("node")).agg(
             F.slice(F.array_sort(F.flatten(F.collect_list("prices"))), 1, k).alias("prices"))
 
+    queries = checkpoint(queries)
+    query_parts = max(1, math.ceil(queries.count() / queries_per_part))
     # The top level has at most one node per group.
     top = salted_lookup(queries, tree[levels], "group", "cap")
-    frontier = _frontier(top.withColumn("n_fit", _fits("prices", "cap")), k).select("group", "cap", "node")
+    frontier = _frontier(top.withColumn("n_fit", _fits("prices", "cap")), k, query_parts).select("group", "cap", "node")
     for level in range(levels - 1, 0, -1):
         children = tree[level].withColumn("parent", F.floor(F.col("node") / fanout))
         step = salted_lookup(frontier.withColumnRenamed("node", "parent"), children, ["group", "parent"], "cap")
-        frontier = _frontier(step.withColumn("n_fit", _fits("prices", "cap")), k).select("group", "cap", "node")
+        frontier = _frontier(step.withColumn("n_fit", _fits("prices", "cap")), k, query_parts).select("group", "cap", "node")
     leaf_of = leaves.select("group", "node", "part", "leaf")
     members = local.select("group", "part", "leaf", "item_id", "price")
     chosen = frontier.join(leaf_of, ["group", "node"], "inner").select("group", "cap", "part", "leaf")
-    fitting = salted_lookup(chosen, members, ["group", "part", "leaf"], "cap").where(F.col("price") <= F.col("cap"))
+    fitting = salted_lookup(chosen, members, ["group", "part", "leaf"], "cap").where(F.col("price") <= F.col("cap")) \
+        .select("group", "cap", "item_id", "price").repartition(query_parts, "group", "cap")
     w = Window.partitionBy("group", "cap").orderBy("item_id")
     return fitting.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k) \
         .select("group", "cap", "item_id", "price")

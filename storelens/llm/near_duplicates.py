@@ -99,7 +99,8 @@ def _postings(sets: DataFrame) -> DataFrame:
             yield pd.DataFrame({"id": np.repeat(batch["id"].to_numpy(), COORDINATES),
                                 "posting": posting.view(np.int64).ravel()})
 
-    every = _stored(sets.select("id", "signature").mapInPandas(post, "id long, posting long"), "postings")
+    # Made twice: stored, the postings would take more room than the signatures that they come from.
+    every = sets.select("id", "signature").mapInPandas(post, "id long, posting long")
     shared = every.groupBy("posting").agg(F.count("*").alias("sets")).where("sets > 1")
     # Postings of a single set are the rarest: they take up their share of the prefix and are then of no use.
     of_set = Window.partitionBy("id")
@@ -201,7 +202,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, fo
     postings = _stored(_postings(sets), "rare_postings")
     ids = postings.select("id").distinct()
     shingles = _stored(_shingles_of(docs, ids, words, fold_case), "full_sets")
-    links, components = None, None
+    components = None
     for turn in range(ROUNDS + 1):
         here = postings if components is None else postings.join(components, "id", "left")
         here = here.withColumn("component", F.col("id") if components is None else F.coalesce("component", "id"))
@@ -220,8 +221,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, fo
             if turn < ROUNDS:
                 continue
             break
-        links = found if links is None else links.unionAll(found)
-        components = connected_components(links)
+        # Former components count as one link for each member, however many links had made them.
+        components = connected_components(found if components is None else found.unionAll(components.toDF("a", "b")))
     members = profiles.join(sets.select("set_id", "id"), "set_id", "left")
     if components is not None:
         members = members.join(components, "id", "left")

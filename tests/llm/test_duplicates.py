@@ -8,6 +8,7 @@ import pytest
 
 from storelens.llm import near_duplicates, repeated_passages
 from storelens.llm.benchmark_leaks import ItemMatcher, closest_match, drop_leaking_documents, find_leaks
+from storelens.llm import components
 from storelens.llm.components import connected_components
 from storelens.llm.fm_index import FMIndex
 
@@ -148,3 +149,12 @@ def test_leaks_are_found_with_edits(spark, docs, texts):
 
 def test_matcher_takes_no_items():
     assert list(ItemMatcher([], 0.05)("any text")) == []
+
+
+def test_links_inside_a_group_are_not_carried_on(spark, monkeypatch):
+    # Everyone in a made-up group of 60 is linked with everyone else; two chains hang on it.
+    links = [(a, b) for a in range(60) for b in range(a)] + [(59, 70), *((n, n + 1) for n in range(70, 90))]
+    sizes, store = [], components._stored
+    monkeypatch.setattr(components, "_stored", lambda df: (out := store(df), sizes.append(out.count()))[0])
+    found = {r.id: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert found == dict.fromkeys([*range(60), *range(70, 91)], 0) and max(sizes) <= len(found)

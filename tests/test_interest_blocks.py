@@ -104,3 +104,12 @@ def test_impressions_are_made_without_copies_of_picks(spark, made_up):
     customers = spark.createDataFrame([("c1", "tea, lamp"), ("c2", "[]"), ("c3", None)], "customer_id string, interests string")
     events = ints.impression_events(ints.recommend_from_interests(customers, tables["products"], tables["taxonomy"]), "run", "2024-07-01")
     assert not copies(events) and events.select("interaction_id").distinct().count() == 15
+
+
+def test_terms_are_looked_up_from_a_stored_table(made_up, monkeypatch):
+    tables, _, _ = made_up
+    plans, look_up = [], ints.short_text_matches
+    monkeypatch.setattr(ints, "short_text_matches", lambda texts, terms: (
+        plans.append(texts.unionByName(terms.toDF(*texts.columns))._jdf.queryExecution().toString()), look_up(texts, terms))[1])
+    ints.recommend_for_lists(tables["lists"], tables["products"], tables["taxonomy"])
+    assert len(plans) == 3 and not any("explode" in plan for plan in plans)

@@ -41,7 +41,7 @@ SAMPLE_DOCUMENTS = 10_000
 SAMPLE_SHARE = 1e-4
 #: Pieces end at the characters that become a full stop here; words end at spaces.
 _SEPARATORS = bytes.maketrans(b",;:!?\n\x0b\x0c\r\t", b"......... ")
-_END = np.zeros(1, dtype=np.int64)
+_END = np.zeros(1, dtype=np.int32)
 
 
 def pieces(text: str) -> Iterator[list[bytes]]:
@@ -84,7 +84,7 @@ class Shard:
 
     def add(self, text: str) -> None:
         for words in pieces(text):
-            self.texts += np.fromiter(map(self.numbers.__getitem__, words), dtype=np.int64, count=len(words)), _END
+            self.texts += np.fromiter(map(self.numbers.__getitem__, words), dtype=np.int32, count=len(words)), _END
             self.size += len(words)
 
     def full(self) -> bool:
@@ -95,22 +95,39 @@ class Shard:
 
         A window starts at every word and holds zeros from the end of its piece on.
         """
-        words = np.concatenate([*self.texts, np.zeros(LONGEST, dtype=np.int64)])
-        pairs, rank = np.unique(words[:-1] * len(self.numbers) + words[1:], return_inverse=True)
-        starts = np.flatnonzero(words[:-LONGEST])
+        words = np.concatenate([*self.texts, np.zeros(LONGEST, dtype=np.int32)])
+        codes = _combined(words[:-1], len(self.numbers), words[1:])
+        pairs = np.unique(codes)
+        rank = np.searchsorted(pairs, codes).astype(np.int32)
+        del codes
+        starts = np.flatnonzero(words[:-LONGEST]).astype(np.int32)
         # The first pair is two zeros: it stands for the last two words if the piece ends before them.
         last = np.where((words[starts + 1] != 0) & (words[starts + 2] != 0), rank[starts + 2], 0)
-        codes, counts = np.unique(rank[starts] * len(pairs) + last, return_counts=True)
-        halves = [np.divmod(pairs[half], len(self.numbers)) for half in np.divmod(codes, len(pairs))]
-        return np.stack([*halves[0], *halves[1]], axis=1), counts
+        codes, counts = np.unique(_combined(rank[starts], len(pairs), last), return_counts=True)
+        del words, rank, starts, last
+        windows = np.empty((len(codes), LONGEST), dtype=np.int32)
+        for column, half in zip((0, 2), np.divmod(codes, len(pairs))):
+            windows[:, column], windows[:, column + 1] = np.divmod(pairs[half], len(self.numbers))
+        return windows, counts.astype(np.int32)
+
+
+def _combined(high: np.ndarray, size: int, low: np.ndarray) -> np.ndarray:
+    """One 64-bit number for each two 32-bit ones, of which the lower is below ``size``."""
+    codes = high.astype(np.int64)
+    codes *= size
+    codes += low
+    return codes
 
 
 def _places(windows: np.ndarray, words: list[bytes], lang: str) -> np.ndarray:
     """Where windows stand in an order that all shards share, by hashes of their first three words."""
     seed = crc32(lang.encode())
-    first = np.array([crc32(word, seed) >> 1 for word in words], dtype=np.int64)
+    first = np.array([crc32(word, seed) >> 1 for word in words], dtype=np.int64) << 32
     later = np.array([0, *(crc32(word) >> 16 for word in words[1:])], dtype=np.int64)
-    return first[windows[:, 0]] << 32 | later[windows[:, 1]] << 16 | later[windows[:, 2]]
+    places = first[windows[:, 0]]
+    places |= (later << 16)[windows[:, 1]]
+    places |= later[windows[:, 2]]
+    return places
 
 
 def _for_each_shard(use: Callable[[str, Shard], pd.DataFrame]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
@@ -217,13 +234,11 @@ def count_phrases(docs: DataFrame, least: int) -> DataFrame:
         low, high = bounds[rows["range"].iloc[0]], bounds[rows["range"].iloc[0] + 1]
         found = []
         for lang, shards in rows.groupby("lang"):
-            tables = [words.split(b" ") for words in shards["words"]]
-            numbers, words = pd.factorize(np.array([word for table in tables for word in table], dtype=object))
-            numbers = numbers.astype(np.int32)
-            offsets = np.cumsum([0, *map(len, tables[:-1])])
-            windows = np.concatenate([
-                numbers[offset + unpack(packed)].reshape(LONGEST, -1).T
-                for offset, packed in zip(offsets, shards["windows"])])
+            numbers, windows = _Numbers(), []
+            for table, packed in zip(shards["words"], shards["windows"]):
+                table = np.fromiter(map(numbers.__getitem__, table.split(b" ")), dtype=np.int32)
+                windows.append(table[unpack(packed)].reshape(LONGEST, -1).T)
+            windows, words = np.concatenate(windows), np.array(list(numbers), dtype=object)
             counts = np.concatenate([unpack(packed) for packed in shards["counts"]]).astype(np.int64)
             found.append(pd.DataFrame({"phrase": [None], "words": 0, "occurrences": counts.sum(), "lang": lang}))
             for states, weights in united_states(windows, counts, _places(windows, list(words), lang), low, high, least):

@@ -2,11 +2,14 @@
 
 import itertools
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from storelens.operators import interests as ints
+from storelens.operators.list_scores import CatalogBlock
 from storelens.streaming.requests import recommend_visitors
 
 TERMS = ["tea", "yoga mat", "book", "o", "lamp", "tech", "novel", "green tea", "zzz", "mat"]
@@ -113,3 +116,16 @@ def test_terms_are_looked_up_from_a_stored_table(made_up, monkeypatch):
         plans.append(texts.unionByName(terms.toDF(*texts.columns))._jdf.queryExecution().toString()), look_up(texts, terms))[1])
     ints.recommend_for_lists(tables["lists"], tables["products"], tables["taxonomy"])
     assert len(plans) == 3 and not any("explode" in plan for plan in plans)
+
+
+def test_products_without_a_common_word_cost_little():
+    products = [{"place": i, "product_id": f"P{i:05}", "category": f"c{i}"} for i in range(20_000)]
+    catalog = CatalogBlock(pa.table({"catalog": [products]}), pa.table({"t": ["tea"], "places": [[3, 5]], "found": [[1, 2]]}))
+    lists = pa.table({"interests": [["tea"]] * 100, "words": pa.array([[]] * 100, pa.list_(pa.string())), "taxo": [0.0] * 100})
+    tracemalloc.start()
+    try:
+        (_, scores), = ints._scored_lists(lists, catalog)
+        assert tracemalloc.get_traced_memory()[1] < 32 * scores.size
+    finally:
+        tracemalloc.stop()
+    assert scores.shape == (100, 20_000) and (scores > ints.FLOOR_SCORE).sum() == 200

@@ -24,7 +24,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.llm.components import connected_components
@@ -45,6 +45,9 @@ MIN_SHARED = 2
 ROUNDS = 2
 #: Documents that stay apart are compared in blocks of about this many.
 BLOCK_DOCUMENTS = 2_000
+#: Bits broadcast for each id that is looked for among all documents, and the most 64-bit words of them.
+BITS_PER_ID = 8
+MOST_MARK_WORDS = 1_000_000
 _FACTORS = mixed(np.arange(1, ORDERS + 1, dtype=np.uint64)) | np.uint64(1)
 #: Which orders make up each coordinate: differently spaced ones, so that two coordinates have few in common.
 _GROUPS = np.array([[(c + step * (1 + c // ORDERS * 4 + c % 11)) % ORDERS for step in range(ORDERS_TOGETHER)]
@@ -99,12 +102,12 @@ def _postings(sets: DataFrame) -> DataFrame:
             yield pd.DataFrame({"id": np.repeat(batch["id"].to_numpy(), COORDINATES),
                                 "posting": posting.view(np.int64).ravel()})
 
-    # Made twice: stored, the postings would take more room than the signatures that they come from.
-    every = sets.select("id", "signature").mapInPandas(post, "id long, posting long")
-    shared = every.groupBy("posting").agg(F.count("*").alias("sets")).where("sets > 1")
+    # Counted where they meet, so that all postings are shuffled once and only shared ones again.
+    shared = sets.select("id", "signature").mapInPandas(post, "id long, posting long") \
+        .withColumn("sets", F.count("*").over(Window.partitionBy("posting"))).where("sets > 1")
     # Postings of a single set are the rarest: they take up their share of the prefix and are then of no use.
     of_set = Window.partitionBy("id")
-    return every.join(shared, "posting") \
+    return shared \
         .withColumn("place", F.row_number().over(of_set.orderBy(F.desc("sets"), "posting"))) \
         .where(F.col("place") >= MIN_SHARED).select("posting", "id")
 
@@ -174,14 +177,41 @@ def _compared_in_blocks(apart: DataFrame, sets: DataFrame, shingles: DataFrame,
         .groupBy("hood", "low", "high").applyInPandas(compare, "a long, b long")
 
 
+def _split_by_marks(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``docs`` that may have one of the ``ids``, and those that certainly don't.
+
+    Each id sets a bit that its hash picks, and the bits are broadcast.  So a
+    join with many ids shuffles the texts of the first part only, which holds
+    all rows with one of the ids and about an eighth of the others.
+    """
+    words = min(MOST_MARK_WORDS, ids.count() * BITS_PER_ID // 64 + 1)
+
+    def place(column: Column) -> tuple[Column, Column]:
+        number = F.xxhash64(column.cast("long"))
+        return F.pmod(number, F.lit(words)), F.shiftrightunsigned(number, 58).cast("int")
+
+    word, bit = place(ids[ids.columns[0]])
+    marks = F.broadcast(ids.select(word.alias("word"), bit.alias("bit")).groupBy("word")
+                        .agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")))
+    word, bit = place(docs["doc_id"])
+    marked = (word == marks["word"]) & (F.getbit(marks["bits"], bit) == 1)
+    return docs.join(marks, marked, "left_semi"), docs.join(marks, marked, "left_anti")
+
+
 def _shingles_of(docs: DataFrame, ids: DataFrame, words: int, fold_case: bool) -> DataFrame:
-    """``id`` and the full set of the given documents."""
+    """``id`` and the full set of the given documents, for each of their rows."""
     @F.pandas_udf("binary")
     def whole_set(texts: pd.Series) -> pd.Series:
         return pd.Series([shingle_set(text, words, fold_case).tobytes() for text in texts])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(ids, "id", "left_semi")
-    return texts.select("id", whole_set("text").alias("shingles")).dropDuplicates(["id"])
+    likely, _ = _split_by_marks(docs.select("doc_id", "text"), ids)
+    texts = likely.select(F.col("doc_id").cast("long").alias("id"), "text").join(ids, "id", "left_semi")
+    return texts.select("id", whole_set("text").alias("shingles"))
+
+
+def _ids_repeat(docs: DataFrame) -> bool:
+    rows = docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count("*").alias("rows"))
+    return not rows.where("rows > 1").isEmpty()
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, fold_case: bool = True) -> DataFrame:
@@ -200,8 +230,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, fo
     sets = _stored(profiles.where("doc_id IS NOT NULL AND set_id IS NOT NULL").groupBy("set_id")
                    .agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature")), "shingle_sets")
     postings = _stored(_postings(sets), "rare_postings")
-    ids = postings.select("id").distinct()
-    shingles = _stored(_shingles_of(docs, ids, words, fold_case), "full_sets")
+    shingles = _shingles_of(docs, _stored(postings.select("id").distinct(), "posted"), words, fold_case)
+    shingles = _stored(shingles.dropDuplicates(["id"]) if _ids_repeat(profiles) else shingles, "full_sets")
     components = None
     for turn in range(ROUNDS + 1):
         here = postings if components is None else postings.join(components, "id", "left")
@@ -250,9 +280,11 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     id are different documents if their texts differ; of those that repeat
     both, one is kept.
     """
-    if docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1").isEmpty():
+    if not _ids_repeat(docs):
         groups = _stored(near_duplicate_groups(docs, words, percent), "groups")
-        return docs.join(groups.where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti")
+        dropped = groups.where(~F.col("kept")).select("doc_id")
+        likely, others = _split_by_marks(docs, dropped)
+        return likely.join(dropped, "doc_id", "left_anti").unionByName(others)
     numbered = _stored(_numbered(docs), "numbered")
     groups = _stored(near_duplicate_groups(numbered.select("doc_id", "row.text"), words, percent), "groups")
     kept = numbered.join(groups.where(~F.col("kept")).select("doc_id").distinct(), "doc_id", "left_anti")

@@ -107,6 +107,33 @@ def test_different_texts_with_one_id_are_different_documents(spark, texts):
     assert sorted(map(tuple, kept)) == sorted([(3, texts[0]), (7, texts[1]), (9, texts[2]), (9, texts[3])])
 
 
+def test_texts_that_share_nothing_are_not_shuffled(spark, monkeypatch):
+    # Made-up texts without a common word, except for one pair of near copies.
+    texts = [" ".join(f"w{i}x{j}" for j in range(40)) for i in range(300)]
+    docs = spark.createDataFrame([*enumerate(texts), (300, texts[7] + " end")], "doc_id long, text string")
+    looked_up, split = [], near_duplicates._split_by_marks
+
+    def record(rows, ids):
+        likely, others = split(rows, ids)
+        looked_up.append((ids.count(), likely.count(), others.count()))
+        return likely, others
+
+    monkeypatch.setattr(near_duplicates, "_split_by_marks", record)
+    kept = near_duplicates.drop_near_duplicates(docs)
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(300))
+    assert [ids for ids, _, _ in looked_up] == [2, 1]
+    assert all(ids <= likely < 100 and likely + others == 301 for ids, likely, others in looked_up)
+
+
+def test_many_ids_are_found_without_broadcasting_them(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "MOST_MARK_WORDS", 2)
+    docs = spark.createDataFrame([*((i, str(i)) for i in range(-500, 500)), (None, "none")], "doc_id long, text string")
+    ids = docs.where("doc_id % 3 = 0").select("doc_id")
+    likely, others = near_duplicates._split_by_marks(docs, ids)
+    assert likely.join(ids, "doc_id", "left_semi").count() == ids.count()
+    assert likely.count() + others.count() == 1001
+
+
 def test_similarities_that_would_be_missed_are_refused(docs):
     with pytest.raises(ValueError, match="at least 80"):
         near_duplicates.near_duplicate_groups(docs, percent=79)
